@@ -86,8 +86,10 @@ INT_FIELDS = ("point_idx",)
 
 def is_ride_object(v: Column) -> Column:
     """True when variant ``v`` is an object holding a complete, correctly
-    typed ride record (extra fields allowed)."""
-    cond = F.schema_of_variant(v).startswith("OBJECT")
+    typed ride record (extra fields allowed).  A field path only resolves
+    inside an object, so requiring the fields also rejects arrays and
+    scalars without inspecting the whole value."""
+    cond = F.lit(True)
     for f in STRING_FIELDS:
         cond = cond & _is_string(v, f)
     for f in NUMBER_FIELDS:

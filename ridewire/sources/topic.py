@@ -81,4 +81,7 @@ def topic_stream(
     if not files:
         raise ValueError("give bootstrap_servers for a broker or files for captured messages")
     stream = message_files_stream(spark, files, max_per_trigger)
-    return stream.where(F.col("topic") == F.lit(topic))
+    of_topic = stream.where(F.col("topic") == F.lit(topic))
+    # A few large captured files scan into few splits; spread each batch
+    # over the cores by topic position before the per-message parsing.
+    return of_topic.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
