@@ -340,46 +340,54 @@ def session_replay_by_arrival(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  The point order key sorts nulls last and NaN after
-# numbers, as DuckDB's default ascending order does.
+# Reference SQL (DuckDB).  DuckDB sorts nulls last and NaN after numbers by
+# default, which is the point order used here.
 
 _ORDER = '"timestamp", point_idx, latitude, longitude'
+_TIMED = 'ride_id IS NOT NULL AND "timestamp" IS NOT NULL'
 
-RIDE_SPAN_SQL = """
+
+def ride_span_sql(src: str) -> str:
+    return f"""
 SELECT ride_id, min(epoch_us("timestamp")) // 1000 AS start_ms, max(epoch_us("timestamp")) // 1000 AS end_ms,
        max(epoch_us("timestamp")) // 1000 - min(epoch_us("timestamp")) // 1000 AS duration_ms,
        count(*) AS points
-FROM ride_points WHERE ride_id IS NOT NULL AND "timestamp" IS NOT NULL
+FROM {src} WHERE {_TIMED}
 GROUP BY ride_id
 """
 
-PICKUP_LOCATION_SQL = f"""
-WITH t AS (SELECT * FROM ride_points WHERE ride_id IS NOT NULL AND "timestamp" IS NOT NULL),
+
+def pickup_location_sql(src: str) -> str:
+    return f"""
+WITH t AS (SELECT * FROM {src} WHERE {_TIMED}),
 r AS (SELECT DISTINCT ride_id FROM t),
 p AS (
   SELECT ride_id, latitude, longitude, "timestamp",
-         row_number() OVER (PARTITION BY ride_id ORDER BY {_ORDER} NULLS LAST) AS rn
+         row_number() OVER (PARTITION BY ride_id ORDER BY {_ORDER}) AS rn
   FROM t WHERE ride_status = 'pickup'
 )
 SELECT r.ride_id, p.latitude AS pickup_latitude, p.longitude AS pickup_longitude, p."timestamp" AS pickup_ts
 FROM r LEFT JOIN p ON r.ride_id = p.ride_id AND p.rn = 1
 """
 
-START_LOCATION_SQL = f"""
-WITH t AS (SELECT * FROM ride_points WHERE ride_id IS NOT NULL AND "timestamp" IS NOT NULL),
+
+def start_location_sql(src: str) -> str:
+    return f"""
+WITH t AS (SELECT * FROM {src} WHERE {_TIMED}),
 o AS (
-  SELECT ride_id, latitude, longitude, ride_status = 'pickup' AS is_p,
+  SELECT ride_id, latitude, longitude, coalesce(ride_status = 'pickup', false) AS is_p,
          row_number() OVER (PARTITION BY ride_id
-                            ORDER BY CASE WHEN ride_status = 'pickup' THEN 0 ELSE 1 END, {_ORDER} NULLS LAST) AS rn
+                            ORDER BY CASE WHEN ride_status = 'pickup' THEN 0 ELSE 1 END, {_ORDER}) AS rn
   FROM t
 )
-SELECT ride_id, latitude, longitude, coalesce(is_p, false) AS from_pickup FROM o WHERE rn = 1
+SELECT ride_id, latitude, longitude, is_p AS from_pickup FROM o WHERE rn = 1
 """
 
-RIDE_SESSIONS_BY_GAP_SQL = f"""
-WITH t AS (
-  SELECT *, epoch_us("timestamp") AS us FROM ride_points WHERE ride_id IS NOT NULL AND "timestamp" IS NOT NULL
-),
+
+def sessions_with_bounds_sql(src: str) -> str:
+    """Gap sessions with their first and last time in microseconds."""
+    return f"""
+WITH t AS (SELECT *, epoch_us("timestamp") AS us FROM {src} WHERE {_TIMED}),
 g AS (
   SELECT *, CASE WHEN lag(us) OVER (PARTITION BY ride_id ORDER BY us) IS NULL
                    OR us - lag(us) OVER (PARTITION BY ride_id ORDER BY us) > 45000000 THEN 1 ELSE 0 END AS nw
@@ -388,17 +396,27 @@ g AS (
 s AS (SELECT *, sum(nw) OVER (PARTITION BY ride_id ORDER BY us, nw DESC ROWS UNBOUNDED PRECEDING) AS sess FROM g),
 o AS (
   SELECT *, row_number() OVER (PARTITION BY ride_id, sess
-                               ORDER BY CASE WHEN ride_status = 'pickup' THEN 0 ELSE 1 END, {_ORDER} NULLS LAST) AS rn
+                               ORDER BY CASE WHEN ride_status = 'pickup' THEN 0 ELSE 1 END, {_ORDER}) AS rn
   FROM s
 )
 SELECT ride_id AS sessionId,
        max(CASE WHEN rn = 1 THEN latitude END) AS latitude,
        max(CASE WHEN rn = 1 THEN longitude END) AS longitude,
        min(us) // 1000 AS startTimestamp, max(us) // 1000 - min(us) // 1000 AS durationMs,
-       count(*) AS points
+       count(*) AS points, min(us) AS start_us, max(us) AS end_us
 FROM o GROUP BY ride_id, sess
 """
 
+
+RIDE_SPAN_SQL = ride_span_sql("ride_points")
+PICKUP_LOCATION_SQL = pickup_location_sql("ride_points")
+START_LOCATION_SQL = start_location_sql("ride_points")
+
+RIDE_SESSIONS_BY_GAP_SQL = f"""
+SELECT sessionId, latitude, longitude, startTimestamp, durationMs, points
+FROM ({sessions_with_bounds_sql("ride_points")})
+"""
+
 BUSIEST_PICKUPS_SQL = f"""
 WITH s AS ({RIDE_SESSIONS_BY_GAP_SQL}),
 c AS (SELECT {sql_cell_index('latitude')} AS li, {sql_cell_index('longitude')} AS oi FROM s WHERE {SQL_HAS_COORDS})
@@ -414,3 +432,89 @@ SELECT CAST(row_number() OVER (ORDER BY sessions DESC, key ASC) AS INTEGER) AS r
 FROM b ORDER BY sessions DESC, key ASC LIMIT 10
 """
 
+ACTIVE_PICKUP_HEATMAP_SQL = f"""
+WITH s AS ({sessions_with_bounds_sql("ride_points")}),
+c AS (
+  SELECT {sql_cell_index('latitude')} AS li, {sql_cell_index('longitude')} AS oi,
+         startTimestamp * 1000 AS a, end_us + 45000000 AS e
+  FROM s WHERE {SQL_HAS_COORDS}
+),
+m AS (SELECT li, oi, unnest(generate_series(a // 60000000, (e - 1) // 60000000)) AS w FROM c)
+SELECT make_timestamp(w * 60000000) AS window_start, make_timestamp((w + 1) * 60000000) AS window_end,
+       {sql_cell_key('li', 'oi')} AS key, {sql_cell_centre('li')} AS latitude, {sql_cell_centre('oi')} AS longitude,
+       count(*) AS active_sessions
+FROM m GROUP BY w, li, oi
+"""
+
+ACTIVE_RIDES_PER_MINUTE_SQL = f"""
+WITH s AS ({sessions_with_bounds_sql("ride_points")}),
+m AS (
+  SELECT sessionId, start_us // 60000000 AS sw,
+         unnest(generate_series(start_us // 60000000, (end_us + 45000000 - 1) // 60000000)) AS w
+  FROM s
+)
+SELECT make_timestamp(w * 60000000) AS window_start, count(*) AS active_sessions,
+       count(*) FILTER (WHERE sw = w) AS started, count(DISTINCT sessionId) AS rides
+FROM m GROUP BY w
+"""
+
+RIDE_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ride_points WHERE {_TIMED}),
+a AS (
+  SELECT ride_id, min(epoch_us("timestamp")) // 1000 AS start_ms, max(epoch_us("timestamp")) // 1000 AS end_ms,
+         count(*) AS points, coalesce(bool_or(ride_status = 'dropoff'), false) AS has_dropoff,
+         sum(CAST(meter_increment AS DOUBLE)) AS revenue
+  FROM d GROUP BY ride_id
+),
+p AS ({pickup_location_sql("d")}),
+st AS ({start_location_sql("d")}),
+ss AS (SELECT sessionId AS ride_id, count(*) AS sessions FROM ({sessions_with_bounds_sql("d")}) GROUP BY sessionId)
+SELECT a.ride_id, a.start_ms, a.end_ms, a.end_ms - a.start_ms AS duration_ms, a.points,
+       p.pickup_latitude, p.pickup_longitude, st.latitude AS start_latitude, st.longitude AS start_longitude,
+       a.has_dropoff, a.revenue, ss.sessions
+FROM a JOIN p USING (ride_id) JOIN st USING (ride_id) JOIN ss USING (ride_id)
+"""
+
+SESSION_REPLAY_BY_ARRIVAL_SQL = f"""
+WITH t AS (
+  SELECT *, epoch_us("timestamp") AS us, epoch_us(arrival_ts) // 1000000 AS b FROM ride_points WHERE {_TIMED}
+),
+pb AS (SELECT ride_id, b, min(us) AS s_us, max(us) AS e_us FROM t GROUP BY ride_id, b),
+fp AS (
+  SELECT ride_id, b, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY ride_id, b ORDER BY {_ORDER}) AS rn FROM t
+  ) WHERE rn = 1
+),
+pk AS (
+  SELECT ride_id, b, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY ride_id, b ORDER BY {_ORDER}) AS rn FROM t WHERE ride_status = 'pickup'
+  ) WHERE rn = 1
+),
+j AS (
+  SELECT pb.*, {{'lat': fp.latitude, 'lon': fp.longitude}} AS first_loc,
+         CASE WHEN pk.ride_id IS NOT NULL THEN {{'lat': pk.latitude, 'lon': pk.longitude}} END AS pick_loc
+  FROM pb JOIN fp USING (ride_id, b) LEFT JOIN pk USING (ride_id, b)
+),
+g AS (
+  SELECT *, CASE WHEN lag(b) OVER (PARTITION BY ride_id ORDER BY b) IS NULL
+                   OR b - lag(b) OVER (PARTITION BY ride_id ORDER BY b) > 46 THEN 1 ELSE 0 END AS nw
+  FROM j
+),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY ride_id ORDER BY b ROWS UNBOUNDED PRECEDING) AS sess FROM g),
+r AS (
+  SELECT *,
+         first_value(s_us) OVER ws AS start_us,
+         max(e_us) OVER ws AS end_us,
+         coalesce(last_value(pick_loc IGNORE NULLS) OVER ws, first_value(first_loc) OVER ws) AS loc,
+         max(b) OVER (PARTITION BY ride_id, sess) AS last_b
+  FROM s
+  WINDOW ws AS (PARTITION BY ride_id, sess ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT make_timestamp(b * 1000000) AS batch_start, ride_id AS sessionId, loc.lat AS latitude, loc.lon AS longitude,
+       start_us // 1000 AS startTimestamp, end_us // 1000 - start_us // 1000 AS durationMs, false AS expired
+FROM r
+UNION ALL
+SELECT make_timestamp((b + 46) * 1000000), ride_id, loc.lat, loc.lon,
+       start_us // 1000, end_us // 1000 - start_us // 1000, true
+FROM r WHERE b = last_b
+"""
