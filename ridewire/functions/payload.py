@@ -54,6 +54,18 @@ def is_wellformed(text: Column | str) -> Column:
     return parse_variant(text).isNotNull()
 
 
+def with_parsed(df, text: str, out: str = "v"):
+    """Add column ``out``, the variant parsed from column ``text``, computed once.
+
+    A filter on a parsed value would otherwise be pushed below the
+    projection that computes it, copying the parse into every condition
+    that mentions it (and below any repartition).  Producing the value from
+    a one-row generator keeps it a single, materialised computation.
+    """
+    parsed = F.struct(parse_variant(F.col(text)).alias(out))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def _json_type(v: Column, field: str) -> Column:
     """JSON type name of ``field`` in object ``v`` (null when missing)."""
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))

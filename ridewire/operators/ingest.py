@@ -52,17 +52,15 @@ def filter_wellformed_json(messages: DataFrame) -> DataFrame:
 
 def parse_json_dynamic(messages: DataFrame) -> DataFrame:
     """Each well-formed payload's first JSON value as a variant column."""
-    parsed = messages.select(
-        "topic", "partition", "offset", payload.parse_variant(payload.utf8_text("value")).alias("json")
-    )
-    return parsed.where(F.col("json").isNotNull())
+    texts = messages.select("topic", "partition", "offset", payload.utf8_text("value").alias("t"))
+    parsed = payload.with_parsed(texts, "t", "json")
+    return parsed.where(F.col("json").isNotNull()).select("topic", "partition", "offset", "json")
 
 
 def reserialize_json(messages: DataFrame) -> DataFrame:
     """Each well-formed payload rewritten as compact JSON (extra fields kept)."""
-    parsed = messages.select(
-        "partition", "offset", payload.parse_variant(payload.utf8_text("value")).alias("v")
-    )
+    texts = messages.select("partition", "offset", payload.utf8_text("value").alias("t"))
+    parsed = payload.with_parsed(texts, "t", "v")
     return parsed.where(F.col("v").isNotNull()).select(
         "partition", "offset", F.to_json("v").alias("json_text")
     )
@@ -70,12 +68,10 @@ def reserialize_json(messages: DataFrame) -> DataFrame:
 
 def with_validation(messages: DataFrame) -> DataFrame:
     """Add ``value_text``, the parsed variant ``v`` and the strict ``reason``
-    (null for a valid ride record) to each message."""
-    text = payload.utf8_text("value")
-    staged = messages.withColumn("value_text", text).withColumn(
-        "v", payload.parse_variant(F.col("value_text"))
-    )
-    return staged.withColumn("reason", payload.reject_reason("value", "value_text", F.col("v")))
+    (null for a valid ride record) to each message; the payload is parsed once."""
+    staged = messages.withColumn("value_text", payload.utf8_text("value"))
+    parsed = payload.with_parsed(staged, "value_text", "v")
+    return parsed.withColumn("reason", payload.reject_reason("value", "value_text", F.col("v")))
 
 
 def strict_ride_records(messages: DataFrame, topic: str | None = RIDE_TOPIC) -> DataFrame:
