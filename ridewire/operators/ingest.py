@@ -127,7 +127,7 @@ def valid_record_dump(messages: DataFrame, topic: str | None = RIDE_TOPIC) -> Da
 
 JSON_LINE_OPTIONS = {
     "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
 }
 

@@ -38,7 +38,7 @@ def _window_bounds() -> list[Column]:
 def _cell_message(*extra: str) -> Column:
     return F.to_json(
         F.struct("key", "latitude", "longitude", "ridesCount", *extra),
-        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"},
     )
 
 
@@ -66,7 +66,7 @@ def rolling_revenue_stream(
     rows = sums.select(*_window_bounds(), "dollar_per_minute")
     message = F.to_json(
         F.struct("dollar_per_minute", "window_start", "window_end"),
-        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"},
     )
     return rows.withColumn("value", message)
 
