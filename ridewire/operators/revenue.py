@@ -80,8 +80,9 @@ def event_time_revenue(
     )
 
 
-def _arrival_blocks(rows: DataFrame, arrival_us: str, rows_per_block: int) -> DataFrame:
-    """Tag rows with contiguous arrival-time blocks of roughly equal size.
+def _arrival_blocks(rows: DataFrame, arrival_us: str, rows_per_block: int) -> tuple[DataFrame, int]:
+    """Tag rows with contiguous arrival-time blocks of roughly equal size;
+    return the tagged rows and the number of blocks.
 
     Block bounds are approximate arrival quantiles (a bounded list on the
     driver), so a burst of arrivals splits across blocks instead of
@@ -94,12 +95,11 @@ def _arrival_blocks(rows: DataFrame, arrival_us: str, rows_per_block: int) -> Da
         probs = [i / n_blocks for i in range(1, n_blocks)]
         bounds = sorted(set(rows.approxQuantile(arrival_us + "_d", probs, 1.0 / (4 * n_blocks))))
     if not bounds:
-        return rows.withColumn("block", F.lit(0)).drop(arrival_us + "_d")
+        return rows.withColumn("block", F.lit(0)).drop(arrival_us + "_d"), 1
     splits = [-math.inf] + bounds + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=arrival_us + "_d", outputCol="block_d")
-    return bucketizer.transform(rows).withColumn("block", F.col("block_d").cast("int")).drop(
-        "block_d", arrival_us + "_d"
-    )
+    tagged = bucketizer.transform(rows).withColumn("block", F.col("block_d").cast("int"))
+    return tagged.drop("block_d", arrival_us + "_d"), len(splits) - 1
 
 
 def late_points_report(
@@ -131,22 +131,24 @@ def late_points_report(
         timefn.micros("arrival_ts").alias("arr_us"),
         timefn.micros("arrival_ts").cast("double").alias("arr_us_d"),
     )
-    blocked = _arrival_blocks(rows, "arr_us", rows_per_block)
-    carry = (
-        blocked.groupBy("block")
-        .agg(F.max("ts_us").alias("block_max"))
-        .withColumn(
-            "carry",
-            F.max("block_max").over(
-                Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .select("block", "carry")
-    )
+    blocked, n_blocks = _arrival_blocks(rows, "arr_us", rows_per_block)
     earlier = Window.partitionBy("block").orderBy("arr_us").rangeBetween(Window.unboundedPreceding, -1)
-    with_wm = blocked.withColumn("within", F.max("ts_us").over(earlier)).join(
-        F.broadcast(carry), "block"
-    )
+    with_wm = blocked.withColumn("within", F.max("ts_us").over(earlier))
+    if n_blocks > 1:
+        carry = (
+            blocked.groupBy("block")
+            .agg(F.max("ts_us").alias("block_max"))
+            .withColumn(
+                "carry",
+                F.max("block_max").over(
+                    Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+            )
+            .select("block", "carry")
+        )
+        with_wm = with_wm.join(F.broadcast(carry), "block")
+    else:
+        with_wm = with_wm.withColumn("carry", F.lit(None).cast("bigint"))
     wm_us = F.greatest(F.col("within"), F.col("carry")) - F.lit(watermark_us)
     pane = timefn.bucket(F.col("ts_us"), slide_us)
     last_closed_start = timefn.bucket(F.col("wm_us") - F.lit(length_us), slide_us)

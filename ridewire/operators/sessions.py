@@ -79,8 +79,9 @@ def start_location(points: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_summaries(points: DataFrame, gap_us: int) -> DataFrame:
-    """Per ride and gap-wide time bucket: span, count, first pickup and first point."""
+def _bucket_summaries(points: DataFrame, gap_us: int, *extra: Column) -> DataFrame:
+    """Per ride and gap-wide time bucket: span, count, first pickup and first
+    point (plus any ``extra`` aggregates)."""
     timed = timed_points(points).withColumn("us", timefn.micros("timestamp"))
     return timed.groupBy("ride_id", timefn.bucket(F.col("us"), gap_us).alias("b")).agg(
         F.min("us").alias("s_us"),
@@ -88,9 +89,21 @@ def _bucket_summaries(points: DataFrame, gap_us: int) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         ordering.first_pickup(*_loc("latitude", "longitude")).alias("p"),
         ordering.first_point(*_loc("latitude", "longitude")).alias("f"),
+        *extra,
     )
 
 
+def _numbered_sessions(buckets: DataFrame, gap_us: int) -> DataFrame:
+    """Number each ride's sessions over its bucket summaries: a bucket opens a
+    session when it starts more than ``gap_us`` after the previous one ends."""
+    by_ride = Window.partitionBy("ride_id").orderBy("b")
+    prev_end = F.lag("e_us").over(by_ride)
+    flagged = buckets.withColumn(
+        "new", F.when(prev_end.isNull() | ((F.col("s_us") - prev_end) > gap_us), 1).otherwise(0)
+    )
+    return flagged.withColumn("sess", F.sum("new").over(by_ride.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def ride_sessions_by_gap(points: DataFrame, gap_us: int = GAP_US) -> DataFrame:
     """Split each ride into sessions where consecutive points are more than
     ``gap_us`` apart (exactly the gap does not split).
@@ -99,13 +112,8 @@ def ride_sessions_by_gap(points: DataFrame, gap_us: int = GAP_US) -> DataFrame:
     session, else its first point), startTimestamp and durationMs in floored
     epoch milliseconds, and the session's point count.
     """
-    buckets = _bucket_summaries(points, gap_us)
-    by_ride = Window.partitionBy("ride_id").orderBy("b")
-    prev_end = F.lag("e_us").over(by_ride)
-    flagged = buckets.withColumn(
-        "new", F.when(prev_end.isNull() | ((F.col("s_us") - prev_end) > gap_us), 1).otherwise(0)
-    ).withColumn("sess", F.sum("new").over(by_ride.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = flagged.groupBy("ride_id", "sess").agg(
+    numbered = _numbered_sessions(_bucket_summaries(points, gap_us), gap_us)
+    sessions = numbered.groupBy("ride_id", "sess").agg(
         F.min("s_us").alias("s_us"),
         F.max("e_us").alias("e_us"),
         F.sum("n").alias("points"),
@@ -234,41 +242,44 @@ def ride_summary(points: DataFrame, gap_us: int = GAP_US) -> DataFrame:
     """One row per ride: span, distinct points, pickup and start places,
     whether it dropped off, metered dollars over distinct rows, and sessions.
 
-    Whole-row repeats are removed once (a partial aggregation on the row
-    itself); every per-ride fact is then a map-side-combinable aggregate.
+    Whole-row repeats are removed once.  Everything else comes from one
+    pass: gap-bucket summaries (which also carry dollars and dropoffs), one
+    ordered pass per ride over those summaries to number sessions, and one
+    aggregate per ride on the same partitioning, so no join is needed.
     """
     distinct_rows = timed_points(points).dropDuplicates()
-    timed = distinct_rows.withColumn("us", timefn.micros("timestamp"))
-    per_ride = timed.groupBy("ride_id").agg(
-        F.min("us").alias("s_us"),
-        F.max("us").alias("e_us"),
-        F.count(F.lit(1)).alias("points"),
-        ordering.first_pickup(*_loc("latitude", "longitude")).alias("p"),
-        ordering.first_point(*_loc("latitude", "longitude")).alias("f"),
-        F.max(F.col("ride_status") == F.lit("dropoff")).alias("has_dropoff"),
+    buckets = _bucket_summaries(
+        distinct_rows,
+        gap_us,
+        F.max(F.col("ride_status") == F.lit("dropoff")).alias("dropoff"),
         F.sum(F.col("meter_increment").cast("double")).alias("revenue"),
     )
-    session_counts = (
-        ride_sessions_by_gap(distinct_rows, gap_us)
-        .groupBy(F.col("sessionId").alias("ride_id"))
-        .agg(F.count(F.lit(1)).alias("sessions"))
+    per_ride = _numbered_sessions(buckets, gap_us).groupBy("ride_id").agg(
+        F.min("s_us").alias("s_us"),
+        F.max("e_us").alias("e_us"),
+        F.sum("n").alias("points"),
+        F.min("p").alias("p"),
+        F.min("f").alias("f"),
+        F.max("dropoff").alias("has_dropoff"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("new").alias("sessions"),
     )
     start = F.coalesce(F.col("p.v"), F.col("f.v"))
     s_ms = timefn.millis_floor(F.col("s_us"))
     e_ms = timefn.millis_floor(F.col("e_us"))
-    return per_ride.join(session_counts, "ride_id", "left").select(
+    return per_ride.select(
         "ride_id",
         s_ms.alias("start_ms"),
         e_ms.alias("end_ms"),
         (e_ms - s_ms).alias("duration_ms"),
-        "points",
+        F.col("points").cast("bigint").alias("points"),
         F.col("p.v.latitude").alias("pickup_latitude"),
         F.col("p.v.longitude").alias("pickup_longitude"),
         start.getField("latitude").alias("start_latitude"),
         start.getField("longitude").alias("start_longitude"),
         F.coalesce(F.col("has_dropoff"), F.lit(False)).alias("has_dropoff"),
         "revenue",
-        F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
+        F.col("sessions").cast("bigint").alias("sessions"),
     )
 
 
