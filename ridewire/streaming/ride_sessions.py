@@ -35,6 +35,7 @@ from pyspark.sql.streaming.state import GroupState
 from ridewire.functions import timefn
 from ridewire.functions.ordering import PICKUP
 from ridewire.schemas import SESSION_UPDATE
+from ridewire.session import ship_package
 
 # Sort-key columns of a point, in order: time, then point_idx, latitude,
 # longitude, each with nulls last and NaN after numbers.
@@ -129,6 +130,26 @@ def fold_rides(inputs: DataFrame) -> DataFrame:
     return inputs.mapInPandas(fold_partitions, PARTIAL)
 
 
+def _first_index(parts: pd.DataFrame, prefix: str) -> int:
+    """Row position of the smallest point key among ``parts`` (lexicographic)."""
+    keys = [parts[f"{prefix}{k}"].to_numpy() for k in reversed(KEY_FIELDS)]
+    return int(np.lexsort(keys)[0])
+
+
+def _fold_one(parts: pd.DataFrame) -> dict:
+    """Merge one session's partial rows into a single summary."""
+    out = {"min_us": parts["min_us"].min(), "max_us": parts["max_us"].max()}
+    first = parts.iloc[_first_index(parts, "f_")]
+    out["f_lat"], out["f_lon"] = first["f_lat"], first["f_lon"]
+    picks = parts[parts["p_ts"].notna()]
+    if len(picks):
+        pick = picks.iloc[_first_index(picks, "p_")]
+        out["p_ts"], out["p_lat"], out["p_lon"] = pick["p_ts"], pick["p_lat"], pick["p_lon"]
+    else:
+        out["p_ts"] = out["p_lat"] = out["p_lon"] = None
+    return out
+
+
 def _snapshot(session_id: str, lat, lon, start_ms: int, end_ms: int, expired: bool) -> pd.DataFrame:
     return pd.DataFrame(
         {
@@ -160,7 +181,7 @@ def make_session_step(timeout_ms: int):
         parts = [c for c in chunks if len(c)]
         if not parts:
             return
-        batch = _combine(pd.concat(parts, ignore_index=True)).iloc[0]
+        batch = _fold_one(parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True))
         batch_start = int(batch["min_us"]) // 1000
         batch_end = int(batch["max_us"]) // 1000
         has_pickup = not pd.isna(batch["p_ts"])
@@ -183,6 +204,7 @@ def make_session_step(timeout_ms: int):
 def ride_session_updates(rides: DataFrame, timeout: str = "45 seconds") -> DataFrame:
     """Session snapshots of a ride stream (update mode, processing-time timeout)."""
     timeout_ms = timefn.duration_micros(timeout) // 1000
+    ship_package(rides.sparkSession)
     partials = fold_rides(session_inputs(rides))
     return partials.groupBy("sessionId").applyInPandasWithState(
         make_session_step(timeout_ms),
