@@ -37,9 +37,13 @@ from ridewire.functions.ordering import PICKUP
 from ridewire.schemas import SESSION_UPDATE
 from ridewire.session import ship_package
 
-# Sort-key columns of a point, in order: time, then point_idx, latitude,
-# longitude, each with nulls last and NaN after numbers.
-KEY_FIELDS = ["ts", "idx_cls", "idx", "lat_cls", "lat_v", "lon_cls", "lon_v"]
+# Sort-key columns of a point, compared in order: time; then ``k``, which
+# packs point_idx's null flag, point_idx and the latitude's class into one
+# long (order preserved); then latitude, the longitude's class and
+# longitude.  A class is 0 for a number, 1 for NaN and 2 for null, so nulls
+# sort last and NaN after numbers.  The coordinates are read back from
+# these columns, which keeps the rows the state function receives narrow.
+KEY_FIELDS = ["ts", "k", "lat_v", "lon_cls", "lon_v"]
 
 PARTIAL = T.StructType(
     [T.StructField("sessionId", T.StringType()), T.StructField("min_us", T.LongType()),
@@ -48,10 +52,8 @@ PARTIAL = T.StructType(
         T.StructField(f"{p}_{f}", t)
         for p in ("f", "p")
         for f, t in [
-            ("ts", T.LongType()), ("idx_cls", T.IntegerType()), ("idx", T.LongType()),
-            ("lat_cls", T.IntegerType()), ("lat_v", T.DoubleType()),
+            ("ts", T.LongType()), ("k", T.LongType()), ("lat_v", T.DoubleType()),
             ("lon_cls", T.IntegerType()), ("lon_v", T.DoubleType()),
-            ("lat", T.FloatType()), ("lon", T.FloatType()),
         ]
     ]
 )
@@ -74,27 +76,36 @@ def _class(c: str) -> F.Column:
 def session_inputs(rides: DataFrame) -> DataFrame:
     """Ride rows as the columns the session fold uses; rows without id or time dropped."""
     timed = rides.where(F.col("ride_id").isNotNull() & F.col("timestamp").isNotNull())
+    idx_null = F.when(F.col("point_idx").isNull(), 1).otherwise(0).cast("bigint")
+    idx = F.coalesce(F.col("point_idx").cast("bigint"), F.lit(0)) + F.lit(2**31)
+    packed = idx_null * F.lit(2**34) + idx * F.lit(4) + _class("latitude").cast("bigint")
     return timed.select(
         F.col("ride_id").alias("sessionId"),
         timefn.micros("timestamp").alias("ts"),
-        F.when(F.col("point_idx").isNull(), 1).otherwise(0).alias("idx_cls"),
-        F.coalesce(F.col("point_idx").cast("bigint"), F.lit(0)).alias("idx"),
-        _class("latitude").alias("lat_cls"),
+        packed.alias("k"),
         F.when(_class("latitude") == 0, F.col("latitude").cast("double")).otherwise(0.0).alias("lat_v"),
         _class("longitude").alias("lon_cls"),
         F.when(_class("longitude") == 0, F.col("longitude").cast("double")).otherwise(0.0).alias("lon_v"),
-        F.col("latitude").alias("lat"),
-        F.col("longitude").alias("lon"),
         F.coalesce(F.col("ride_status") == F.lit(PICKUP), F.lit(False)).alias("is_pickup"),
     )
 
 
+def _coordinate(cls: int, value: float):
+    return None if cls == 2 else (float("nan") if cls == 1 else float(value))
+
+
+def _location(row: pd.Series, prefix: str) -> tuple:
+    """(latitude, longitude) of a candidate point, read back from its key."""
+    lat = _coordinate(int(row[f"{prefix}k"]) & 3, row[f"{prefix}lat_v"])
+    lon = _coordinate(int(row[f"{prefix}lon_cls"]), row[f"{prefix}lon_v"])
+    return lat, lon
+
+
 def _firsts(rows: pd.DataFrame, prefix: str) -> pd.DataFrame:
-    """First row per session by the point order, its key and location prefixed."""
+    """First row per session by the point order, with its key columns."""
     cols = [f"{prefix}{k}" for k in KEY_FIELDS]
     ordered = rows.sort_values(["sessionId", *cols], kind="mergesort")
-    firsts = ordered.drop_duplicates("sessionId", keep="first")
-    return firsts[["sessionId", *cols, f"{prefix}lat", f"{prefix}lon"]]
+    return ordered.drop_duplicates("sessionId", keep="first")[["sessionId", *cols]]
 
 
 def _combine(parts: pd.DataFrame) -> pd.DataFrame:
@@ -112,7 +123,7 @@ def _as_partials(raw: pd.DataFrame) -> pd.DataFrame:
     """Each raw point as a partial row: its own first point, and pickup if it is one."""
     out = pd.DataFrame({"sessionId": raw["sessionId"], "min_us": raw["ts"], "max_us": raw["ts"]})
     pick = raw["is_pickup"].astype(bool)
-    for k in KEY_FIELDS + ["lat", "lon"]:
+    for k in KEY_FIELDS:
         out[f"f_{k}"] = raw[k]
         out[f"p_{k}"] = raw[k].where(pick)
     return out
@@ -139,14 +150,9 @@ def _first_index(parts: pd.DataFrame, prefix: str) -> int:
 def _fold_one(parts: pd.DataFrame) -> dict:
     """Merge one session's partial rows into a single summary."""
     out = {"min_us": parts["min_us"].min(), "max_us": parts["max_us"].max()}
-    first = parts.iloc[_first_index(parts, "f_")]
-    out["f_lat"], out["f_lon"] = first["f_lat"], first["f_lon"]
+    out["first"] = _location(parts.iloc[_first_index(parts, "f_")], "f_")
     picks = parts[parts["p_ts"].notna()]
-    if len(picks):
-        pick = picks.iloc[_first_index(picks, "p_")]
-        out["p_ts"], out["p_lat"], out["p_lon"] = pick["p_ts"], pick["p_lat"], pick["p_lon"]
-    else:
-        out["p_ts"] = out["p_lat"] = out["p_lon"] = None
+    out["pickup"] = _location(picks.iloc[_first_index(picks, "p_")], "p_") if len(picks) else None
     return out
 
 
@@ -184,15 +190,14 @@ def make_session_step(timeout_ms: int):
         batch = _fold_one(parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True))
         batch_start = int(batch["min_us"]) // 1000
         batch_end = int(batch["max_us"]) // 1000
-        has_pickup = not pd.isna(batch["p_ts"])
         if state.exists:
             lat, lon, start_ms, end_ms = state.get
-            if has_pickup:
-                lat, lon = _value(batch["p_lat"]), _value(batch["p_lon"])
+            if batch["pickup"] is not None:
+                lat, lon = (_value(v) for v in batch["pickup"])
             end_ms = max(int(end_ms), batch_end)
         else:
-            prefix = "p_" if has_pickup else "f_"
-            lat, lon = _value(batch[f"{prefix}lat"]), _value(batch[f"{prefix}lon"])
+            chosen = batch["pickup"] if batch["pickup"] is not None else batch["first"]
+            lat, lon = (_value(v) for v in chosen)
             start_ms, end_ms = batch_start, batch_end
         state.update((lat, lon, int(start_ms), int(end_ms)))
         state.setTimeoutDuration(timeout_ms)
