@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 
 from ridewire.plans import live
+from ridewire.streaming import feeds
 from ridewire.session import build_session
 
 
@@ -37,6 +38,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--timeout", default="45 seconds", help="session inactivity timeout")
     p.add_argument("--trigger", default="1 second")
     p.add_argument("--drain", action="store_true", help="read what is available, then stop")
+    p.add_argument("--clock", choices=["message", "processing"], default="message",
+                   help="arrival time of the heatmap and rolling revenue: broker timestamp or processing time")
+    p.add_argument("--console", action="store_true", help="also print each trigger's rows")
     return p
 
 
@@ -46,9 +50,13 @@ def main(argv: list[str] | None = None) -> None:
     source = live.TopicInput(args.topic, args.bootstrap_servers, args.files)
     trigger = live.DRAIN if args.drain else {"processingTime": args.trigger}
     durations = {k: v for k, v in (("window", args.window), ("watermark", args.watermark)) if v}
+    started = None
     if args.job == "heatmap":
         extra = {"out_topic": args.out_topic} if args.out_topic else {}
-        queries = [live.start_cell_heatmap_feed(spark, source, args.run_dir, trigger=trigger, **extra, **durations)[0]]
+        started = live.start_cell_heatmap_feed(
+            spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra, **durations
+        )
+        queries = [started[0]]
     elif args.job == "rolling-revenue":
         extra = {"out_topic": args.out_topic} if args.out_topic else {}
         if args.window:
@@ -57,12 +65,19 @@ def main(argv: list[str] | None = None) -> None:
             extra["slide"] = args.slide
         if args.watermark:
             extra["watermark"] = args.watermark
-        queries = [live.start_rolling_revenue_feed(spark, source, args.run_dir, trigger=trigger, **extra)[0]]
+        started = live.start_rolling_revenue_feed(
+            spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra
+        )
+        queries = [started[0]]
     elif args.job == "record-dump":
-        queries = [live.start_valid_record_dump(spark, source, args.run_dir, trigger=trigger)[0]]
+        started = live.start_valid_record_dump(spark, source, args.run_dir, trigger=trigger)
+        queries = [started[0]]
     elif args.job == "event-time-cells":
         extra = {"out_topic": args.out_topic} if args.out_topic else {}
-        queries = [live.start_event_time_cell_counts_feed(spark, source, args.run_dir, trigger=trigger, **extra, **durations)[0]]
+        started = live.start_event_time_cell_counts_feed(
+            spark, source, args.run_dir, trigger=trigger, **extra, **durations
+        )
+        queries = [started[0]]
     elif args.job == "revenue-changelog":
         extra = {}
         if args.window:
@@ -71,15 +86,20 @@ def main(argv: list[str] | None = None) -> None:
             extra["slide"] = args.slide
         if args.watermark:
             extra["watermark"] = args.watermark
-        queries = [live.start_revenue_update_changelog(spark, source, args.run_dir, trigger=trigger, **extra)[0]]
+        started = live.start_revenue_update_changelog(spark, source, args.run_dir, trigger=trigger, **extra)
+        queries = [started[0]]
     elif args.job == "sessions":
-        queries = [live.start_ride_session_feed(spark, source, args.run_dir, args.timeout, trigger=trigger)[0]]
+        started = live.start_ride_session_feed(spark, source, args.run_dir, args.timeout, trigger=trigger)
+        queries = [started[0]]
     elif args.job == "fanout":
         queries = [q for q, _, _ in live.start_telemetry_fanout(spark, source, args.run_dir, trigger).values()]
     elif args.job == "land-raw":
         queries = [live.start_land_raw_messages(spark, source, args.run_dir, trigger)[0]]
     else:
         queries = [live.start_land_typed_points(spark, source, args.run_dir, trigger)[0]]
+    if args.console and started is not None:
+        mode = "append" if args.job == "record-dump" else "update"
+        queries.append(feeds.start_console(started[2], f"{args.run_dir}/checkpoint-console", mode, trigger))
     for query in queries:
         query.awaitTermination()
 

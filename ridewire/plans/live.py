@@ -76,9 +76,11 @@ def _ledger_view(spark: SparkSession, ledger: BatchLedger, rows: DataFrame, keys
 def start_cell_heatmap_feed(
     spark: SparkSession, source: TopicInput, run_dir: str, out_topic: str = "taxi-data",
     window: str = "1 second", watermark: str = "1 minute", trigger: dict | None = None,
+    clock: str = "message",
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Valid points per 0.005-degree cell per arrival second, published as JSON."""
-    rows = feeds.cell_heatmap_stream(feeds.strict_rides_with_arrival(source.stream(spark)), window, watermark)
+    valid = feeds.strict_rides_with_arrival(source.stream(spark), clock)
+    rows = feeds.cell_heatmap_stream(valid, window, watermark)
     ledger = BatchLedger(f"{run_dir}/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")
     query = feeds.start_feed(
@@ -100,11 +102,11 @@ def cell_heatmap_feed(spark: SparkSession, base: str) -> DataFrame:
 def start_rolling_revenue_feed(
     spark: SparkSession, source: TopicInput, run_dir: str, out_topic: str = "taxi-dollar",
     length: str = "60 seconds", slide: str = "3 seconds", watermark: str = "1 minute",
-    trigger: dict | None = None,
+    trigger: dict | None = None, clock: str = "message",
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Metered dollars over the last 60 s of arrivals, every 3 s, published as JSON."""
     rows = feeds.rolling_revenue_stream(
-        feeds.strict_rides_with_arrival(source.stream(spark)), length, slide, watermark
+        feeds.strict_rides_with_arrival(source.stream(spark), clock), length, slide, watermark
     )
     ledger = BatchLedger(f"{run_dir}/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")

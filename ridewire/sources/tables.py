@@ -14,6 +14,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON-lines files against a fixed schema; fields that do not fit
+    become null and the row stays (no schema inference on untrusted input)."""
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").option("timeZone", "UTC").json(path)
+
+
 def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
     """At least one partition per core for CPU-heavy per-row work (JSON).
 

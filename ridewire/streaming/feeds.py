@@ -25,10 +25,16 @@ from ridewire.schemas import PERMISSIVE_RIDE
 from ridewire.sources.sinks import BatchLedger
 
 
-def strict_rides_with_arrival(messages: DataFrame) -> DataFrame:
-    """Strictly valid ride records with their arrival time (the message timestamp)."""
+def strict_rides_with_arrival(messages: DataFrame, clock: str = "message") -> DataFrame:
+    """Strictly valid ride records with their arrival time.
+
+    ``clock="message"`` takes the broker's timestamp, which replays give
+    back unchanged; ``clock="processing"`` stamps each micro-batch with the
+    time it is processed, the arrival clock of a purely live job.
+    """
     checked = ingest.with_validation(messages).where(F.col("reason").isNull())
-    return checked.select(*payload.strict_fields(F.col("v")), F.col("timestamp").alias("arrival_ts"))
+    arrival = F.current_timestamp() if clock == "processing" else F.col("timestamp")
+    return checked.select(*payload.strict_fields(F.col("v")), arrival.alias("arrival_ts"))
 
 
 def _window_bounds() -> list[Column]:
@@ -124,6 +130,18 @@ class FeedOutput:
             batch.unpersist()
 
 
+def start_console(rows: DataFrame, checkpoint: str, output_mode: str = "update",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Print each trigger's rows on the driver's console, for watching a feed."""
+    return (
+        rows.writeStream.format("console").option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+        .outputMode(output_mode)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
+
+
 def start_feed(
     rows: DataFrame,
     name: str | None,

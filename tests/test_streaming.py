@@ -11,9 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridewire.operators import ingest, sessions
-from ridewire.plans import batch, live
+from ridewire.plans import batch, cli, live
 from ridewire.plans.batch import _messages
-from ridewire.sources.sinks import latest_per_key
+from ridewire.sources.sinks import BatchLedger, latest_per_key
 from ridewire.streaming import feeds
 from ridewire.streaming.landing import LandingTable, VersionedTable
 from tests.frames import assert_same_rows
@@ -125,3 +125,13 @@ def test_fanout_counts_match_each_job(spark, sf001):
     assert counts["taxi-data"] == live.cell_heatmap_feed(spark, sf001).count()
     assert counts["taxi-dollar"] == live.rolling_revenue_feed(spark, sf001).count()
     assert all(isinstance(json.loads(v), dict) for v in out["value"])
+
+
+def test_command_line_drain_run_resumes(spark, sf001):
+    run = tempfile.mkdtemp(prefix="run-cli-")
+    args = ["heatmap", "--files", f"{sf001}/topic_messages.parquet", "--run-dir", run, "--drain"]
+    cli.main(args)
+    cli.main(args)
+    changelog = latest_per_key(BatchLedger(f"{run}/changelog").read(spark), ["window_start", "key"])
+    assert changelog.count() == live.cell_heatmap_feed(spark, sf001).count()
+    assert os.path.isdir(os.path.join(run, "topics", "taxi-data"))
