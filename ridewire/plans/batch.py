@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewire.operators import cells, ingest, offsets, revenue, sessions, snapshots
+from ridewire.operators import cells, devices, ingest, offsets, revenue, sessions, snapshots
 from ridewire.session import apply_job_conf
 from ridewire.sources.tables import read_table, spread_for_cpu
 
@@ -109,6 +109,10 @@ def session_replay_by_arrival(spark: SparkSession, base: str) -> DataFrame:
     return sessions.session_replay_by_arrival(_points(spark, base))
 
 
+def stuck_devices(spark: SparkSession, base: str) -> DataFrame:
+    return devices.stuck_devices(_points(spark, base))
+
+
 # Revenue and lateness -------------------------------------------------------
 
 def rolling_revenue(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewire.functions import grid
-from ridewire.operators import cells, revenue, sessions
+from ridewire.operators import cells, devices, revenue, sessions
 from ridewire.schemas import RIDE_POINT
 from ridewire.streaming import ride_sessions
 
@@ -215,3 +215,16 @@ def test_late_points_report_is_block_independent(spark, sf01):
     pd.testing.assert_frame_equal(
         one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
     )
+
+
+def test_stuck_devices_flags_only_the_idle_ride(spark):
+    stuck = [("stuck", i, 40.7061, -73.9971, i * 10, 0.0, "enroute", i * 10) for i in range(120)]
+    moving = [("moving", i, 40.70 + i * 0.003, -73.99, i * 10, 0.2, "enroute", i * 10) for i in range(120)]
+    odd = [
+        ("stuck", 500, None, -73.9971, 5, 0.0, "enroute", 5),
+        ("stuck", 501, float("nan"), -73.9971, 6, 0.0, "enroute", 6),
+        (None, 1, 40.7061, -73.9971, 7, 0.0, "enroute", 7),
+        ("stuck", 502, 40.7061, -73.9971, None, 0.0, "enroute", 8),
+    ]
+    out = devices.stuck_devices(points_df(spark, stuck + moving + odd)).collect()
+    assert [(r.ride_id, r.points, r.cells, r.cell_share, r.idle_share) for r in out] == [("stuck", 120, 1, 1.0, 1.0)]
