@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewire.operators import cells, devices, ingest, offsets, revenue, sessions, snapshots
-from ridewire.session import apply_job_conf
+from ridewire.session import apply_job_conf, new_run_dir
 from ridewire.sources.tables import read_table, spread_for_cpu
 
 
@@ -136,7 +136,10 @@ def approx_rides_per_minute(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rows_to_json_lines(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.rows_to_json_lines(_points(spark, base))
+    """Write every stored point as a JSON line to a text folder; return the lines."""
+    folder = new_run_dir(spark, "json_lines")
+    ingest.rows_to_json_lines(_points(spark, base)).write.mode("overwrite").text(folder)
+    return spark.read.text(folder)
 
 
 # Session changelog ----------------------------------------------------------

@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument(
         "job",
         choices=["heatmap", "rolling-revenue", "record-dump", "event-time-cells", "revenue-changelog",
-                 "sessions", "fanout", "land-raw", "land-typed"],
+                 "sessions", "fanout", "land-raw", "land-typed", "quarantine"],
     )
     p.add_argument("--bootstrap-servers")
     p.add_argument("--files", help="captured message files, when no broker is given")
@@ -93,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
         queries = [started[0]]
     elif args.job == "fanout":
         queries = [q for q, _, _ in live.start_telemetry_fanout(spark, source, args.run_dir, trigger).values()]
+    elif args.job == "quarantine":
+        queries = [live.start_payload_quarantine(spark, source, args.run_dir, trigger)[0]]
     elif args.job == "land-raw":
         queries = [live.start_land_raw_messages(spark, source, args.run_dir, trigger)[0]]
     else:

@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewire.functions import payload
-from ridewire.operators import ingest
-from ridewire.operators.snapshots import current_session_view as latest_snapshot_per_session
+from ridewire.operators import ingest, snapshots
 from ridewire.schemas import LANDED_SESSION_UPDATE, RIDE_POINT
 from ridewire.session import apply_job_conf, new_run_dir
 from ridewire.sources.sinks import BatchLedger, JsonLinesSink, TopicPublisher, latest_per_key
@@ -301,6 +300,37 @@ def telemetry_fanout_app(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+# Quarantine ------------------------------------------------------------------------
+
+def start_payload_quarantine(
+    spark: SparkSession, source: TopicInput, run_dir: str, trigger: dict | None = None
+) -> tuple[StreamingQuery, str]:
+    """Append every message strict validation rejects, with the first check it
+    failed, to a quarantine table (Parquet, partitioned by reason).
+
+    The file sink commits each micro-batch once through its own log, so a
+    restarted query neither loses nor repeats rejects.
+    """
+    table = f"{run_dir}/quarantine"
+    rejects = ingest.payload_rejects(source.stream(spark), topic=None)
+    query = (
+        rejects.writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", f"{run_dir}/checkpoint")
+        .partitionBy("reason")
+        .trigger(**(trigger or DRAIN))
+        .start()
+    )
+    return query, table
+
+
+def quarantined_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Rejects of the stored topic as the quarantine table holds them."""
+    query, table = start_payload_quarantine(spark, _stored_topic(base), new_run_dir(spark, "quarantine"))
+    query.awaitTermination()
+    return spark.read.parquet(table).select("partition", "offset", "value_text", "reason")
+
+
 # Landing ---------------------------------------------------------------------------
 
 def start_land_raw_messages(
@@ -379,10 +409,10 @@ def start_current_session_view(
     spark: SparkSession, snapshots_files: str, run_dir: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, VersionedTable]:
     """Maintain the current session view, upserted by sessionId as snapshots land."""
-    view = VersionedTable(f"{run_dir}/view", latest_snapshot_per_session)
-    snapshots = _snapshot_stream(spark, snapshots_files)
+    view = VersionedTable(f"{run_dir}/view", snapshots.current_session_view)
+    landed = _snapshot_stream(spark, snapshots_files)
     query = (
-        snapshots.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
+        landed.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
         .foreachBatch(lambda batch, batch_id: view.merge(batch, version=batch_id + 1))
         .trigger(**(trigger or DRAIN))
         .start()
@@ -398,6 +428,12 @@ def _snapshot_stream(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def live_busiest_pickups(spark: SparkSession, base: str) -> DataFrame:
+    """Open sessions per pickup cell, from the current view that the snapshot
+    sink's files maintain incrementally."""
+    return snapshots.live_busiest_pickups(current_session_view(spark, base))
+
+
 def current_session_view(spark: SparkSession, base: str) -> DataFrame:
     query, view = start_current_session_view(
         spark, table_path(base, "session_updates"), new_run_dir(spark, "current_session_view")

@@ -135,3 +135,9 @@ def test_command_line_drain_run_resumes(spark, sf001):
     changelog = latest_per_key(BatchLedger(f"{run}/changelog").read(spark), ["window_start", "key"])
     assert changelog.count() == live.cell_heatmap_feed(spark, sf001).count()
     assert os.path.isdir(os.path.join(run, "topics", "taxi-data"))
+
+
+def test_quarantine_holds_exactly_the_rejects(spark, sf001):
+    got = live.quarantined_payloads(spark, sf001).toPandas()
+    expected = batch.payload_rejects(spark, sf001).toPandas()
+    assert_same_rows(got, expected)
