@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -222,3 +223,47 @@ def test_strict_records_and_rejects_partition_the_topic(spark, sf01):
     msgs = batch._messages(spark, sf01)
     total = msgs.where(F.col("topic") == "test").count()
     assert ingest.strict_ride_records(msgs).count() + ingest.payload_rejects(msgs).count() == total
+
+
+def _first_value_exact(text):
+    """The first JSON value with numbers kept as exact decimals."""
+    stripped = text.lstrip(" \t\n\r")
+    decoder = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal, parse_constant=_reject_constant)
+    return decoder.raw_decode(stripped)[0]
+
+
+def _exact(text):
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python_over_the_topic(spark, sf01, folder):
+    base = os.path.join(os.path.dirname(sf01), folder)
+    raw = batch._messages(spark, base).select("partition", "offset", "topic", "key", "value").toPandas()
+    decoded = batch.decode_payload(spark, base).toPandas()
+    got = {(r.topic, r.partition, r.offset): (r.key_text, r.value_text) for r in decoded.itertuples()}
+    for r in raw.itertuples():
+        k, v = got[(r.topic, r.partition, r.offset)]
+        assert k == (None if r.key is None else bytes(r.key).decode("utf-8", "replace"))
+        assert v == (None if r.value is None else bytes(r.value).decode("utf-8", "replace"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reserialized_json_parses_to_the_first_value(spark, sf01, folder):
+    base = os.path.join(os.path.dirname(sf01), folder)
+    raw = batch._messages(spark, base).select("partition", "offset", "topic", "value").toPandas()
+    out = batch.reserialize_json(spark, base).toPandas()
+    texts = {}
+    for r in raw.itertuples():
+        if r.value is not None:
+            texts.setdefault((r.partition, r.offset), []).append(bytes(r.value).decode("utf-8", "replace"))
+    expected_rows = sum(1 for r in raw.itertuples() if r.value is not None and _first_value(bytes(r.value).decode("utf-8", "replace"))[0])
+    assert len(out) == expected_rows
+    for r in out.itertuples():
+        parsed = _exact(r.json_text)
+        candidates = [_first_value_exact(t) for t in texts[(r.partition, r.offset)] if _first_value(t)[0]]
+        assert parsed in candidates, (r.json_text[:200], [str(c)[:200] for c in candidates])
+    dynamic = batch.parse_json_dynamic(spark, base).select("partition", "offset", F.to_json("json").alias("j"))
+    assert sorted((r.partition, r.offset, r.j) for r in dynamic.collect()) == sorted(
+        (r.partition, r.offset, r.json_text) for r in out.itertuples()
+    )
