@@ -43,14 +43,16 @@ class TopicInput:
     topic: str = RIDE_TOPIC
     bootstrap_servers: str | None = None
     files: str | None = None
+    spread: bool = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
         apply_job_conf(spark)
-        return topic_stream(spark, self.topic, self.bootstrap_servers, self.files)
+        return topic_stream(spark, self.topic, self.bootstrap_servers, self.files, spread=self.spread)
 
 
 def _stored_topic(base: str) -> TopicInput:
-    return TopicInput(files=table_path(base, "topic_messages"))
+    """The stored topic table as a replay; it is one file, so batches are spread."""
+    return TopicInput(files=table_path(base, "topic_messages"), spread=True)
 
 
 def _read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:

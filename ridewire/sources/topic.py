@@ -73,8 +73,14 @@ def topic_stream(
     starting_offsets: str = "earliest",
     group_id: str | None = None,
     max_per_trigger: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
-    """Messages of ``topic`` from a broker or, with ``files``, from captured Parquet."""
+    """Messages of ``topic`` from a broker or, with ``files``, from captured Parquet.
+
+    ``spread`` hash-spreads each micro-batch of captured files over the
+    cores by topic position: worth a shuffle only when the capture is a few
+    large files that scan into fewer splits than there are cores.
+    """
     if bootstrap_servers:
         opts = kafka_options(bootstrap_servers, topic, starting_offsets, group_id, max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
@@ -82,6 +88,6 @@ def topic_stream(
         raise ValueError("give bootstrap_servers for a broker or files for captured messages")
     stream = message_files_stream(spark, files, max_per_trigger)
     of_topic = stream.where(F.col("topic") == F.lit(topic))
-    # A few large captured files scan into few splits; spread each batch
-    # over the cores by topic position before the per-message parsing.
+    if not spread:
+        return of_topic
     return of_topic.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
