@@ -44,10 +44,14 @@ class TopicInput:
     bootstrap_servers: str | None = None
     files: str | None = None
     spread: bool = False
+    max_per_trigger: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         apply_job_conf(spark)
-        return topic_stream(spark, self.topic, self.bootstrap_servers, self.files, spread=self.spread)
+        return topic_stream(
+            spark, self.topic, self.bootstrap_servers, self.files,
+            max_per_trigger=self.max_per_trigger, spread=self.spread,
+        )
 
 
 def _stored_topic(base: str) -> TopicInput:

@@ -3,16 +3,20 @@ or double counting."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pandas as pd
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridewire.operators import ingest, sessions
 from ridewire.plans import batch, cli, live
 from ridewire.plans.batch import _messages
+from ridewire.schemas import MESSAGE
 from ridewire.sources.sinks import BatchLedger, latest_per_key
 from ridewire.streaming import feeds
 from ridewire.streaming.landing import LandingTable, VersionedTable
@@ -141,3 +145,72 @@ def test_quarantine_holds_exactly_the_rejects(spark, sf001):
     got = live.quarantined_payloads(spark, sf001).toPandas()
     expected = batch.payload_rejects(spark, sf001).toPandas()
     assert_same_rows(got, expected)
+
+
+def _write_trigger_files(spark, folder: str, batches: list[list[dict]]) -> None:
+    """One Parquet file per trigger of made-up ride point payloads (``sec``
+    is seconds after 2024-01-01), with increasing modification times."""
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    offset = 0
+    for i, points in enumerate(batches):
+        rows = []
+        for point in points:
+            at = t0 + dt.timedelta(seconds=point["sec"])
+            body = {k: v for k, v in point.items() if k != "sec"}
+            body.update(ride_id="r1", timestamp=at.strftime("%Y-%m-%dT%H:%M:%SZ"))
+            rows.append((b"r1", json.dumps(body).encode(), "test", 0, offset, at, 1))
+            offset += 1
+        part = os.path.join(folder, f"stage{i}")
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(part)
+        (name,) = [n for n in os.listdir(part) if n.endswith(".parquet")]
+        target = os.path.join(folder, f"batch{i}.parquet")
+        os.link(os.path.join(part, name), target)
+        os.utime(target, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+
+def test_revenue_changelog_drops_rows_behind_the_watermark(spark):
+    folder = tempfile.mkdtemp(prefix="triggers-")
+    amounts = [[(5, 1.0), (15, 2.0)], [(150, 4.0)], [(151, 8.0)], [(55, 16.0), (5, 32.0)]]
+    batches = [[{"sec": t, "meter_increment": a} for t, a in b] for b in amounts]
+    _write_trigger_files(spark, folder, batches)
+    source = live.TopicInput(files=folder, max_per_trigger=1)
+    query, ledger, rows = live.start_revenue_update_changelog(spark, source, tempfile.mkdtemp(prefix="run-"))
+    query.awaitTermination()
+    out = ledger.read(spark).toPandas()
+    t0 = pd.Timestamp("2024-01-01")
+    out["start"] = (out["window_start"] - t0).dt.total_seconds().astype(int)
+    per_batch = [
+        sorted(zip(g["start"], g["revenue"])) for _, g in out.groupby("batch_id") if len(g)
+    ]
+    assert per_batch == [
+        [(-50, 1.0), (-40, 3.0), (-30, 3.0), (-20, 3.0), (-10, 3.0), (0, 3.0), (10, 2.0)],
+        [(100, 4.0), (110, 4.0), (120, 4.0), (130, 4.0), (140, 4.0), (150, 4.0)],
+        [(100, 12.0), (110, 12.0), (120, 12.0), (130, 12.0), (140, 12.0), (150, 12.0)],
+        [(40, 16.0), (50, 16.0)],
+    ]
+
+
+def test_ride_session_feed_across_triggers(spark):
+    folder = tempfile.mkdtemp(prefix="triggers-")
+
+    def point(sec, status, place, idx):
+        return {"sec": sec, "ride_status": status, "latitude": place, "longitude": -place, "point_idx": idx}
+
+    _write_trigger_files(spark, folder, [
+        [point(5, "enroute", 1.0, 1), point(10, "enroute", 2.0, 2)],
+        [point(0, "pickup", 3.0, 3)],
+        [point(40, "dropoff", 4.0, 4)],
+        [point(41, "pickup", 5.0, 5), point(42, "pickup", 6.0, 6)],
+    ])
+    source = live.TopicInput(files=folder, max_per_trigger=1)
+    query, ledger, _ = live.start_ride_session_feed(spark, source, tempfile.mkdtemp(prefix="run-"))
+    query.awaitTermination()
+    out = ledger.read(spark).toPandas().sort_values("batch_id")
+    t0_ms = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    got = [(r.latitude, r.longitude, r.startTimestamp - t0_ms, r.durationMs, r.expired) for r in out.itertuples()]
+    assert got == [
+        (1.0, -1.0, 5000, 5000, False),
+        (3.0, -3.0, 5000, 5000, False),
+        (3.0, -3.0, 5000, 35000, False),
+        (5.0, -5.0, 5000, 37000, False),
+    ]
