@@ -214,3 +214,71 @@ def test_ride_session_feed_across_triggers(spark):
         (3.0, -3.0, 5000, 35000, False),
         (5.0, -5.0, 5000, 37000, False),
     ]
+
+
+def _wait_for(predicate, seconds: float) -> bool:
+    import time
+
+    deadline = time.time() + seconds
+    while time.time() < deadline:
+        if predicate():
+            return True
+        time.sleep(0.5)
+    return False
+
+
+def test_live_session_expires_and_reopens(spark):
+    folder = tempfile.mkdtemp(prefix="live-")
+    staging = tempfile.mkdtemp(prefix="stage-")
+    first = {"sec": 5, "ride_status": "pickup", "latitude": 1.0, "longitude": -1.0, "point_idx": 1}
+    later = {"sec": 20, "ride_status": "enroute", "latitude": 2.0, "longitude": -2.0, "point_idx": 2}
+    _write_trigger_files(spark, staging, [[first], [later]])
+    source = live.TopicInput(files=folder)
+    query, ledger, _ = live.start_ride_session_feed(
+        spark, source, tempfile.mkdtemp(prefix="run-"), timeout="2 seconds",
+        trigger={"processingTime": "500 milliseconds"},
+    )
+
+    def snapshots():
+        try:
+            return ledger.read(spark).toPandas().sort_values("batch_id")
+        except Exception:
+            return None
+
+    try:
+        os.link(os.path.join(staging, "batch0.parquet"), os.path.join(folder, "batch0.parquet"))
+        assert _wait_for(lambda: (s := snapshots()) is not None and s["expired"].any(), 60)
+        os.link(os.path.join(staging, "batch1.parquet"), os.path.join(folder, "batch1.parquet"))
+        assert _wait_for(lambda: (s := snapshots()) is not None and len(s) >= 3, 60)
+    finally:
+        query.stop()
+    out = snapshots()
+    t0_ms = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    got = [(r.latitude, r.startTimestamp - t0_ms, r.durationMs, r.expired) for r in out.itertuples()][:3]
+    assert got == [(1.0, 5000, 0, False), (1.0, 5000, 0, True), (2.0, 20000, 0, False)]
+
+
+def test_session_state_survives_a_restart(spark):
+    staging = tempfile.mkdtemp(prefix="stage-")
+    folder = tempfile.mkdtemp(prefix="resume-")
+    run = tempfile.mkdtemp(prefix="run-")
+
+    def point(sec, status, place, idx):
+        return {"sec": sec, "ride_status": status, "latitude": place, "longitude": -place, "point_idx": idx}
+
+    _write_trigger_files(spark, staging, [
+        [point(5, "enroute", 1.0, 1), point(10, "enroute", 2.0, 2)],
+        [point(0, "pickup", 3.0, 3)],
+        [point(40, "dropoff", 4.0, 4)],
+        [point(41, "pickup", 5.0, 5), point(42, "pickup", 6.0, 6)],
+    ])
+    source = live.TopicInput(files=folder, max_per_trigger=1)
+    for names in (["batch0.parquet", "batch1.parquet"], ["batch2.parquet", "batch3.parquet"]):
+        for name in names:
+            os.link(os.path.join(staging, name), os.path.join(folder, name))
+        query, ledger, _ = live.start_ride_session_feed(spark, source, run)
+        query.awaitTermination()
+    out = ledger.read(spark).toPandas().sort_values("batch_id")
+    t0_ms = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    got = [(r.latitude, r.startTimestamp - t0_ms, r.durationMs) for r in out.itertuples()]
+    assert got == [(1.0, 5000, 5000), (3.0, 5000, 5000), (3.0, 5000, 35000), (5.0, 5000, 37000)]
