@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridewire.functions import payload
 from ridewire.operators import ingest, snapshots
 from ridewire.schemas import LANDED_SESSION_UPDATE, RIDE_POINT
-from ridewire.session import apply_job_conf, new_run_dir
+from ridewire.session import apply_job_conf, ensure_folder, new_run_dir
 from ridewire.sources.sinks import BatchLedger, JsonLinesSink, TopicPublisher, latest_per_key
 from ridewire.sources.tables import read_table, table_path
 from ridewire.sources.topic import RIDE_TOPIC, topic_stream
@@ -259,9 +259,9 @@ def start_telemetry_fanout(
         .trigger(**(trigger or DRAIN))
         .start()
     )
-    draining = (trigger or DRAIN) == DRAIN
-    if draining:
+    if (trigger or DRAIN) == DRAIN:
         validate.awaitTermination()
+    ensure_folder(spark, validated_dir)
     shared = spark.readStream.schema(validated.schema).parquet(validated_dir)
     outputs: dict[str, tuple[StreamingQuery, BatchLedger, DataFrame]] = {"validate": (validate, None, validated)}
 

@@ -91,6 +91,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (any Hadoop file system) if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+    return path
+
+
 _SHIPPED: set[str] = set()
 
 
