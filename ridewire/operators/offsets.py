@@ -2,9 +2,10 @@
 
 Commit logs are small next to the topic, but the jobs still aggregate them
 with map-side-combinable ``max`` over ordered structs rather than ranking
-rows.  The per-partition tables (one row per topic partition) are bounded
-by the topic's partition count, so they are broadcast into joins with the
-message table, which is never shuffled for those joins.
+rows.  The per-partition tables (one row per topic partition, or per group
+and partition) are broadcast into joins with the message table once their
+row count is checked (``sizing.broadcast_if_small``), so the message table
+is not shuffled for those joins.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewire.operators.sizing import broadcast_if_small
+
 RIDE_TOPIC = "test"
 
 
@@ -55,7 +58,7 @@ def _resume_table(
     committed = consumer_resume_positions(commits.where(F.col("topic") == F.lit(topic))).select(
         "group_id", "partition", F.col("offset").alias("committed")
     )
-    pairs = F.broadcast(groups).crossJoin(F.broadcast(bounds))
+    pairs = broadcast_if_small(groups).crossJoin(broadcast_if_small(bounds))
     return pairs.join(committed, ["group_id", "partition"], "left").select(
         "group_id",
         F.lit(topic).alias("topic"),
@@ -75,10 +78,10 @@ def consumer_lag(commits: DataFrame, messages: DataFrame, topic: str = RIDE_TOPI
     """
     bounds = partition_bounds(messages, topic)
     groups = commits.select("group_id").distinct()
-    resume = _resume_table(commits, bounds, groups, topic)
+    resume = broadcast_if_small(_resume_table(commits, bounds, groups, topic))
     positions = messages.where(F.col("topic") == F.lit(topic)).select("partition", "offset").distinct()
     unread = (
-        positions.join(F.broadcast(resume.select("group_id", "partition", "resume_offset")), "partition")
+        positions.join(resume.select("group_id", "partition", "resume_offset"), "partition")
         .where(F.col("offset") >= F.col("resume_offset"))
         .groupBy("group_id", "partition")
         .agg(F.count(F.lit(1)).alias("unread_messages"))
@@ -106,7 +109,7 @@ def unread_messages(
         commits.where((F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic)))
     ).select("partition", F.col("offset").alias("resume_offset"))
     rows = messages.where(F.col("topic") == F.lit(topic))
-    kept = rows.join(F.broadcast(committed), "partition", "left").where(
+    kept = rows.join(broadcast_if_small(committed), "partition", "left").where(
         F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
     )
     return kept.dropDuplicates(["partition", "offset"]).select(
