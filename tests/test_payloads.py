@@ -7,6 +7,7 @@ message of the stored topic tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -267,3 +268,78 @@ def test_reserialized_json_parses_to_the_first_value(spark, sf01, folder):
     assert sorted((r.partition, r.offset, r.j) for r in dynamic.collect()) == sorted(
         (r.partition, r.offset, r.json_text) for r in out.itertuples()
     )
+
+
+def _permissive_first_value(text):
+    """First JSON value, also accepting payloads written with single quotes."""
+    ok, value = _first_value_nan(text)
+    if not ok and "'" in text and '"' not in text:
+        ok, value = _first_value_nan(text.replace("'", '"'))
+    return ok, value
+
+
+def _first_value_nan(text):
+    stripped = text.lstrip(" \t\n\r")
+    try:
+        return True, json.JSONDecoder().raw_decode(stripped)[0]
+    except ValueError:
+        return False, None
+
+
+def _python_permissive(raw):
+    """The permissive reading of one payload: field name to expected value."""
+    fields = ("ride_id", "point_idx", "latitude", "longitude", "meter_increment", "timestamp", "ride_status")
+    empty = {f: None for f in fields}
+    if raw is None:
+        return empty
+    ok, v = _permissive_first_value(bytes(raw).decode("utf-8", "replace"))
+    if not ok or not isinstance(v, dict):
+        return empty
+    out = {}
+    for f in ("ride_id", "ride_status"):
+        x = v.get(f)
+        out[f] = x if isinstance(x, str) or x is None else json.dumps(x, separators=(",", ":"))
+    x = v.get("point_idx")
+    whole = isinstance(x, int) and not isinstance(x, bool)
+    out["point_idx"] = x if whole and -(2**31) <= x < 2**31 else None
+    for f in ("latitude", "longitude", "meter_increment"):
+        x = v.get(f)
+        number = isinstance(x, (int, float)) and not isinstance(x, bool)
+        out[f] = float(np.float32(x)) if number else None
+    x = v.get("timestamp")
+    stamp = None
+    if isinstance(x, int) and not isinstance(x, bool):
+        stamp = dt.datetime.fromtimestamp(x, dt.timezone.utc)
+    elif isinstance(x, str):
+        try:
+            stamp = dt.datetime.fromisoformat(x)
+            stamp = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            stamp = None
+    out["timestamp"] = stamp
+    return out
+
+
+def _same_value(got, expected) -> bool:
+    if isinstance(expected, float) and math.isnan(expected):
+        return isinstance(got, float) and math.isnan(got)
+    if isinstance(expected, float) and got is not None:
+        return float(np.float32(got)) == expected
+    if isinstance(expected, dt.datetime) and got is not None:
+        return got.replace(tzinfo=dt.timezone.utc) == expected
+    return got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_permissive_reading_matches_python_over_the_topic(spark, sf01, folder):
+    base = os.path.join(os.path.dirname(sf01), folder)
+    msgs = batch._messages(spark, base).where(F.col("topic") == "test")
+    rows = msgs.select("value", *payload.permissive_fields(payload.utf8_text("value"))).collect()
+    bad = []
+    for row in rows:
+        expected = _python_permissive(row.value)
+        got = row.asDict()
+        for name, value in expected.items():
+            if not _same_value(got[name], value):
+                bad.append((name, bytes(row.value or b"")[:100], got[name], value))
+    assert not bad, bad[:5]
