@@ -16,11 +16,18 @@ from pyspark.sql import SparkSession
 
 # Session settings every job here expects.
 #  - variant parsing keeps the last of repeated object keys instead of failing;
-#  - AQE re-plans shuffles at run time (coalescing, skew splits).
+#  - AQE re-plans shuffles at run time (coalescing, skew splits);
+#  - stream state (one row per open ride or window) lives in RocksDB on
+#    local disk rather than in executor memory, with changelog checkpoints
+#    so each micro-batch uploads only what changed.  A resumed query keeps
+#    the state store its checkpoint was created with.
 JOB_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
