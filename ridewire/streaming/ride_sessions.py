@@ -156,12 +156,19 @@ def _fold_one(parts: pd.DataFrame) -> dict:
     return out
 
 
+def _coordinates(*values) -> pd.arrays.FloatingArray:
+    """A float column that keeps NaN apart from null (a plain float column
+    would turn NaN into null on its way to Spark)."""
+    data = np.array([np.nan if v is None else v for v in values], dtype="float32")
+    return pd.arrays.FloatingArray(data, np.array([v is None for v in values]))
+
+
 def _snapshot(session_id: str, lat, lon, start_ms: int, end_ms: int, expired: bool) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "sessionId": [session_id],
-            "latitude": pd.array([lat], dtype="Float32"),
-            "longitude": pd.array([lon], dtype="Float32"),
+            "latitude": _coordinates(lat),
+            "longitude": _coordinates(lon),
             "startTimestamp": [int(start_ms)],
             "durationMs": [int(end_ms) - int(start_ms)],
             "expired": [expired],
@@ -170,7 +177,8 @@ def _snapshot(session_id: str, lat, lon, start_ms: int, end_ms: int, expired: bo
 
 
 def _value(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else float(v)
+    """A coordinate as a float (NaN kept), or None when it is null."""
+    return None if v is None or v is pd.NA else float(v)
 
 
 def make_session_step(timeout_ms: int):

@@ -56,8 +56,8 @@ def test_ride_session_feed_equals_per_ride_fold(spark, sf001):
         start.join(span, "sessionId")
         .select(
             "sessionId",
-            F.when(~F.isnan("latitude"), F.col("latitude")).alias("latitude"),
-            F.when(~F.isnan("longitude"), F.col("longitude")).alias("longitude"),
+            "latitude",
+            "longitude",
             F.col("start_ms").alias("startTimestamp"),
             F.col("duration_ms").alias("durationMs"),
             F.lit(False).alias("expired"),
