@@ -1,6 +1,6 @@
 """Command line for the live jobs.
 
-    spark-submit -m ridewire.plans.cli heatmap \\
+    spark-submit --py-files ridewire.zip ridewire/plans/cli.py heatmap \\
         --bootstrap-servers broker:9092 --topic test --out-topic taxi-data \\
         --run-dir s3://bucket/ridewire/heatmap --window "1 second"
 
