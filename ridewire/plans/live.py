@@ -356,7 +356,7 @@ def start_land_raw_messages(
 def land_raw_messages(spark: SparkSession, base: str) -> DataFrame:
     query, table = start_land_raw_messages(spark, _stored_topic(base), new_run_dir(spark, "land_raw_messages"))
     query.awaitTermination()
-    return table.read(spark).select(*ingest.MESSAGE_COLUMNS)
+    return table.read(spark, ingest.MESSAGE_COLUMNS)
 
 
 def start_land_typed_points(
@@ -377,10 +377,16 @@ def start_land_typed_points(
     return query, table
 
 
+TYPED_POINT_COLUMNS = [
+    "partition", "offset", "ride_id", "point_idx", "latitude", "longitude", "timestamp",
+    "meter_reading", "meter_increment", "ride_status", "passenger_count", "arrival_ts",
+]
+
+
 def land_typed_points(spark: SparkSession, base: str) -> DataFrame:
     query, table = start_land_typed_points(spark, _stored_topic(base), new_run_dir(spark, "land_typed_points"))
     query.awaitTermination()
-    return table.read(spark)
+    return table.read(spark, TYPED_POINT_COLUMNS)
 
 
 # Merged tables ------------------------------------------------------------------------
