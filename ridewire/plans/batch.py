@@ -2,8 +2,11 @@
 
 Each function takes a session and the folder holding the tables
 (``<base>/<table>.parquet``), reads what it needs and returns the job's
-result as a DataFrame, without running it.  Reads are plain Parquet scans,
-so filters and column choices reach the scan.
+result as a DataFrame.  Most return it unexecuted; a few run small jobs
+first: ``late_points_report`` sizes its arrival blocks, the consumer
+reports store and count their small side tables before broadcasting them,
+and ``rows_to_json_lines`` writes its text folder.  Reads are plain
+Parquet scans, so filters and column choices reach the scan.
 """
 
 from __future__ import annotations
