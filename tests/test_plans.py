@@ -75,3 +75,11 @@ def test_watermark_report_windows_per_arrival_block(spark, sf001):
     plan = _plan(revenue.late_points_report(points, rows_per_block=200))
     _single_partition_inputs_are_aggregated(plan)
     assert "hashpartitioning(block" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["strict_ride_records", "payload_rejects", "parse_json_dynamic", "reserialize_json", "reject_rate_per_minute"],
+)
+def test_payload_jobs_parse_each_message_once(spark, sf001, name):
+    plan = _plan(getattr(batch, name)(spark, sf001))
+    assert plan.count("parseJson") == 1, plan
