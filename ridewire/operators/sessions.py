@@ -134,6 +134,32 @@ def ride_sessions_by_gap(points: DataFrame, gap_us: int = GAP_US) -> DataFrame:
     )
 
 
+def ride_gap_profile(points: DataFrame, gap_us: int = GAP_US) -> DataFrame:
+    """Per ride: points, and how often and how long it went silent.
+
+    Counts gaps between consecutive points longer than 45 s, 5 min and
+    30 min, and the longest gap over 45 s in seconds (null when none), to
+    tune the session timeout from data.  A gap longer than the bucket width
+    can only fall between two non-empty buckets, so the bounded bucket
+    summaries give every such gap exactly, without ordering raw points.
+    """
+    buckets = _bucket_summaries(points, gap_us)
+    prev_end = F.lag("e_us").over(Window.partitionBy("ride_id").orderBy("b"))
+    gaps = buckets.withColumn("gap", F.col("s_us") - prev_end)
+
+    def over(limit_us: int) -> Column:
+        return F.count(F.when(F.col("gap") > F.lit(limit_us), 1))
+
+    profile = gaps.groupBy("ride_id").agg(
+        F.sum("n").cast("bigint").alias("points"),
+        over(gap_us).alias("gaps_over_45s"),
+        over(300_000_000).alias("gaps_over_5m"),
+        over(1_800_000_000).alias("gaps_over_30m"),
+        (F.max(F.when(F.col("gap") > F.lit(gap_us), F.col("gap"))) / F.lit(1e6)).alias("longest_gap_s"),
+    )
+    return profile
+
+
 SESSION_COLUMNS = ["sessionId", "latitude", "longitude", "startTimestamp", "durationMs", "points"]
 
 
@@ -529,3 +555,14 @@ SELECT make_timestamp((b + 46) * 1000000), ride_id, loc.lat, loc.lon,
        start_us // 1000, end_us // 1000 - start_us // 1000, true
 FROM r WHERE b = last_b
 """
+
+RIDE_GAP_PROFILE_SQL = f"""
+WITH t AS (SELECT ride_id, epoch_us("timestamp") AS us FROM ride_points WHERE {_TIMED}),
+g AS (SELECT ride_id, us - lag(us) OVER (PARTITION BY ride_id ORDER BY us) AS gap FROM t)
+SELECT ride_id, count(*) AS points,
+       count(*) FILTER (WHERE gap > 45000000) AS gaps_over_45s,
+       count(*) FILTER (WHERE gap > 300000000) AS gaps_over_5m,
+       count(*) FILTER (WHERE gap > 1800000000) AS gaps_over_30m,
+       max(CASE WHEN gap > 45000000 THEN gap END) / 1e6 AS longest_gap_s
+FROM g GROUP BY ride_id
+"""

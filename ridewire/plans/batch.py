@@ -108,6 +108,10 @@ def ride_summary(spark: SparkSession, base: str) -> DataFrame:
     return sessions.ride_summary(_points(spark, base))
 
 
+def ride_gap_profile(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.ride_gap_profile(_points(spark, base))
+
+
 def session_replay_by_arrival(spark: SparkSession, base: str) -> DataFrame:
     return sessions.session_replay_by_arrival(_points(spark, base))
 

@@ -28,7 +28,7 @@ POINT_JOBS = [
     "ride_span", "pickup_location", "start_location", "ride_sessions_by_gap", "busiest_pickups",
     "active_pickup_heatmap", "active_rides_per_minute", "session_duration_quantiles", "ride_summary",
     "session_replay_by_arrival", "rolling_revenue", "event_time_revenue", "late_points_report",
-    "arrival_delay_quantiles", "approx_rides_per_minute", "stuck_devices",
+    "arrival_delay_quantiles", "approx_rides_per_minute", "stuck_devices", "ride_gap_profile",
 ]
 
 
@@ -45,7 +45,7 @@ def test_point_jobs_push_filters_and_prune_columns(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name", ["ride_span", "pickup_location", "start_location", "ride_sessions_by_gap", "session_replay_by_arrival",
-             "ride_summary", "stuck_devices"],
+             "ride_summary", "stuck_devices", "ride_gap_profile"],
 )
 def test_per_ride_work_combines_before_the_first_shuffle(spark, sf001, name):
     plan = _plan(getattr(batch, name)(spark, sf001))
