@@ -79,3 +79,25 @@ def test_results_do_not_depend_on_row_order(spark, rows, data):
     a = a.sort_values(key).reset_index(drop=True)
     b = b.sort_values(key).reset_index(drop=True)
     assert a.fillna(-1).equals(b.fillna(-1))
+
+
+@SETTINGS
+@given(rows=st.lists(point, min_size=1, max_size=40), spread=st.integers(1, 60))
+def test_gap_profile_matches_brute_force(spark, rows, spread):
+    stretched = [(r, i, la, lo, None if t is None else t * spread, inc, s, a) for r, i, la, lo, t, inc, s, a in rows]
+    got = {r.ride_id: r for r in sessions.ride_gap_profile(_frame(spark, stretched)).collect()}
+    times: dict = {}
+    for r, _, _, _, t, _, _, _ in stretched:
+        if r is not None and t is not None:
+            times.setdefault(r, []).append(t)
+    assert set(got) == set(times)
+    for ride, ts in times.items():
+        ts.sort()
+        gaps = [b - a for a, b in zip(ts, ts[1:])]
+        row = got[ride]
+        assert row.points == len(ts)
+        assert row.gaps_over_45s == sum(g > 45 for g in gaps)
+        assert row.gaps_over_5m == sum(g > 300 for g in gaps)
+        assert row.gaps_over_30m == sum(g > 1800 for g in gaps)
+        longest = max((g for g in gaps if g > 45), default=None)
+        assert row.longest_gap_s == (None if longest is None else float(longest))
