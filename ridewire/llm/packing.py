@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridewire.llm.common import python_ready, stored
 
 END_ID = 1
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 
 TOKENS_SCHEMA = "doc_id long, task long, offset_in_task long, doc_tokens long, ids binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -31,8 +31,8 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_toke
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+class WordEncoder(dict):
+    """Token ids of words, encoding each distinct word once.
 
     For tokenizers that split at white space and drop it, a text's ids are its
     words' ids in a row.  Ids are kept as little-endian bytes, so a text's are
@@ -43,73 +43,62 @@ class WordEncoder:
 
     # characters that str.split() treats as white space and tokenizers do not
     ODD_SPACES = "\x1c\x1d\x1e\x1f"
-    TRIED = ["Word", "été,", "Ab.,", "straße", "NAÏVE...", "x"]
+    MARKS = ".,!?;:%$#*&|"
+    TRIED = ["Word", "été,", "Ab.,", "straße", "NAÏVE...", "x", "Hm!!", "ab%$#&*|", "ab;:?"]
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.code = "H" if self.kind == "<u2" else "I"
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        letters = {c for c in map(chr, range(0x80, 0x250)) if c.isalpha()}
-        self.spelling = {ord(c): spell(c)[0][0] for c in letters}
-        self.words: dict[str, bytes] = {}
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0x80, 0x250)) if c.isalpha()}
         self.stems: dict[str, bytes] = {}
         self.plain = True
-        self.plain = [self._word(w) for w in self.TRIED] == self._encode(self.TRIED)
+        self.plain = [self[w] for w in self.TRIED] == [self._whole(w) for w in self.TRIED]
+        self.clear()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in encoded]
+    def _whole(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes | None:
-        """Ids of a word of Latin letters with or without ``.,`` behind it, else None."""
-        stem = word.rstrip(".,").lower()
+    def __missing__(self, word: str) -> bytes:
+        """Encode a new word; closing marks are tokens apart from the stem."""
+        lower = word.lower()
+        stem = lower.rstrip(self.MARKS)
         ids = self.stems.get(stem)
         if ids is None:
             if not stem.isalpha() or not self.plain:
-                return None
-            spelled = stem if stem.isascii() else stem.translate(self.spelling)
-            if not stem.isascii() and max(stem) >= "\u0250":
-                return None
-            ids = array(self.code, [t.id for t in self.model.tokenize(spelled)]).tobytes()
-            self.stems[stem] = ids
-        if word[-1] in ".,":
-            end = word[len(word.rstrip(".,")):]
+                ids = self[word] = self._whole(word)
+                return ids
+            spelled = stem
+            if not stem.isascii():
+                if max(stem) >= "\u0250":
+                    ids = self[word] = self._whole(word)
+                    return ids
+                spelled = stem.translate(self.spelling)
+            ids = self.stems[stem] = array(self.code, [t.id for t in self.merge(spelled)]).tobytes()
+        if stem != lower:
+            end = lower[len(stem):]
             if end not in self.stems:
-                self.stems[end] = self._encode([end])[0]
+                self.stems[end] = self._whole(end)
             ids += self.stems[end]
+        self[word] = ids
         return ids
 
-    def _learn(self, new: set[str]) -> None:
-        rest = []
-        for word in new:
-            ids = self._word(word)
-            if ids is None:
-                rest.append(word)
-            else:
-                self.words[word] = ids
-        self.words.update(zip(rest, self._encode(rest)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.words, self.stems):
+    def encode(self, text: str) -> bytes:
+        if any(c in text for c in self.ODD_SPACES):
+            return self._whole(text)
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def trim(self) -> None:
+        """Forget all words once there are too many to keep."""
+        for known in (self, self.stems):
             if len(known) > CACHED_WORDS:
                 known.clear()
-        split = [t.split() for t in texts]
-        new: set[str] = set()
-        for words in split:
-            new.update(words)
-        new.difference_update(self.words)
-        self._learn(new)
-        found = self.words.__getitem__
-        out = [b"".join(map(found, words)) for words in split]
-        for i, text in enumerate(texts):
-            if any(c in text for c in self.ODD_SPACES):
-                out[i] = self._encode([text])[0]
-        return out
 
 
 def _encoder(definition: str) -> WordEncoder:
@@ -133,7 +122,8 @@ def _tokenize(definition, end_id: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
+                ids = [encoder.encode(text) + end for text in part.column(1).to_pylist()]
+                encoder.trim()
                 sizes = np.array([len(x) for x in ids], np.int64) // len(end)
                 starts = offset + np.cumsum(sizes) - sizes
                 offset += int(sizes.sum())
