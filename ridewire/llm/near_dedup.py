@@ -6,10 +6,11 @@ counts.  Improved consistent weighted sampling (Ioffe, 2010) gives every text
 samples that two texts share with a probability equal to their similarity.
 Texts that agree in a whole band of samples are compared in full.
 
-Within a band's bucket no text meets every other.  All meet one hub; what is
-similar to it is joined to it, and only texts that end up outside its class
-become hubs in turn.  When no such text is left, every similar pair in the
-bucket lies in one class, whatever the bucket's size.
+Within a band's bucket no text meets every other: all meet a few hubs.  A
+bucket whose texts are then one class is done, however large.  In any other
+bucket, texts that have not met all others go on among those that agree with
+them in a further band too.  Similar texts agree in half of all bands, while
+texts that merely share a passage soon part.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from ridewire.llm.shingles import Shingles, mix, portions, shingle
 
 WORDS = 5
 BANDS, ROWS = 10, 3  # a pair of similarity 0.8 shares no band once in about 1,300 times
+HUBS = 8
+ALIKE = 14  # samples of 30 that must agree before two texts are compared in full
 SEARCH, COMPARE = 2.0, 0.1  # what rarity adds to a shingle's weight when sampling and when comparing
 CELLS = 1 << 20  # hashed shingle frequencies, a table of fixed size
 BLOCK = 1 << 14
@@ -127,11 +130,21 @@ def _bands(weights, words: int, bands: int, rows: int):
                 keys = mix((samples * factors).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
                 keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))
                 own = batch.slice(part.start, part.stop - part.start)
-                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), keys], names=["doc_id", "node", "bands"])
+                marks = pa.array([m.tobytes() for m in samples.reshape(len(own), -1).astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), keys, marks],
+                                                 names=["doc_id", "node", "bands", "marks"])
 
     return run
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pairs with one byte per sample of both texts, those that agree in ``ALIKE`` or more."""
+    for batch in batches:
+        if batch.num_rows:
+            marks = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3)]
+            yield batch.filter(pa.array((marks[0] == marks[1]).sum(axis=1) >= ALIKE)).select([0, 1])
+
+
 def _similar(weights, words: int, threshold: float):
     """Of pairs with both texts, those whose weighted Jaccard similarity reaches the threshold."""
     def vectors(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -182,6 +195,28 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _crowded(rows: DataFrame) -> DataFrame:
+    """Rows of ``band``, ``bucket`` and ``node`` whose bucket holds several texts."""
+    rows = stored(rows.select("band", "bucket", "node"), "buckets")
+    several = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "crowded-buckets")
+    return stored(rows.join(several, "bucket"), "buckets")
+
+
+def _further(members: DataFrame, hubs: DataFrame, classes: DataFrame, known: DataFrame) -> DataFrame:
+    """Buckets for texts that have not met all others, by one more band each.
+
+    Hubs have met all texts of their bucket.  If the texts that were no hubs
+    are one class by now, every two texts have met or belong together.
+    """
+    was_hub = hubs.select("bucket", F.col("hub").alias("node"))
+    left = members.join(was_hub, ["bucket", "node"], "left_anti").join(classes, "node")
+    left = stored(left.select("band", "bucket", "node", "root"), "unmet")
+    split = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    left = left.join(stored(split.select("bucket"), "split-buckets"), "bucket").join(known.select("node", "bands"), "node")
+    left = left.select(F.col("band").alias("last"), F.col("bucket").alias("within"), "node", F.posexplode("bands").alias("band", "own"))
+    return left.where("band > last").select("band", F.xxhash64("within", "own").alias("bucket"), "node")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS) -> DataFrame:
     """The near-duplicate class of every document.
 
@@ -199,28 +234,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("node"), text.cast("binary").alias("text"))
     weights = spark.sparkContext.broadcast(shingle_weights(texts.select("text"), words))
-    sampled = stored(texts.mapInArrow(_bands(weights, words, BANDS, ROWS), "doc_id long, node long, bands array<long>"), "text-samples")
-
-    rows = sampled.select("node", F.explode("bands").alias("bucket")).distinct()
-    crowded = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    crowded = stored(crowded, "crowded-buckets")
-    # members: the texts of every bucket that holds more than one; tried: whether the text has been a hub there
-    members = stored(rows.join(crowded, "bucket").select("bucket", "node", F.lit(False).alias("tried")), "buckets")
-    classes = stored(members.select("node").distinct().select("node", F.col("node").alias("root")), "roots")
-    held = texts.join(classes.select("node"), "node").groupBy("node").agg(F.first("text").alias("text"))
+    samples = texts.mapInArrow(_bands(weights, words, BANDS, ROWS), "doc_id long, node long, bands array<long>, marks binary")
+    sampled = stored(samples, "text-samples")
+
+    # texts of every bucket that holds more than one, by the last band that they agree in
+    rows = sampled.select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
+    members = _crowded(rows)
+    nodes = members.select("node").distinct()
+    classes = stored(nodes.select("node", F.col("node").alias("root")), "roots")
+    known = sampled.join(classes, "node").groupBy("node").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+    known = stored(known, "candidate-samples")
+    held = texts.join(classes, "node").groupBy("node").agg(F.first("text").alias("text"))
     held = stored(held, "candidate-texts")
-    hubs_at_once = 1
     while not members.isEmpty():
-        placed = members.join(classes, "node")
-        # texts outside the class of the bucket's first text still have to meet the others
-        first = placed.groupBy("bucket").agg(F.min(F.struct("node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-        open_ = placed.join(first.where("low <> high"), "bucket").withColumn(
-            "due", ~F.col("tried") & ((F.col("root") != F.col("first.root")) | (F.col("node") == F.col("first.node"))))
-        open_ = stored(open_.select("bucket", "node", "root", "tried", "due"), "buckets")
-        slot = F.pmod(F.xxhash64("node"), F.lit(hubs_at_once))
-        hubs = open_.where("due").groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "root")).alias("hub"))
-        hubs = stored(hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")), "hubs")
-        pairs = open_.join(hubs, "bucket").where("root <> hub_root and not tried").select("node", "hub").distinct()
+        placed = members.join(classes, "node").join(known.select("node", "marks"), "node")
+        hub = F.struct("node", "root", "marks")
+        hubs = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("slot")).agg(F.min(hub).alias("hub"))
+        hubs = stored(hubs.select("bucket", "hub.*").toDF("bucket", "hub", "hub_root", "hub_marks"), "hubs")
+        met = placed.join(hubs, "bucket").where("root <> hub_root").select("node", "hub", "marks", "hub_marks")
+        pairs = met.mapInArrow(_alike, "node long, hub long").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
+        pairs = stored(pairs.distinct(), "alike")
         other = held.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
         full = pairs.join(held, "node").join(other, "hub").select("node", "hub", "text", "hub_text")
         links = stored(full.mapInArrow(_similar(weights, words, threshold), "node long, hub long"), "similar")
@@ -229,11 +262,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
             ends = a.join(classes.withColumnRenamed("root", "b"), F.col("hub") == F.col("node")).select("a", "b").where("a <> b")
             merged = connected(ends).select(F.col("node").alias("root"), F.col("root").alias("new"))
             classes = stored(classes.join(merged, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots")
-        done = hubs.select("bucket", F.col("hub").alias("node"), F.lit(True).alias("now"))
-        members = open_.join(done, ["bucket", "node"], "left").select("bucket", "node", (F.col("tried") | F.col("now").isNotNull()).alias("tried"))
-        undone = open_.where("due").select("bucket", "node").join(done, ["bucket", "node"], "left_anti").select("bucket").distinct()
-        members = stored(members.join(undone, "bucket", "left_semi"), "buckets")
-        hubs_at_once *= 16
+        members = _crowded(_further(members, hubs, classes, known))
 
     merged = classes.where("root <> node")
     placed = sampled.select("doc_id", "node").join(merged, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
