@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,9 @@ PAIRS = 4096
 SMOOTH = 0.1
 TRAIN_TOKENS = 4_000_000  # per task and round, about
 BATCH = 16_384
+ONES = np.ones(CLASSES, np.float32)
 
-CHUNKS = "chunk long, words array<string>, learned array<int>, doc_ids array<long>, held array<boolean>, sizes array<int>, codes binary"
+CHUNKS = "chunk long, words array<string>, classes binary, learned array<int>, doc_ids array<long>, held array<boolean>, sizes array<int>, codes binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -51,9 +52,10 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk += 1
         train = [c for c, h in zip(codes, held) if not h]
         learned = np.bincount(np.concatenate(train), minlength=len(words)) if train else np.zeros(len(words), np.int64)
-        columns = [[chunk - 1], [list(words)], [learned.astype(np.int32)], [doc_ids], [held], [[len(c) for c in codes]],
+        classes = bytes(map(word_class, words))
+        columns = [[chunk - 1], [list(words)], [classes], [learned.astype(np.int32)], [doc_ids], [held], [[len(c) for c in codes]],
                    [np.concatenate(codes).tobytes()]]
-        kinds = [pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.bool_()),
+        kinds = [pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.bool_()),
                  pa.list_(pa.int32()), pa.binary()]
         arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
         arrays[1] = arrays[1].cast(pa.list_(pa.string()))
@@ -106,17 +108,19 @@ class Weights:
         earlier[1:], earlier[0] = before[:-1], before[0]
         starts = np.concatenate([[0], ends[:-1] + 1])
         earlier[starts] = before[0]
-        pair = (before * 1031 + earlier * 7919) % PAIRS
+        pair = (before * 1031 + earlier * 7919) & (PAIRS - 1)
         return [before, pair, earlier, before * CLASSES + symbols // PLACES]
 
     def probabilities(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Distributions over classes, and over the places of each token's own class."""
-        by_class = self.class_bias + self.tables[0][contexts[0]] + self.tables[1][contexts[1]] + self.tables[2][contexts[2]]
-        by_place = self.place_bias[symbols // PLACES] + self.tables[3][contexts[3]]
+        by_class, by_place = (t.take(c, axis=0) for t, c in ((self.tables[0], contexts[0]), (self.tables[3], contexts[3])))
+        by_class += self.tables[1].take(contexts[1], axis=0)
+        by_class += self.tables[2].take(contexts[2], axis=0)
+        by_class += self.class_bias
+        by_place += self.place_bias.take(symbols // PLACES, axis=0)
         for scores in (by_class, by_place):
-            scores -= scores.max(axis=1, keepdims=True)
             np.exp(scores, out=scores)
-            scores /= scores.sum(axis=1, keepdims=True)
+            scores /= (scores @ ONES)[:, None]
         return by_class, by_place
 
     def learn(self, symbols: np.ndarray, contexts: list[np.ndarray], squares: list[np.ndarray], rate: float = 0.3) -> None:
@@ -129,15 +133,15 @@ class Weights:
             order = np.argsort(context.astype(np.uint16), kind="stable")
             context = context[order]
             first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-            sums, seen = np.add.reduceat(slopes[order], first, axis=0), context[first]
+            sums, seen = np.add.reduceat(slopes.take(order, axis=0), first, axis=0), context[first]
             square[seen] += sums * sums
             table[seen] -= rate * sums / np.sqrt(square[seen])
 
 
-def _symbols(words: list[str], places: dict[bytes, int]) -> np.ndarray:
+def _symbols(words: list[str], classes: bytes, places: dict[str, int]) -> np.ndarray:
     """Class and place of every dictionary word as one number."""
-    spelled = [w.encode() for w in words]
-    return np.array([places[w] if w in places else word_class(w) * PLACES for w in spelled], np.int64)
+    placed = np.fromiter(map(places.get, words, repeat(0)), np.int64, len(words))
+    return np.where(placed > 0, placed, np.frombuffer(classes, np.uint8).astype(np.int64) * PLACES)
 
 
 def _train(start, places):
@@ -147,11 +151,11 @@ def _train(start, places):
         squares = [np.ones_like(t) for t in weights.tables]
         total = 0
         for batch in batches:
-            for words, held, sizes, codes in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for words, classes, held, sizes, codes in zip(*(c.to_pylist() for c in batch.columns)):
                 use = np.repeat(~np.array(held, bool), sizes)
                 if not use.any():
                     continue
-                symbols = _symbols(words, places.value)[np.frombuffer(codes, np.int32)[use]]
+                symbols = _symbols(words, classes, places.value)[np.frombuffer(codes, np.int32)[use]]
                 ends = np.cumsum(np.array(sizes)[~np.array(held, bool)]) - 1
                 contexts = weights.contexts(symbols, ends)
                 for at in range(0, len(symbols), BATCH):
@@ -184,7 +188,8 @@ def _class_totals(places):
         totals = np.zeros((2, CLASSES), np.int64)
         for batch in batches:
             counts = np.array(batch.column(1), np.int64)
-            symbols = _symbols(batch.column(0).to_pylist(), places.value)
+            words = batch.column(0).to_pylist()
+            symbols = _symbols(words, bytes(word_class(w.encode()) for w in words), places.value)
             rest = symbols % PLACES == 0
             for row, weights in zip(totals, (counts, counts == 1)):
                 row += np.bincount(symbols[rest] // PLACES, weights[rest], CLASSES).astype(np.int64)
@@ -195,13 +200,14 @@ def _class_totals(places):
 
 def _score(weights, places, totals: np.ndarray, train_tokens: int, distinct: int):
     def run(key: tuple, chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        words, doc_ids, held, sizes, codes = (chunk.column(n)[0].as_py() for n in ("words", "doc_ids", "held", "sizes", "codes"))
+        words, classes, doc_ids, held, sizes, codes = (
+            chunk.column(n)[0].as_py() for n in ("words", "classes", "doc_ids", "held", "sizes", "codes"))
         codes = np.frombuffer(codes, np.int32)
         seen = np.zeros(len(words), np.int64)
         seen[counts.column("code").to_numpy()] = counts.column("total").to_numpy()
         base = np.log10((seen + SMOOTH) / (train_tokens + SMOOTH * (distinct + 1)))
         # within the rest of a class, words seen once tell how likely an unseen word is
-        symbol = _symbols(words, places.value)
+        symbol = _symbols(words, classes, places.value)
         tokens, once = totals[:, symbol // PLACES]
         unseen = np.clip((once + 0.5) / (tokens + 1.0), 1e-6, 0.999)
         inner = np.where(seen > 0, (1 - unseen) * seen / np.maximum(tokens, 1), unseen)
@@ -254,16 +260,15 @@ def language_scores(docs: DataFrame, folds: int = 10, held: int = 0, rounds: int
     train_tokens, distinct = heads.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
 
     # the commonest words get places; END always has one
-    places = {END: 1}
+    places = {"": 1}
     taken = {0: 1}
     common = heads.where(F.col("word") != "").orderBy(F.desc("total"), "word").limit(4 * CLASSES * PLACES).collect()
     place_counts = np.ones((CLASSES, PLACES))
     for row in common:
-        word = row.word.encode()
-        own = word_class(word)
+        own = word_class(row.word.encode())
         if taken.get(own, 0) < PLACES - 1:
             taken[own] = taken.get(own, 0) + 1
-            places[word] = own * PLACES + taken[own]
+            places[row.word] = own * PLACES + taken[own]
             place_counts[own, taken[own]] += row.total
     place_counts[0, 1] += sum(r.total for r in heads.where(F.col("word") == "").collect())
     known = spark.sparkContext.broadcast(places)
@@ -279,7 +284,7 @@ def language_scores(docs: DataFrame, folds: int = 10, held: int = 0, rounds: int
     tasks = max(1, math.ceil(train_tokens / rounds / TRAIN_TOKENS))
     for turn in range(rounds):
         start = spark.sparkContext.broadcast((flat, class_bias, place_bias))
-        own = chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(rounds)) == turn).select("words", "held", "sizes", "codes")
+        own = chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(rounds)) == turn).select("words", "classes", "held", "sizes", "codes")
         changes = own.coalesce(tasks).mapInArrow(_train(start, known), "block int, tokens long, change binary")
         blocks = changes.repartition("block").mapInArrow(_average, "block int, tokens long, change binary").collect()
         if blocks:
