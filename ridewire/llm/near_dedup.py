@@ -9,8 +9,10 @@ Texts that agree in a whole band of samples are compared in full.
 Within a band's bucket no text meets every other: all meet a few hubs.  A
 bucket whose texts are then one class is done, however large.  In any other
 bucket, texts that have not met all others go on among those that agree with
-them in a further band too.  Similar texts agree in half of all bands, while
-texts that merely share a passage soon part.
+them in a further band too, and then in a third.  Similar texts agree in half
+of all bands, so they meet again, while texts that merely share a passage part.
+Like the bands themselves this finds a similar pair with a high probability,
+not with certainty.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from ridewire.llm.shingles import Shingles, mix, portions, shingle
 
 WORDS = 5
 BANDS, ROWS = 10, 3  # a pair of similarity 0.8 shares no band once in about 1,300 times
-HUBS = 8
+HUBS, DEPTH = 8, 3  # texts met in a bucket, and bands that a bucket is split by
 ALIKE = 14  # samples of 30 that must agree before two texts are compared in full
-SEARCH, COMPARE = 2.0, 0.1  # what rarity adds to a shingle's weight when sampling and when comparing
+SEARCH, COMPARE = 6.0, 0.1  # what rarity adds to a shingle's weight when sampling and when comparing
 CELLS = 1 << 20  # hashed shingle frequencies, a table of fixed size
 BLOCK = 1 << 14
 
@@ -182,14 +184,14 @@ def connected(links: DataFrame) -> DataFrame:
     among a node's neighbours and then the root's own root, so the rounds grow
     with the logarithm of a chain's length.
     """
-    both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
+    both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links", narrow=True)
+    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots", narrow=True)
     while True:
         near = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
         lower = roots.join(near, F.col("node") == F.col("a")).select("node", "root", F.least("root", "near").alias("next"))
         up = roots.select(F.col("node").alias("up"), F.col("root").alias("up_root"))
         step = lower.join(up, F.col("next") == F.col("up")).select("node", "root", F.least("next", "up_root").alias("next"))
-        step = stored(step, "roots")
+        step = stored(step, "roots", narrow=True)
         roots = step.select("node", F.col("next").alias("root"))
         if step.where("next <> root").isEmpty():
             return roots
@@ -197,9 +199,9 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _crowded(rows: DataFrame) -> DataFrame:
     """Rows of ``band``, ``bucket`` and ``node`` whose bucket holds several texts."""
-    rows = stored(rows.select("band", "bucket", "node"), "buckets")
-    several = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "crowded-buckets")
-    return stored(rows.join(several, "bucket"), "buckets")
+    rows = stored(rows.select("band", "bucket", "node"), "buckets", narrow=True)
+    several = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "crowded-buckets", narrow=True)
+    return stored(rows.join(several, "bucket"), "buckets", narrow=True)
 
 
 def _further(members: DataFrame, hubs: DataFrame, classes: DataFrame, known: DataFrame) -> DataFrame:
@@ -210,9 +212,9 @@ def _further(members: DataFrame, hubs: DataFrame, classes: DataFrame, known: Dat
     """
     was_hub = hubs.select("bucket", F.col("hub").alias("node"))
     left = members.join(was_hub, ["bucket", "node"], "left_anti").join(classes, "node")
-    left = stored(left.select("band", "bucket", "node", "root"), "unmet")
+    left = stored(left.select("band", "bucket", "node", "root"), "unmet", narrow=True)
     split = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    left = left.join(stored(split.select("bucket"), "split-buckets"), "bucket").join(known.select("node", "bands"), "node")
+    left = left.join(stored(split.select("bucket"), "split-buckets", narrow=True), "bucket").join(known.select("node", "bands"), "node")
     left = left.select(F.col("band").alias("last"), F.col("bucket").alias("within"), "node", F.posexplode("bands").alias("band", "own"))
     return left.where("band > last").select("band", F.xxhash64("within", "own").alias("bucket"), "node")
 
@@ -241,19 +243,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     rows = sampled.select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
     members = _crowded(rows)
     nodes = members.select("node").distinct()
-    classes = stored(nodes.select("node", F.col("node").alias("root")), "roots")
+    classes = stored(nodes.select("node", F.col("node").alias("root")), "roots", narrow=True)
     known = sampled.join(classes, "node").groupBy("node").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     known = stored(known, "candidate-samples")
     held = texts.join(classes, "node").groupBy("node").agg(F.first("text").alias("text"))
     held = stored(held, "candidate-texts")
-    while not members.isEmpty():
+    for depth in range(DEPTH):
+        if members.isEmpty():
+            break
         placed = members.join(classes, "node").join(known.select("node", "marks"), "node")
         hub = F.struct("node", "root", "marks")
         hubs = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("slot")).agg(F.min(hub).alias("hub"))
-        hubs = stored(hubs.select("bucket", "hub.*").toDF("bucket", "hub", "hub_root", "hub_marks"), "hubs")
+        hubs = stored(hubs.select("bucket", "hub.*").toDF("bucket", "hub", "hub_root", "hub_marks"), "hubs", narrow=True)
         met = placed.join(hubs, "bucket").where("root <> hub_root").select("node", "hub", "marks", "hub_marks")
         pairs = met.mapInArrow(_alike, "node long, hub long").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
-        pairs = stored(pairs.distinct(), "alike")
+        pairs = stored(pairs.distinct(), "alike", narrow=True)
         other = held.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
         full = pairs.join(held, "node").join(other, "hub").select("node", "hub", "text", "hub_text")
         links = stored(full.mapInArrow(_similar(weights, words, threshold), "node long, hub long"), "similar")
@@ -261,8 +265,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
             a = links.join(classes, "node").select("hub", F.col("root").alias("a"))
             ends = a.join(classes.withColumnRenamed("root", "b"), F.col("hub") == F.col("node")).select("a", "b").where("a <> b")
             merged = connected(ends).select(F.col("node").alias("root"), F.col("root").alias("new"))
-            classes = stored(classes.join(merged, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots")
-        members = _crowded(_further(members, hubs, classes, known))
+            classes = stored(classes.join(merged, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots", narrow=True)
+        if depth + 1 < DEPTH:
+            members = _crowded(_further(members, hubs, classes, known))
 
     merged = classes.where("root <> node")
     placed = sampled.select("doc_id", "node").join(merged, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))

@@ -160,7 +160,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("table"))
     pieces = F.zip_with(F.split("text", ENTITY, -1), found, lambda part, value: F.concat(
         part, F.coalesce(F.try_element_at(F.col("table"), value), F.lit(""))))
-    joined = texts.join(stored(tables, "entity-tables"), "content", "left")
+    # the same plan at any size: the tables grow with the corpus
+    joined = texts.join(stored(tables, "entity-tables").hint("merge"), "content", "left")
     return joined.select(
         "doc_id", F.when(F.col("table").isNull(), F.col("text")).otherwise(F.concat_ws("", pieces)).alias("text"),
         F.when(F.col("table").isNull(), 0).otherwise(F.regexp_count("text", F.lit(ENTITY))).alias("n_entities"))
