@@ -215,8 +215,9 @@ def _further(members: DataFrame, hubs: DataFrame, classes: DataFrame, known: Dat
     left = stored(left.select("band", "bucket", "node", "root"), "unmet", narrow=True)
     split = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     left = left.join(stored(split.select("bucket"), "split-buckets", narrow=True), "bucket").join(known.select("node", "bands"), "node")
-    left = left.select(F.col("band").alias("last"), F.col("bucket").alias("within"), "node", F.posexplode("bands").alias("band", "own"))
-    return left.where("band > last").select("band", F.xxhash64("within", "own").alias("bucket"), "node")
+    later = F.slice("bands", F.col("band") + 2, F.lit(BANDS))
+    left = left.select(F.col("band").alias("last"), F.col("bucket").alias("within"), "node", F.posexplode(later).alias("ahead", "own"))
+    return left.select((F.col("last") + 1 + F.col("ahead")).alias("band"), F.xxhash64("within", "own").alias("bucket"), "node")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS) -> DataFrame:
