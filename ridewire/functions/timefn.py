@@ -26,7 +26,7 @@ def micros(ts: Column | str) -> Column:
 
 def floor_div(c: Column, n: int) -> Column:
     """Integer division rounding toward negative infinity."""
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def millis_floor(us: Column) -> Column:

@@ -36,7 +36,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--run-dir", required=True, help="shared folder for checkpoint and sinks")
     p.add_argument("--window")
     p.add_argument("--slide")
-    p.add_argument("--watermark")
+    p.add_argument("--watermark", help="lateness allowed by the event-time jobs")
+    p.add_argument("--max-per-trigger", type=int, help="most offsets (or captured files) per micro-batch")
+    p.add_argument("--group-id", help="consumer group of the Kafka source")
+    p.add_argument("--starting-offsets", default="earliest", help="where a new checkpoint starts reading")
     p.add_argument("--timeout", default="45 seconds", help="session inactivity timeout")
     p.add_argument("--trigger", default="1 second")
     p.add_argument("--drain", action="store_true", help="read what is available, then stop")
@@ -49,14 +52,18 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"ridewire-{args.job}")
-    source = live.TopicInput(args.topic, args.bootstrap_servers, args.files, args.spread)
+    source = live.TopicInput(
+        args.topic, args.bootstrap_servers, args.files, args.spread, args.max_per_trigger,
+        args.group_id, args.starting_offsets)
     trigger = live.DRAIN if args.drain else {"processingTime": args.trigger}
     durations = {k: v for k, v in (("window", args.window), ("watermark", args.watermark)) if v}
     started = None
     if args.job == "heatmap":
         extra = {"out_topic": args.out_topic} if args.out_topic else {}
+        if args.window:
+            extra["window"] = args.window
         started = live.start_cell_heatmap_feed(
-            spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra, **durations
+            spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra
         )
         queries = [started[0]]
     elif args.job == "rolling-revenue":
@@ -65,8 +72,6 @@ def main(argv: list[str] | None = None) -> None:
             extra["length"] = args.window
         if args.slide:
             extra["slide"] = args.slide
-        if args.watermark:
-            extra["watermark"] = args.watermark
         started = live.start_rolling_revenue_feed(
             spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra
         )

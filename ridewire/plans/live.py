@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridewire.functions import payload
 from ridewire.operators import ingest, snapshots
-from ridewire.schemas import LANDED_SESSION_UPDATE, RIDE_POINT
+from ridewire.schemas import MESSAGE, LANDED_SESSION_UPDATE, RIDE_POINT
 from ridewire.session import apply_job_conf, ensure_folder, new_run_dir
 from ridewire.sources.sinks import BatchLedger, JsonLinesSink, TopicPublisher, latest_per_key
 from ridewire.sources.tables import read_table, table_path
@@ -45,11 +45,13 @@ class TopicInput:
     files: str | None = None
     spread: bool = False
     max_per_trigger: int | None = None
+    group_id: str | None = None
+    starting_offsets: str = "earliest"
 
     def stream(self, spark: SparkSession) -> DataFrame:
         apply_job_conf(spark)
         return topic_stream(
-            spark, self.topic, self.bootstrap_servers, self.files,
+            spark, self.topic, self.bootstrap_servers, self.files, self.starting_offsets, self.group_id,
             max_per_trigger=self.max_per_trigger, spread=self.spread,
         )
 
@@ -80,17 +82,16 @@ def _ledger_view(spark: SparkSession, ledger: BatchLedger, rows: DataFrame, keys
 
 def start_cell_heatmap_feed(
     spark: SparkSession, source: TopicInput, run_dir: str, out_topic: str = "taxi-data",
-    window: str = "1 second", watermark: str = "1 minute", trigger: dict | None = None,
-    clock: str = "message",
+    window: str = "1 second", trigger: dict | None = None, clock: str = "message",
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Valid points per 0.005-degree cell per arrival second, published as JSON."""
     valid = feeds.strict_rides_with_arrival(source.stream(spark), clock)
-    rows = feeds.cell_heatmap_stream(valid, window, watermark)
-    ledger = BatchLedger(f"{run_dir}/changelog")
+    rows = feeds.cell_heatmap_stream(valid, window)
+    checkpoint = f"{run_dir}/checkpoint"
+    ledger = BatchLedger(f"{checkpoint}/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")
-    query = feeds.start_feed(
-        rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, [publisher.publish]), "update", trigger
-    )
+    totals = feeds.heatmap_totals(f"{checkpoint}/totals", feeds.FeedOutput(ledger, [publisher.publish]), window)
+    query = feeds.start_feed(valid, None, checkpoint, totals, "append", trigger)
     return query, ledger, rows
 
 
@@ -106,18 +107,16 @@ def cell_heatmap_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def start_rolling_revenue_feed(
     spark: SparkSession, source: TopicInput, run_dir: str, out_topic: str = "taxi-dollar",
-    length: str = "60 seconds", slide: str = "3 seconds", watermark: str = "1 minute",
-    trigger: dict | None = None, clock: str = "message",
+    length: str = "60 seconds", slide: str = "3 seconds", trigger: dict | None = None, clock: str = "message",
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Metered dollars over the last 60 s of arrivals, every 3 s, published as JSON."""
-    rows = feeds.rolling_revenue_stream(
-        feeds.strict_rides_with_arrival(source.stream(spark), clock), length, slide, watermark
-    )
-    ledger = BatchLedger(f"{run_dir}/changelog")
+    valid = feeds.strict_rides_with_arrival(source.stream(spark), clock)
+    rows = feeds.rolling_revenue_stream(valid, length, slide)
+    checkpoint = f"{run_dir}/checkpoint"
+    ledger = BatchLedger(f"{checkpoint}/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")
-    query = feeds.start_feed(
-        rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, [publisher.publish]), "update", trigger
-    )
+    totals = feeds.revenue_totals(f"{checkpoint}/totals", feeds.FeedOutput(ledger, [publisher.publish]), length, slide)
+    query = feeds.start_feed(valid, None, checkpoint, totals, "append", trigger)
     return query, ledger, rows
 
 
@@ -269,16 +268,18 @@ def start_telemetry_fanout(
     heat_ledger = BatchLedger(f"{run_dir}/heatmap")
     heat_pub = TopicPublisher("taxi-data", source.bootstrap_servers, f"{run_dir}/topics")
     outputs["taxi-data"] = (
-        feeds.start_feed(heat_rows, None, f"{run_dir}/checkpoint/heatmap",
-                         feeds.FeedOutput(heat_ledger, [heat_pub.publish]), "update", trigger),
+        feeds.start_feed(shared, None, f"{run_dir}/checkpoint/heatmap",
+                         feeds.heatmap_totals(f"{run_dir}/checkpoint/heatmap/totals", feeds.FeedOutput(heat_ledger, [heat_pub.publish])),
+                         "append", trigger),
         heat_ledger, heat_rows,
     )
     rev_rows = feeds.rolling_revenue_stream(shared)
     rev_ledger = BatchLedger(f"{run_dir}/revenue")
     rev_pub = TopicPublisher("taxi-dollar", source.bootstrap_servers, f"{run_dir}/topics")
     outputs["taxi-dollar"] = (
-        feeds.start_feed(rev_rows, None, f"{run_dir}/checkpoint/revenue",
-                         feeds.FeedOutput(rev_ledger, [rev_pub.publish]), "update", trigger),
+        feeds.start_feed(shared, None, f"{run_dir}/checkpoint/revenue",
+                         feeds.revenue_totals(f"{run_dir}/checkpoint/revenue/totals", feeds.FeedOutput(rev_ledger, [rev_pub.publish])),
+                         "append", trigger),
         rev_ledger, rev_rows,
     )
     rec_rows = ingest.record_lines(shared)
@@ -334,7 +335,8 @@ def quarantined_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Rejects of the stored topic as the quarantine table holds them."""
     query, table = start_payload_quarantine(spark, _stored_topic(base), new_run_dir(spark, "quarantine"))
     query.awaitTermination()
-    return spark.read.parquet(table).select("partition", "offset", "value_text", "reason")
+    schema = "partition int, offset long, value_text string, reason string"
+    return spark.read.schema(schema).parquet(table).select("partition", "offset", "value_text", "reason")
 
 
 # Landing ---------------------------------------------------------------------------
@@ -356,7 +358,7 @@ def start_land_raw_messages(
 def land_raw_messages(spark: SparkSession, base: str) -> DataFrame:
     query, table = start_land_raw_messages(spark, _stored_topic(base), new_run_dir(spark, "land_raw_messages"))
     query.awaitTermination()
-    return table.read(spark, ingest.MESSAGE_COLUMNS)
+    return table.read(spark, ingest.MESSAGE_COLUMNS, MESSAGE)
 
 
 def start_land_typed_points(
@@ -386,7 +388,8 @@ TYPED_POINT_COLUMNS = [
 def land_typed_points(spark: SparkSession, base: str) -> DataFrame:
     query, table = start_land_typed_points(spark, _stored_topic(base), new_run_dir(spark, "land_typed_points"))
     query.awaitTermination()
-    return table.read(spark, TYPED_POINT_COLUMNS)
+    empty = ingest.typed_points(spark.createDataFrame([], MESSAGE), topic=None)
+    return table.read(spark, TYPED_POINT_COLUMNS, empty.schema)
 
 
 # Merged tables ------------------------------------------------------------------------
@@ -425,7 +428,7 @@ def start_current_session_view(
     landed = _snapshot_stream(spark, snapshots_files)
     query = (
         landed.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: view.merge(batch, version=batch_id + 1))
+        .foreachBatch(lambda batch, batch_id: view.merge(batch))
         .trigger(**(trigger or DRAIN))
         .start()
     )

@@ -25,13 +25,17 @@ def kafka_options(
     starting_offsets: str = "earliest",
     group_id: str | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
-    """Options of the Kafka source subscribed to ``topic``."""
+    """Options of the Kafka source subscribed to ``topic``.
+
+    By default a query stops when offsets it has not read are gone from the
+    broker, rather than passing over the gap in silence."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id:
         opts["kafka.group.id"] = group_id

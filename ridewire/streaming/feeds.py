@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridewire.functions.timefn import seconds
 from ridewire.functions import grid, payload
 from ridewire.operators import ingest
 from ridewire.schemas import PERMISSIVE_RIDE
@@ -60,6 +61,13 @@ def cell_heatmap_stream(
     return rows.withColumn("value", _cell_message("window_start", "window_end"))
 
 
+def _revenue_message() -> Column:
+    return F.to_json(
+        F.struct("dollar_per_minute", "window_start", "window_end"),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"},
+    )
+
+
 def rolling_revenue_stream(
     valid: DataFrame, length: str = "60 seconds", slide: str = "3 seconds", watermark: str = "1 minute"
 ) -> DataFrame:
@@ -70,11 +78,7 @@ def rolling_revenue_stream(
         .agg(F.sum(F.col("meterIncrement").cast("double")).alias("dollar_per_minute"))
     )
     rows = sums.select(*_window_bounds(), "dollar_per_minute")
-    message = F.to_json(
-        F.struct("dollar_per_minute", "window_start", "window_end"),
-        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"},
-    )
-    return rows.withColumn("value", message)
+    return rows.withColumn("value", _revenue_message())
 
 
 def record_dump_stream(messages: DataFrame) -> DataFrame:
@@ -113,6 +117,69 @@ def revenue_changelog_stream(
     return sums.select(*_window_bounds(), "revenue", "points")
 
 
+@dataclass
+class ArrivalTotals:
+    """Totals of arrival-time windows that no late partition can fall out of.
+
+    Counts and sums add up, so each micro-batch stores its own partial result
+    and the totals of the windows it touched are summed from all of them.
+    There is no watermark and no state to expire.  Partials lie under
+    ``hour=<h>/batch_id=<n>``: a batch reads only the hours it touches, and a
+    replayed batch replaces its own.  ``root`` belongs inside the query's
+    checkpoint folder, so a new checkpoint starts from nothing.
+
+    ``partial`` maps valid rides to one row per window or pane with a
+    ``total`` column; ``finish`` turns totals into output rows.  With
+    ``length`` and ``slide`` (seconds), partials are panes of sliding windows.
+    """
+
+    root: str
+    total: str
+    partial: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+    output: Callable[[DataFrame, int], None]
+    length: int = 0
+    slide: int = 0
+
+    def _windows(self, panes: DataFrame) -> DataFrame:
+        if not self.slide:
+            return panes
+        first = F.col("window_start") - F.make_dt_interval(secs=F.lit(self.length - self.slide))
+        starts = F.sequence(first, F.col("window_start"), F.make_dt_interval(secs=F.lit(self.slide)))
+        spread = panes.withColumn("window_start", F.explode(starts))
+        return spread.withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(self.length)))
+
+    def __call__(self, valid: DataFrame, batch_id: int) -> None:
+        spark = valid.sparkSession
+        hour = F.call_function("div", F.unix_seconds("window_start"), F.lit(3600))
+        own = self.partial(valid).withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id))
+        (own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(self.root))
+        stored = spark.read.schema(own.schema).parquet(self.root)
+        own = stored.where(F.col("batch_id") == batch_id)
+        # windows reach into the hours next to their panes
+        hours = {h + d for (h,) in own.select("hour").distinct().collect() for d in ((-1, 0, 1) if self.slide else (0,))}
+        keys = [c for c in own.columns if c not in (self.total, "hour", "batch_id")]
+        near = stored.where(F.col("hour").isin(sorted(hours))) if hours else own
+        touched = self._windows(own).select(*keys).distinct()
+        totals = self._windows(near).groupBy(*keys).agg(F.sum(self.total).alias(self.total))
+        self.output(self.finish(totals.join(touched, keys, "left_semi")), batch_id)
+
+
+def heatmap_totals(root: str, output: Callable, window: str = "1 second") -> ArrivalTotals:
+    """Valid points per cell and arrival window, from per-batch counts."""
+    return ArrivalTotals(
+        root, "ridesCount", lambda valid: cell_heatmap_stream(valid, window).drop("value"),
+        lambda rows: rows.withColumn("value", _cell_message("window_start", "window_end")), output)
+
+
+def revenue_totals(root: str, output: Callable, length: str = "60 seconds", slide: str = "3 seconds") -> ArrivalTotals:
+    """Metered dollars per sliding arrival window, from per-batch sums of panes."""
+    return ArrivalTotals(
+        root, "dollar_per_minute", lambda valid: rolling_revenue_stream(valid, slide, slide).drop("value"),
+        lambda rows: rows.withColumn("value", _revenue_message()), output, int(seconds(length)), int(seconds(slide)))
+
+
 @dataclass
 class FeedOutput:
     """Where a feed's micro-batches go: a changelog ledger plus optional writers."""

@@ -136,7 +136,7 @@ def test_command_line_drain_run_resumes(spark, sf001):
     args = ["heatmap", "--files", f"{sf001}/topic_messages.parquet", "--run-dir", run, "--drain"]
     cli.main(args)
     cli.main(args)
-    changelog = latest_per_key(BatchLedger(f"{run}/changelog").read(spark), ["window_start", "key"])
+    changelog = latest_per_key(BatchLedger(f"{run}/checkpoint/changelog").read(spark), ["window_start", "key"])
     assert changelog.count() == live.cell_heatmap_feed(spark, sf001).count()
     assert os.path.isdir(os.path.join(run, "topics", "taxi-data"))
 
@@ -282,3 +282,44 @@ def test_session_state_survives_a_restart(spark):
     t0_ms = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
     got = [(r.latitude, r.startTimestamp - t0_ms, r.durationMs) for r in out.itertuples()]
     assert got == [(1.0, 5000, 5000), (3.0, 5000, 5000), (3.0, 5000, 35000), (5.0, 5000, 37000)]
+
+
+def _topic_by_partition(spark, base: str, parts: int = 3) -> str:
+    """The stored topic as files of different topic partitions, as read when partitions lag."""
+    folder = tempfile.mkdtemp(prefix="lagging-")
+    for p in range(parts):
+        own = _messages(spark, base).where(F.col("partition") % parts == p)
+        own.coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_arrival_feeds_count_partitions_that_lag_behind(spark, sf001):
+    source = live.TopicInput(files=_topic_by_partition(spark, sf001), max_per_trigger=1)
+    valid = feeds.strict_rides_with_arrival(ingest.of_topic(_messages(spark, sf001)))
+    for start, static, keys in (
+        (live.start_cell_heatmap_feed, feeds.cell_heatmap_stream(valid), ["window_start", "key"]),
+        (live.start_rolling_revenue_feed, feeds.rolling_revenue_stream(valid), ["window_start"]),
+    ):
+        query, ledger, rows = start(spark, source, tempfile.mkdtemp(prefix="run-"), trigger=live.DRAIN)
+        query.awaitTermination()
+        got = latest_per_key(ledger.read(spark), keys).select(*rows.columns).drop("value").toPandas()
+        assert_same_rows(got.round(6), static.drop("value").toPandas().round(6))
+
+
+def test_landing_again_with_a_new_checkpoint_keeps_every_row(spark, sf001):
+    run = tempfile.mkdtemp(prefix="run-")
+    whole = _topic_by_partition(spark, sf001, 1)
+    query, table = live.start_land_raw_messages(spark, live.TopicInput(files=whole), run)
+    query.awaitTermination()
+    before = table.read(spark).count()
+    os.rename(f"{run}/checkpoint", f"{run}/old-checkpoint")
+    query, table = live.start_land_raw_messages(spark, live.TopicInput(files=whole), run)
+    query.awaitTermination()
+    assert table.read(spark).count() == before
+
+
+def test_jobs_over_an_empty_topic_give_no_rows(spark, sf001):
+    base = tempfile.mkdtemp(prefix="empty-")
+    _messages(spark, sf001).where("false").coalesce(1).write.parquet(f"{base}/topic_messages.parquet")
+    for job in (live.quarantined_payloads, live.land_raw_messages, live.land_typed_points):
+        assert job(spark, base).count() == 0
