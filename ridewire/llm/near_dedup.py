@@ -6,10 +6,11 @@ counts.  Improved consistent weighted sampling (Ioffe, 2010) gives every text
 samples that two texts share with a probability equal to their similarity.
 Texts that agree in a whole band of samples are compared in full.
 
-Within a band's bucket no text meets every other: all meet a few hubs.  A
-bucket whose texts are then one class is done, however large.  In any other
+Within a band's bucket no text meets every other: all meet one hub, which
+settles most groups of copies, and those still apart from it meet a few more.
+A bucket whose texts are then one class is done, however large.  In any other
 bucket, texts that have not met all others go on among those that agree with
-them in a further band too, and then in a third.  Similar texts agree in half
+them in a further band too, and then in a third.  No pair is compared twice.  Similar texts agree in half
 of all bands, so they meet again, while texts that merely share a passage part.
 Like the bands themselves this finds a similar pair with a high probability,
 not with certainty.
@@ -29,7 +30,7 @@ from ridewire.llm.shingles import Shingles, mix, portions, shingle
 
 WORDS = 5
 BANDS, ROWS = 10, 3  # a pair of similarity 0.8 shares no band once in about 1,300 times
-HUBS, DEPTH = 8, 3  # texts met in a bucket, and bands that a bucket is split by
+HUBS = (1, 8, 8, 8)  # texts met in a bucket at each step; from the third on, steps split buckets by one more band
 ALIKE = 14  # samples of 30 that must agree before two texts are compared in full
 SEARCH, COMPARE = 6.0, 0.1  # what rarity adds to a shingle's weight when sampling and when comparing
 CELLS = 1 << 20  # hashed shingle frequencies, a table of fixed size
@@ -249,16 +250,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     known = stored(known, "candidate-samples")
     held = texts.join(classes, "node").groupBy("node").agg(F.first("text").alias("text"))
     held = stored(held, "candidate-texts")
-    for depth in range(DEPTH):
+    compared = None
+    for step, slots in enumerate(HUBS):
+        if step > 1:
+            members = _crowded(_further(members, hubs, classes, known))
         if members.isEmpty():
             break
         placed = members.join(classes, "node").join(known.select("node", "marks"), "node")
         hub = F.struct("node", "root", "marks")
-        hubs = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("slot")).agg(F.min(hub).alias("hub"))
+        hubs = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slots)).alias("slot")).agg(F.min(hub).alias("hub"))
         hubs = stored(hubs.select("bucket", "hub.*").toDF("bucket", "hub", "hub_root", "hub_marks"), "hubs", narrow=True)
         met = placed.join(hubs, "bucket").where("root <> hub_root").select("node", "hub", "marks", "hub_marks")
         pairs = met.mapInArrow(_alike, "node long, hub long").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
-        pairs = stored(pairs.distinct(), "alike", narrow=True)
+        pairs = pairs.distinct() if compared is None else pairs.distinct().join(compared, ["node", "hub"], "left_anti")
+        pairs = stored(pairs, "alike", narrow=True)
+        compared = pairs if compared is None else compared.unionByName(pairs)
         other = held.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
         full = pairs.join(held, "node").join(other, "hub").select("node", "hub", "text", "hub_text")
         links = stored(full.mapInArrow(_similar(weights, words, threshold), "node long, hub long"), "similar")
@@ -267,8 +273,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
             ends = a.join(classes.withColumnRenamed("root", "b"), F.col("hub") == F.col("node")).select("a", "b").where("a <> b")
             merged = connected(ends).select(F.col("node").alias("root"), F.col("root").alias("new"))
             classes = stored(classes.join(merged, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots", narrow=True)
-        if depth + 1 < DEPTH:
-            members = _crowded(_further(members, hubs, classes, known))
 
     merged = classes.where("root <> node")
     placed = sampled.select("doc_id", "node").join(merged, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
