@@ -139,9 +139,29 @@ def permissive_ride(text: Column | str, schema: T.StructType = PERMISSIVE_RIDE)
     return F.from_json(_c(text), schema, PERMISSIVE_OPTIONS)
 
 
+def _reads_as_text(text: Column | str, field: str, start: str) -> Column:
+    """True when the last value of ``field`` is quoted text that begins with pattern ``start``."""
+    key = rf"""["']{field}["']\s*:\s*"""
+    return F.regexp_like(_c(text), F.lit(rf"""(?s){key}["']{start}(?!.*{key})"""))
+
+
 def permissive_fields(text: Column | str, schema: T.StructType = PERMISSIVE_RIDE) -> list[Column]:
+    """Columns of the permissive reading.
+
+    The JSON reader takes a time without a date as today's, and ``"NaN"`` or
+    ``"Infinity"`` in quotes as numbers; both are null here.
+    """
     parsed = permissive_ride(text, schema)
-    return [parsed.getField(f.name).alias(f.name) for f in schema.fields]
+    fields = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            value = F.when(value.isNotNull() & ~_reads_as_text(text, f.name, r"\s*T?\d{1,2}:"), value)
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            special = F.isnan(value) | (F.abs(value) == float("inf"))
+            value = F.when(~special | ~_reads_as_text(text, f.name, r"[+-]?(?:NaN|Inf|INF)"), value)
+        fields.append(value.alias(f.name))
+    return fields
 
 
 def wire_fields(text: Column | str) -> list[Column]:

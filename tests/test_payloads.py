@@ -330,6 +330,22 @@ def _same_value(got, expected) -> bool:
     return got == expected
 
 
+def test_permissive_reading_takes_no_bare_times_or_quoted_numbers(spark):
+    payloads = [
+        b'{"latitude": "NaN", "longitude": "-Infinity", "timestamp": "12:30:00"}',
+        b'{"latitude": NaN, "longitude": 1.5, "timestamp": "2024-05-01T12:30:00Z"}',
+        b'{"latitude": "NaN", "latitude": 2.5, "timestamp": "T12:30", "timestamp": "2024-05-01"}',
+    ]
+    df = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(payloads)], "i int, value binary")
+    fields = payload.permissive_fields(payload.utf8_text("value"))
+    rows = df.select("i", *fields).selectExpr("i", "string(latitude)", "longitude", "string(timestamp)").orderBy("i").collect()
+    assert [tuple(r) for r in rows] == [
+        (0, None, None, None),
+        (1, "NaN", 1.5, "2024-05-01 12:30:00"),
+        (2, "2.5", None, "2024-05-01 00:00:00"),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_permissive_reading_matches_python_over_the_topic(spark, sf01, folder):
     base = os.path.join(os.path.dirname(sf01), folder)
