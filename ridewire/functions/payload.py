@@ -146,22 +146,24 @@ def _reads_as_text(text: Column | str, field: str, start: str) -> Column:
 
 
 def permissive_fields(text: Column | str, schema: T.StructType = PERMISSIVE_RIDE) -> list[Column]:
-    """Columns of the permissive reading.
+    """Columns of the permissive reading, from one generator so that filters do not repeat the parse.
 
     The JSON reader takes a time without a date as today's, and ``"NaN"`` or
     ``"Infinity"`` in quotes as numbers; both are null here.
     """
-    parsed = permissive_ride(text, schema)
-    fields = []
-    for f in schema.fields:
-        value = parsed.getField(f.name)
-        if isinstance(f.dataType, T.TimestampType):
-            value = F.when(value.isNotNull() & ~_reads_as_text(text, f.name, r"\s*T?\d{1,2}:"), value)
-        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            special = F.isnan(value) | (F.abs(value) == float("inf"))
-            value = F.when(~special | ~_reads_as_text(text, f.name, r"[+-]?(?:NaN|Inf|INF)"), value)
-        fields.append(value.alias(f.name))
-    return fields
+    def fields(parsed: Column) -> Column:
+        found = []
+        for f in schema.fields:
+            value = parsed.getField(f.name)
+            if isinstance(f.dataType, T.TimestampType):
+                value = F.when(value.isNotNull() & ~_reads_as_text(text, f.name, r"\s*T?\d{1,2}:"), value)
+            elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+                special = F.isnan(value) | (F.abs(value) == float("inf"))
+                value = F.when(~special | ~_reads_as_text(text, f.name, r"[+-]?(?:NaN|Inf|INF)"), value)
+            found.append(value.alias(f.name))
+        return F.struct(*found)
+
+    return [F.inline(F.transform(F.array(permissive_ride(text, schema)), fields))]
 
 
 def wire_fields(text: Column | str) -> list[Column]:
