@@ -32,7 +32,7 @@ WORDS = 5
 BANDS, ROWS = 10, 3  # a pair of similarity 0.8 shares no band once in about 1,300 times
 HUBS = (1, 8, 8, 8)  # texts met in a bucket at each step; from the third on, steps split buckets by one more band
 ALIKE = 14  # samples of 30 that must agree before two texts are compared in full
-SEARCH, COMPARE = 6.0, 0.1  # what rarity adds to a shingle's weight when sampling and when comparing
+RARITY = 0.1  # what it adds to a shingle's weight, alike when sampling and when comparing
 CELLS = 1 << 20  # hashed shingle frequencies, a table of fixed size
 BLOCK = 1 << 14
 
@@ -80,14 +80,14 @@ def shingle_weights(texts: DataFrame, words: int = WORDS) -> np.ndarray:
     return (inverse / inverse.max()).astype(np.float32)
 
 
-def weigh(found: Shingles, inverse: np.ndarray, strength: float) -> np.ndarray:
+def weigh(found: Shingles, inverse: np.ndarray) -> np.ndarray:
     """TF-IDF weights, both factors damped.
 
     What a large group of near copies shares is as frequent as boilerplate.
     Undamped, the few words in which copies differ would outweigh it.
     """
     rarity = inverse[(found.ids & np.uint64(CELLS - 1)).astype(np.int64)]
-    return (1 + np.log(found.counts, dtype=np.float32)) * (1 + strength * rarity)
+    return (1 + np.log(found.counts, dtype=np.float32)) * (1 + RARITY * rarity)
 
 
 class Sampler:
@@ -129,7 +129,7 @@ def _bands(weights, words: int, bands: int, rows: int):
             texts = batch.column(2).to_pylist()
             for part in portions(texts):
                 found = shingle(texts[part], words)
-                samples = sampler.sample(found, weigh(found, weights.value, SEARCH)).reshape(-1, bands, rows)
+                samples = sampler.sample(found, weigh(found, weights.value)).reshape(-1, bands, rows)
                 keys = mix((samples * factors).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
                 keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))
                 own = batch.slice(part.start, part.stop - part.start)
@@ -154,7 +154,7 @@ def _similar(weights, words: int, threshold: float):
         out = []
         for part in portions(texts):
             found = shingle(texts[part], words)
-            weight = weigh(found, weights.value, COMPARE)
+            weight = weigh(found, weights.value)
             out.extend(zip(np.split(found.ids, found.starts[1:]), np.split(weight, found.starts[1:])))
         return out
 
