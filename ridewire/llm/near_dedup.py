@@ -6,14 +6,11 @@ counts.  Improved consistent weighted sampling (Ioffe, 2010) gives every text
 samples that two texts share with a probability equal to their similarity.
 Texts that agree in a whole band of samples are compared in full.
 
-Within a band's bucket no text meets every other: all meet one hub, which
-settles most groups of copies, and those still apart from it meet a few more.
-A bucket whose texts are then one class is done, however large.  In any other
-bucket, texts that have not met all others go on among those that agree with
-them in a further band too, and then in a third.  No pair is compared twice.  Similar texts agree in half
-of all bands, so they meet again, while texts that merely share a passage part.
-Like the bands themselves this finds a similar pair with a high probability,
-not with certainty.
+Within a band's bucket all texts first meet one hub, which settles most groups
+of copies.  A bucket whose texts are then one class is done, however large.
+In any other bucket every text meets all texts of other classes, in tiles of
+bounded size.  Only the samples are left to chance: they miss a similar pair
+with a low probability.
 """
 
 from __future__ import annotations
@@ -30,7 +27,7 @@ from ridewire.llm.shingles import Shingles, mix, portions, shingle
 
 WORDS = 5
 BANDS, ROWS = 10, 3  # a pair of similarity 0.8 shares no band once in about 1,300 times
-HUBS = (1, 8, 8, 8)  # texts met in a bucket at each step; from the third on, steps split buckets by one more band
+TILE, TILE_BYTES = 1024, 4 << 20  # texts on either side of a tile, and their size
 ALIKE = 14  # samples of 30 that must agree before two texts are compared in full
 RARITY = 0.1  # what it adds to a shingle's weight, alike when sampling and when comparing
 CELLS = 1 << 20  # hashed shingle frequencies, a table of fixed size
@@ -173,7 +170,7 @@ def _similar(weights, words: int, threshold: float):
                     if shared >= threshold * (weight.sum() + other.sum() - shared):
                         links.append((node, hub))
                 if links:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["node", "hub"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
     return run
 
@@ -198,27 +195,104 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _crowded(rows: DataFrame) -> DataFrame:
-    """Rows of ``band``, ``bucket`` and ``node`` whose bucket holds several texts."""
-    rows = stored(rows.select("band", "bucket", "node"), "buckets", narrow=True)
-    several = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "crowded-buckets", narrow=True)
-    return stored(rows.join(several, "bucket"), "buckets", narrow=True)
+def _tiles(members: DataFrame, classes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Texts by ``bucket``, dealt so that any two of different classes in a bucket meet in a tile.
 
+    A bucket is cut into chunks, and a tile holds two of them or one with
+    itself.  The largest class has chunks of its own, which only meet others.
+    """
+    placed = stored(members.join(classes, "node").join(candidates.select("node", F.length("text").alias("size")), "node"), "placed", narrow=True)
+    load = F.greatest(F.count("*") / TILE, F.sum("size") / TILE_BYTES)
+    sizes = placed.groupBy("bucket", "root").agg(load.alias("load"), F.count("*").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(F.max(F.struct("load", "root")).alias("main"), F.sum("load").alias("load"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+    sizes = sizes.where("classes > 1 and n > 2")  # two texts have met already, as one is the hub
+    sizes = stored(sizes.select("bucket", F.col("main.root").alias("main"), F.ceil("main.load").cast("int").alias("first"),
+                                F.greatest(F.lit(1), F.ceil(F.col("load") - F.col("main.load"))).cast("int").alias("rest")), "mixed-buckets", narrow=True)
+    placed = placed.join(sizes, "bucket")
+    is_main, digest = F.col("root") == F.col("main"), F.xxhash64("node")
+    own = F.when(is_main, F.pmod(digest, "first")).otherwise(F.col("first") + F.pmod(digest, "rest")).cast("int")
+    others = F.sequence(F.when(is_main, F.col("first")).otherwise(0), F.col("first") + F.col("rest") - 1)
+    placed = placed.withColumn("own", own).withColumn("other", F.explode(others))
+    placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                           (F.col("own") > F.col("other")).alias("right"), "root", "node")
+    tile = ["bucket", "low", "high"]
+    return placed.join(candidates, "node").select(*tile, "right", "root", "bands", "marks", "text").repartition(*tile).sortWithinPartitions(*tile)
+
+
+def _tile_links(weights, words: int, threshold: float):
+    """Of sorted tiles, pairs of classes that hold similar texts: enough of them to connect all that belong together."""
+    def links(tile: pa.Table) -> Iterator[tuple[int, int]]:
+        bucket, within = tile.column(0)[0].as_py(), tile.column(1)[0] == tile.column(2)[0]
+        right, root = tile.column(3).to_numpy(), tile.column(4).to_numpy()
+        bands = np.array(tile.column(5).to_pylist(), np.int64)
+        marks = np.frombuffer(b"".join(tile.column(6).to_pylist()), np.uint8).reshape(len(root), -1)
+        left = np.flatnonzero(~right)
+        right = left if within else np.flatnonzero(right)
+        agree = np.zeros((len(left), len(right)), np.uint8)
+        for one, other in zip(marks[left].T, marks[right].T):
+            agree += one[:, None] == other
+        alike = (agree >= ALIKE) & (root[left][:, None] != root[right])
+        if not alike.any():
+            return
+        texts = tile.column(7).to_pylist()
+        found = [shingle(texts[part], words) for part in portions(texts)]
+        weight = np.concatenate([weigh(f, weights.value) for f in found]).astype(np.float64)
+        sizes = np.concatenate([np.diff(np.append(f.starts, len(f.ids))) for f in found])
+        starts = np.cumsum(sizes) - sizes
+        total = np.add.reduceat(weight, starts)
+        distinct, place = np.unique(np.concatenate([f.ids for f in found]), return_inverse=True)
+        own = np.zeros(len(distinct))
+        label = root.copy()
+        for row, i in zip(alike, left):
+            near = right[row]
+            near = near[(label[near] != label[i]) & (near > i if within else True)]
+            # a pair that shares several buckets is compared in the first
+            near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == bucket]
+            if not len(near):
+                continue
+            mine = slice(starts[i], starts[i] + sizes[i])
+            own[place[mine]] = weight[mine]
+            begins = np.cumsum(sizes[near]) - sizes[near]
+            at = np.arange(sizes[near].sum()) + np.repeat(starts[near] - begins, sizes[near])
+            shared = np.add.reduceat(np.minimum(weight[at], own[place[at]]), begins)
+            own[place[mine]] = 0
+            for j in near[shared >= threshold * (total[i] + total[near] - shared)]:
+                if label[j] != label[i]:
+                    yield int(root[i]), int(root[j])
+                    label[label == label[j]] = label[i]
+
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, last = [], None
+        for batch in batches:
+            keys = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
+            start = 0
+            for at, key in enumerate(keys):
+                if key != last:
+                    if at > start:
+                        held.append(batch.slice(start, at - start))
+                    if held:
+                        yield pa.Table.from_batches(held)
+                    held, last, start = [], key, at
+            if len(keys) > start:
+                held.append(batch.slice(start))
+        if held:
+            yield pa.Table.from_batches(held)
 
-def _further(members: DataFrame, hubs: DataFrame, classes: DataFrame, known: DataFrame) -> DataFrame:
-    """Buckets for texts that have not met all others, by one more band each.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles(batches):
+            if pairs := list(links(tile)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pairs)], names=["a", "b"])
 
-    Hubs have met all texts of their bucket.  If the texts that were no hubs
-    are one class by now, every two texts have met or belong together.
-    """
-    was_hub = hubs.select("bucket", F.col("hub").alias("node"))
-    left = members.join(was_hub, ["bucket", "node"], "left_anti").join(classes, "node")
-    left = stored(left.select("band", "bucket", "node", "root"), "unmet", narrow=True)
-    split = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    left = left.join(stored(split.select("bucket"), "split-buckets", narrow=True), "bucket").join(known.select("node", "bands"), "node")
-    later = F.slice("bands", F.col("band") + 2, F.lit(BANDS))
-    left = left.select(F.col("band").alias("last"), F.col("bucket").alias("within"), "node", F.posexplode(later).alias("ahead", "own"))
-    return left.select((F.col("last") + 1 + F.col("ahead")).alias("band"), F.xxhash64("within", "own").alias("bucket"), "node")
+    return run
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after joining those whose roots ``links`` connects."""
+    links = stored(links, "links", narrow=True)
+    if links.isEmpty():
+        return classes
+    roots = connected(links).select(F.col("node").alias("root"), F.col("root").alias("new"))
+    return stored(classes.join(roots, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots", narrow=True)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS) -> DataFrame:
@@ -241,38 +315,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     samples = texts.mapInArrow(_bands(weights, words, BANDS, ROWS), "doc_id long, node long, bands array<long>, marks binary")
     sampled = stored(samples, "text-samples")
 
-    # texts of every bucket that holds more than one, by the last band that they agree in
-    rows = sampled.select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
-    members = _crowded(rows)
+    # texts of every bucket that holds more than one
+    members = stored(sampled.select("node", F.explode("bands").alias("bucket")).distinct(), "buckets", narrow=True)
+    several = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = stored(members.join(stored(several, "crowded-buckets", narrow=True), "bucket"), "buckets", narrow=True)
     nodes = members.select("node").distinct()
     classes = stored(nodes.select("node", F.col("node").alias("root")), "roots", narrow=True)
     known = sampled.join(classes, "node").groupBy("node").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks"))
-    known = stored(known, "candidate-samples")
-    held = texts.join(classes, "node").groupBy("node").agg(F.first("text").alias("text"))
-    held = stored(held, "candidate-texts")
-    compared = None
-    for step, slots in enumerate(HUBS):
-        if step > 1:
-            members = _crowded(_further(members, hubs, classes, known))
-        if members.isEmpty():
-            break
-        placed = members.join(classes, "node").join(known.select("node", "marks"), "node")
-        hub = F.struct("node", "root", "marks")
-        hubs = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slots)).alias("slot")).agg(F.min(hub).alias("hub"))
-        hubs = stored(hubs.select("bucket", "hub.*").toDF("bucket", "hub", "hub_root", "hub_marks"), "hubs", narrow=True)
-        met = placed.join(hubs, "bucket").where("root <> hub_root").select("node", "hub", "marks", "hub_marks")
-        pairs = met.mapInArrow(_alike, "node long, hub long").select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
-        pairs = pairs.distinct() if compared is None else pairs.distinct().join(compared, ["node", "hub"], "left_anti")
-        pairs = stored(pairs, "alike", narrow=True)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        other = held.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-        full = pairs.join(held, "node").join(other, "hub").select("node", "hub", "text", "hub_text")
-        links = stored(full.mapInArrow(_similar(weights, words, threshold), "node long, hub long"), "similar")
-        if not links.isEmpty():
-            a = links.join(classes, "node").select("hub", F.col("root").alias("a"))
-            ends = a.join(classes.withColumnRenamed("root", "b"), F.col("hub") == F.col("node")).select("a", "b").where("a <> b")
-            merged = connected(ends).select(F.col("node").alias("root"), F.col("root").alias("new"))
-            classes = stored(classes.join(merged, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots", narrow=True)
+    candidates = known.join(texts.select("node", "text"), "node").groupBy("node").agg(
+        *(F.first(c).alias(c) for c in ("bands", "marks", "text")))
+    candidates = stored(candidates, "candidates")
+
+    placed = members.join(candidates.select("node", "marks"), "node")
+    hubs = placed.groupBy("bucket").agg(F.min(F.struct("node", "marks")).alias("hub"))
+    hubs = stored(hubs.select("bucket", "hub.*").toDF("bucket", "hub", "hub_marks"), "hubs", narrow=True)
+    met = placed.join(hubs, "bucket").where("node <> hub").select("node", "hub", "marks", "hub_marks")
+    pairs = stored(met.mapInArrow(_alike, "node long, hub long").distinct(), "alike", narrow=True)
+    other = candidates.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
+    full = pairs.join(candidates.select("node", "text"), "node").join(other, "hub").select("node", "hub", "text", "hub_text")
+    classes = _merged(classes, full.mapInArrow(_similar(weights, words, threshold), "a long, b long"))
+    classes = _merged(classes, _tiles(members, classes, candidates).mapInArrow(_tile_links(weights, words, threshold), "a long, b long"))
 
     merged = classes.where("root <> node")
     placed = sampled.select("doc_id", "node").join(merged, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
