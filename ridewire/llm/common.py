@@ -34,21 +34,25 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each doc_id in ``ids`` (a null id matches null).
+def rows_with_ids(docs: DataFrame, ids: DataFrame, digest: Column) -> DataFrame:
+    """One row of ``docs`` for each doc_id and text in ``ids`` (a null id matches null).
 
-    ``ids`` holds ``doc_id`` and ``repeats``: whether several rows of ``docs``
-    carry that id.  Only those rows are shuffled whole to keep one of each.
+    ``ids`` holds ``doc_id``, the text's ``digest`` as the given column makes it
+    from ``docs``, and ``repeats``: whether several rows of ``docs`` have both.
+    Only those rows are shuffled whole to keep one of each.
     """
+    marked = docs.withColumn("__digest", digest)
+
     def matching(wanted: DataFrame) -> DataFrame:
-        wanted = wanted.select(F.col("doc_id").alias("__wanted_id"))
-        return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["__wanted_id"]), "left_semi")
+        wanted = wanted.select(F.col("doc_id").alias("__wanted_id"), F.col("digest").alias("__wanted_digest"))
+        same = marked["doc_id"].eqNullSafe(wanted["__wanted_id"]) & (marked["__digest"] == wanted["__wanted_digest"])
+        return marked.join(wanted, same, "left_semi")
 
     single = matching(ids.where(~F.col("repeats")))
     repeated = ids.where("repeats")
-    if repeated.isEmpty():
-        return single
-    return single.unionByName(matching(repeated).dropDuplicates(["doc_id"]))
+    if not repeated.isEmpty():
+        single = single.unionByName(matching(repeated).dropDuplicates(["doc_id", "__digest"]))
+    return single.drop("__digest")
 
 
 def python_ready(df: DataFrame) -> DataFrame:

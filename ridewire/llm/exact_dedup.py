@@ -207,7 +207,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were."""
-    found = stored(exact_duplicates(docs).select("doc_id", "kept"), "exact-duplicates")
-    # an id can head one text and repeat another's, so repeats are counted over all rows
-    ids = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeats")).where("kept")
-    return rows_with_ids(docs, ids)
+    found = stored(exact_duplicates(docs).select("doc_id", "kept", F.col("text_sha256").alias("digest")), "exact-duplicates")
+    ids = found.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeats")).where("kept")
+    return rows_with_ids(docs, ids, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))

@@ -295,19 +295,8 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(classes.join(roots, "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots", narrow=True)
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS) -> DataFrame:
-    """The near-duplicate class of every document.
-
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Two texts are
-    linked when the TF-IDF weighted Jaccard similarity of their ``words``-word
-    shingles reaches ``threshold``; classes are what links connect.  Equal
-    texts (by 64-bit hash) are one class, as are all texts without words, null
-    among them.  A text shorter than a shingle is one shingle.  An empty table
-    gives an empty result.
-
-    Returns ``doc_id``, ``class_id`` (the class's smallest doc_id), ``class_size``
-    in rows, and ``kept``, true for rows of the smallest id.
-    """
+def _placed(docs: DataFrame, threshold: float, words: int) -> DataFrame:
+    """``doc_id``, text hash ``node`` and class ``root`` of every document."""
     spark = python_ready(docs).sparkSession
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("node"), text.cast("binary").alias("text"))
@@ -337,13 +326,31 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS)
     classes = _merged(classes, _tiles(members, classes, candidates).mapInArrow(_tile_links(weights, words, threshold), "a long, b long"))
 
     merged = classes.where("root <> node")
-    placed = sampled.select("doc_id", "node").join(merged, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    return sampled.select("doc_id", "node").join(merged, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = WORDS) -> DataFrame:
+    """The near-duplicate class of every document.
+
+    Takes ``doc_id`` and ``text``; other columns are ignored.  Two texts are
+    linked when the TF-IDF weighted Jaccard similarity of their ``words``-word
+    shingles reaches ``threshold``; classes are what links connect.  Equal
+    texts (by 64-bit hash) are one class, as are all texts without words, null
+    among them.  A text shorter than a shingle is one shingle.  An empty table
+    gives an empty result.
+
+    Returns ``doc_id``, ``class_id`` (the class's smallest doc_id), ``class_size``
+    in rows, and ``kept``, true for rows of the smallest id.
+    """
+    placed = _placed(docs, threshold, words)
     sizes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(stored(sizes, "class-sizes"), "root").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, all columns as they were."""
-    found = stored(near_duplicates(docs, threshold).select("doc_id", "kept"), "near-duplicates")
-    ids = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeats")).where("kept")
-    return rows_with_ids(docs, ids)
+    rows = _placed(docs, threshold, WORDS).groupBy("doc_id", F.col("node").alias("digest")).agg(
+        F.first("root").alias("root"), (F.count("*") > 1).alias("repeats"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "digest", "repeats"))
+    ids = stored(rows.groupBy("root").agg(first.alias("first")).select("first.*"), "near-duplicates")
+    return rows_with_ids(docs, ids, F.xxhash64(F.coalesce("text", F.lit(""))))
