@@ -31,10 +31,11 @@ PHONE = r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\d)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}
 CARD = r"(?<![\w.-])[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
-SECRET = r"""(?<=(?:password|passwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']{0,1})[\w+/.-]{8,}"""
+SECRET = r"""(?<=(?i:password|passwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']{0,1})[\w+/.-]{8,}"""
 NAME = rf"(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 # an entity has a digit or @, or stands behind one of these
-CUES = [*MALE_TITLES.split("|"), *FEMALE_TITLES.split("|"), "password", "passwd", "token", "secret", "api_key", "AKIA"]
+CUES = [*MALE_TITLES.split("|"), *FEMALE_TITLES.split("|"), "AKIA"]
+SECRET_CUES = ["password", "passwd", "token", "secret", "api_key"]  # in any case
 ENTITY = "|".join([EMAIL, ADDRESS, PHONE, CARD.replace(r"\1", "[ -]?"), SOCIAL, ACCESS_KEY, SECRET, NAME])
 
 
@@ -151,6 +152,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     likely = F.col("text").rlike("[0-9@]")
     for cue in CUES:
         likely |= F.col("text").contains(cue)
+    for cue in SECRET_CUES:
+        likely |= F.lower("text").contains(cue)
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     # equal texts share one look-up table, so a text copied often is looked up once
