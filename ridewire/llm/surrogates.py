@@ -27,7 +27,14 @@ GIVEN_NAMES = {
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
-PHONE = r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\d)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+PHONE = "|".join([
+    r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\d)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",  # area code in brackets
+    r"(?<!\w)\+\d{1,3}(?: ?\(0\))?(?:[ .-]?\d){6,13}(?!\d)",  # international
+    # North American: 212-555-0100, with or without 1 in front
+    *(rf"(?<![\w+]|\d[ .,:/-])(?:1{gap})?[2-9]\d\d{gap}[2-9]\d\d{gap}\d{{4}}(?!\w|[ .,:/-]\d)" for gap in ("-", r"\.", " ")),
+    # with a leading zero: 030 1234567, 020 7946 0958, 01 23 45 67 89
+    r"(?<![\w+]|[\w][.,:/-])0\d{1,4}(?:[ /-]\d{5,8}|(?:[ -]\d{3,4}){2}|(?<=\b0\d)(?:[ .-]\d{2}){4})(?!\w|[.,:/-]\d)",
+])
 CARD = r"(?<![\w.-])[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
