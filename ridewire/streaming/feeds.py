@@ -157,8 +157,9 @@ class ArrivalTotals:
          .partitionBy("hour", "batch_id").parquet(self.root))
         stored = spark.read.schema(own.schema).parquet(self.root)
         own = stored.where(F.col("batch_id") == batch_id)
-        # windows reach into the hours next to their panes
-        hours = {h + d for (h,) in own.select("hour").distinct().collect() for d in ((-1, 0, 1) if self.slide else (0,))}
+        # windows reach as many hours from their panes as they are long
+        reach = -(-self.length // 3600) if self.slide else 0
+        hours = {h + d for (h,) in own.select("hour").distinct().collect() for d in range(-reach, reach + 1)}
         keys = [c for c in own.columns if c not in (self.total, "hour", "batch_id")]
         near = stored.where(F.col("hour").isin(sorted(hours))) if hours else own
         touched = self._windows(own).select(*keys).distinct()

@@ -323,3 +323,14 @@ def test_jobs_over_an_empty_topic_give_no_rows(spark, sf001):
     _messages(spark, sf001).where("false").coalesce(1).write.parquet(f"{base}/topic_messages.parquet")
     for job in (live.quarantined_payloads, live.land_raw_messages, live.land_typed_points):
         assert job(spark, base).count() == 0
+
+
+def test_windows_longer_than_an_hour_sum_all_batches(spark, tmp_path):
+    from ridewire.streaming.feeds import ArrivalTotals
+
+    found = {}
+    totals = ArrivalTotals(str(tmp_path / "totals"), "total", lambda rows: rows, lambda rows: rows,
+                           lambda rows, _: found.update({str(r.window_start): r.total for r in rows.collect()}), 10_800, 3600)
+    for batch, (hour, total) in enumerate([("00", 1.0), ("02", 2.0)]):
+        totals(spark.sql(f"select timestamp'2024-01-01 {hour}:00:00' window_start, timestamp'2024-01-01 {hour}:00:00' window_end, {total}D total"), batch)
+    assert found["2024-01-01 00:00:00"] == 3.0
