@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import (exact_dedup, maxent_lm, mixture, near_dedup, packing, quality, surrogates, toxicity,
-                          vector_search)
+from ridewire.llm import (collocations, exact_dedup, maxent_lm, mixture, near_dedup, packing, quality, surrogates, toxicity,
+                          vector_search, warc)
 from ridewire.llm.common import read_table
+from ridewire.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -80,3 +81,20 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_dedup.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored page as its record in newly written web archives gives it back."""
+    folder = f"{new_run_dir(spark, 'web-archives')}/archives"
+    warc.write_archives(read_table(spark, tables, "pages"), folder)
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem")
+
+
+def collocated_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.mine_phrases(read_table(spark, tables, "documents"))
