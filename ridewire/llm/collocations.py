@@ -33,7 +33,7 @@ FILTER_BITS = 1 << 26
 BITS_A_BITMAP = 1 << 15  # as Spark's bitmap functions lay them out
 BUCKETS = 1 << 16  # by which word pairs are put into groups
 GROUP_SUFFIXES = 1_000_000
-HELD_ROWS = 1_000_000  # rows a task holds before it adds up equal ones
+HELD_ROWS = 400_000  # rows a task holds before it adds up equal ones
 PORTION_BYTES = 1 << 20
 
 # bytes within words are 0, blanks between words 1, marks that end a piece 2
