@@ -24,6 +24,7 @@ from ridewire.operators.cells import SQL_HAS_COORDS, sql_cell_centre, sql_cell_i
 GAP_US = 45_000_000
 MINUTE_US = 60_000_000
 SECOND_US = 1_000_000
+HOUR_US = 3_600_000_000
 
 
 def timed_points(points: DataFrame) -> DataFrame:
@@ -185,6 +186,25 @@ def top_pickup_cells(pickups: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "key", "latitude", "longitude", "sessions")
 
 
+def revenue_by_pickup_cell(points: DataFrame, gap_us: int = GAP_US, width_us: int = HOUR_US) -> DataFrame:
+    """Metered dollars by the cell and hour in which ride sessions start.
+
+    All dollars of a session are credited to its start, however long it goes
+    on.  Rows repeated whole count once; sessions without dollars still count.
+    """
+    dollars = F.sum(F.col("meter_increment").cast("double")).alias("revenue")
+    buckets = _bucket_summaries(timed_points(points).dropDuplicates(), gap_us, dollars)
+    sessions = _numbered_sessions(buckets, gap_us).groupBy("ride_id", "sess").agg(
+        F.min("s_us").alias("s_us"), F.min("p").alias("p"), F.min("f").alias("f"), F.sum("revenue").alias("revenue"))
+    starts = sessions.select(timefn.bucket(F.col("s_us"), width_us).alias("w"), F.coalesce("p.v", "f.v").alias("start"), "revenue")
+    located = grid.with_cell_index(starts.select("w", "start.*", "revenue").where(grid.has_coordinates()))
+    cells = located.groupBy("w", "lat_idx", "lon_idx").agg(F.count("*").alias("sessions"), F.sum("revenue").alias("revenue"))
+    return cells.select(
+        timefn.ts_from_micros(F.col("w") * width_us).alias("window_start"),
+        timefn.ts_from_micros((F.col("w") + 1) * width_us).alias("window_end"),
+        *grid.cell_columns(), "sessions", "revenue")
+
+
 def _active_minutes(start_us: Column, end_us: Column, width_us: int = MINUTE_US) -> Column:
     """Minute windows overlapping the half-open activity interval [start, end)."""
     return F.sequence(
@@ -440,7 +460,7 @@ SELECT ride_id AS sessionId,
        max(CASE WHEN rn = 1 THEN latitude END) AS latitude,
        max(CASE WHEN rn = 1 THEN longitude END) AS longitude,
        min(us) // 1000 AS startTimestamp, max(us) // 1000 - min(us) // 1000 AS durationMs,
-       count(*) AS points, min(us) AS start_us, max(us) AS end_us
+       count(*) AS points, min(us) AS start_us, max(us) AS end_us, sum(CAST(meter_increment AS DOUBLE)) AS revenue
 FROM o GROUP BY ride_id, sess
 """
 
@@ -462,6 +482,17 @@ SELECT {sql_cell_key('li', 'oi')} AS key, {sql_cell_centre('li')} AS latitude, {
 FROM c GROUP BY li, oi
 """
 
+REVENUE_BY_PICKUP_CELL_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ride_points),
+s AS ({sessions_with_bounds_sql("d")}),
+c AS (SELECT start_us // {HOUR_US} AS w, {sql_cell_index('latitude')} AS li, {sql_cell_index('longitude')} AS oi, revenue
+      FROM s WHERE {SQL_HAS_COORDS})
+SELECT make_timestamp(w * {HOUR_US}) AS window_start, make_timestamp((w + 1) * {HOUR_US}) AS window_end,
+       {sql_cell_key('li', 'oi')} AS key, {sql_cell_centre('li')} AS latitude, {sql_cell_centre('oi')} AS longitude,
+       count(*) AS sessions, sum(revenue) AS revenue
+FROM c GROUP BY w, li, oi
+"""
+
 TOP_PICKUP_CELLS_SQL = f"""
 WITH b AS ({BUSIEST_PICKUPS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY sessions DESC, key ASC) AS INTEGER) AS rank,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewire.operators import cells, devices, ingest, offsets, revenue, sessions, snapshots
+from ridewire.operators import cells, devices, ingest, losses, offsets, revenue, sessions, snapshots, traffic
 from ridewire.session import apply_job_conf, new_run_dir
 from ridewire.sources.tables import read_table, spread_for_cpu
 
@@ -116,6 +116,26 @@ def session_replay_by_arrival(spark: SparkSession, base: str) -> DataFrame:
     return sessions.session_replay_by_arrival(_points(spark, base))
 
 
+def revenue_by_pickup_cell(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.revenue_by_pickup_cell(_points(spark, base))
+
+
+def pickup_dropoff_flows(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.pickup_dropoff_flows(_points(spark, base))
+
+
+def traffic_speed_map(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.traffic_speed_map(_points(spark, base))
+
+
+def missing_points(spark: SparkSession, base: str) -> DataFrame:
+    return losses.missing_points(_points(spark, base))
+
+
+def meter_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return losses.meter_reconciliation(_points(spark, base))
+
+
 def stuck_devices(spark: SparkSession, base: str) -> DataFrame:
     return devices.stuck_devices(_points(spark, base))
 
