@@ -88,10 +88,10 @@ def payload_rejects(messages: DataFrame, topic: str | None = RIDE_TOPIC) -> Data
     )
 
 
-def permissive_ride_records(messages: DataFrame, topic: str | None = RIDE_TOPIC) -> DataFrame:
-    """Every payload read against the fixed nullable ride schema; the key is dropped."""
+def permissive_ride_records(messages: DataFrame, topic: str | None = RIDE_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every payload read against the fixed nullable ride schema; of the message's own columns only ``keep`` stays."""
     text = payload.utf8_text("value")
-    return of_topic(messages, topic).select(*payload.permissive_fields(text, PERMISSIVE_RIDE))
+    return of_topic(messages, topic).select(*keep, *payload.permissive_fields(text, PERMISSIVE_RIDE))
 
 
 def keyed_rides(rides: DataFrame) -> DataFrame:

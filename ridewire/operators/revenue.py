@@ -80,6 +80,39 @@ def event_time_revenue(
     )
 
 
+def late_revenue_correction(
+    rides: DataFrame, watermark_us: int = WATERMARK_60S_US, length_us: int = WINDOW_60S_US, slide_us: int = SLIDE_10S_US
+) -> DataFrame:
+    """Revenue windows that late points left short, with the live and the full totals.
+
+    ``rides`` holds points with the ``batch_id`` of the trigger that read them.
+    A trigger meets the watermark that all earlier triggers have left: their
+    latest event time, in whole milliseconds, less the delay.  Its points are
+    lost to windows that end at or before it.  (While a live query waits for
+    data it closes windows up to that watermark, so a trigger never meets an
+    older one.)
+
+    Each trigger's points are summed into panes first.  The running maximum
+    over the triggers then sees one row per trigger and pane, not the points.
+    """
+    us = timefn.micros("timestamp")
+    panes = rides.where(F.col("timestamp").isNotNull()).groupBy("batch_id", timefn.bucket(us, slide_us).alias("pane")).agg(
+        F.sum(F.col("meter_increment").cast("double")).alias("dollars"), F.count("*").alias("n"), F.max(us).alias("latest"))
+    earlier = F.max("latest").over(Window.orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1))
+    panes = panes.withColumn("watermark", timefn.millis_floor(earlier) * 1000 - watermark_us)
+    starts = timefn.window_starts_of_pane(F.col("pane"), length_us, slide_us)
+    windows = panes.select("dollars", "n", "watermark", F.explode(starts).alias("ws"))
+    counted = F.col("watermark").isNull() | (F.col("ws") + length_us > F.col("watermark"))
+    totals = windows.groupBy("ws").agg(
+        F.sum(F.when(counted, F.col("dollars"))).alias("live_revenue"),
+        F.sum(F.when(counted, F.col("n")).otherwise(0)).alias("live_points"),
+        F.sum("dollars").alias("revenue"), F.sum("n").alias("points"))
+    return totals.where(F.col("points") > F.col("live_points")).select(
+        timefn.ts_from_micros(F.col("ws")).alias("window_start"),
+        timefn.ts_from_micros(F.col("ws") + length_us).alias("window_end"),
+        "live_revenue", "live_points", "revenue", "points")
+
+
 def _arrival_blocks(rows: DataFrame, arrival_us: str, rows_per_block: int) -> tuple[DataFrame, int]:
     """Tag rows with contiguous arrival-time blocks of roughly equal size;
     return the tagged rows and the number of blocks.

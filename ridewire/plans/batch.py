@@ -154,6 +154,16 @@ def late_points_report(spark: SparkSession, base: str) -> DataFrame:
     return revenue.late_points_report(_points(spark, base))
 
 
+def rides_by_trigger(spark: SparkSession, base: str) -> DataFrame:
+    """Permissively read rides with the trigger of the live job that read their message."""
+    apply_job_conf(spark)
+    return ingest.permissive_ride_records(read_table(spark, base, "topic_batches"), keep=("batch_id",))
+
+
+def late_revenue_correction(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.late_revenue_correction(rides_by_trigger(spark, base))
+
+
 def arrival_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return revenue.arrival_delay_quantiles(_points(spark, base))
 
