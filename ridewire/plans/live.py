@@ -70,6 +70,11 @@ def _read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:
         raise
 
 
+def _or_empty(rows: DataFrame | None, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from ``rows``, or no rows."""
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
+
+
 def _ledger_view(spark: SparkSession, ledger: BatchLedger, rows: DataFrame, keys: list[str] | None) -> DataFrame:
     schema = T.StructType(rows.schema.fields + [T.StructField("batch_id", T.LongType())])
     changelog = _read_or_empty(spark, lambda: ledger.read(spark), schema)
@@ -410,21 +415,21 @@ def latest_point_per_key(points: DataFrame) -> DataFrame:
 
 
 def point_history(run_dir: str) -> VersionedTable:
-    return VersionedTable(f"{run_dir}/history", latest_point_per_key)
+    return VersionedTable(f"{run_dir}/history", POINT_KEY, latest_point_per_key)
 
 
 def upsert_ride_points(spark: SparkSession, base: str) -> DataFrame:
     """Merge the stored points into a fresh history table and return it."""
     history = point_history(new_run_dir(spark, "upsert_ride_points"))
     history.merge(read_table(spark, base, "ride_points"))
-    return history.read(spark)
+    return _or_empty(history.read(spark), spark, RIDE_POINT)
 
 
 def start_current_session_view(
     spark: SparkSession, snapshots_files: str, run_dir: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, VersionedTable]:
     """Maintain the current session view, upserted by sessionId as snapshots land."""
-    view = VersionedTable(f"{run_dir}/view", snapshots.current_session_view)
+    view = VersionedTable(f"{run_dir}/view", ["sessionId"], snapshots.current_session_view)
     landed = _snapshot_stream(spark, snapshots_files)
     query = (
         landed.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
@@ -454,7 +459,4 @@ def current_session_view(spark: SparkSession, base: str) -> DataFrame:
         spark, table_path(base, "session_updates"), new_run_dir(spark, "current_session_view")
     )
     query.awaitTermination()
-    current = view.read(spark)
-    if current is None:
-        return spark.createDataFrame([], LANDED_SESSION_UPDATE)
-    return current.select(*[f.name for f in LANDED_SESSION_UPDATE.fields])
+    return _or_empty(view.read(spark), spark, LANDED_SESSION_UPDATE)

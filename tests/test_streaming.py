@@ -106,7 +106,7 @@ def test_land_raw_messages_job(spark, sf001):
 
 def test_versioned_merge_is_idempotent(spark, sf001):
     points = spark.read.parquet(f"{sf001}/ride_points.parquet")
-    history = VersionedTable(tempfile.mkdtemp(prefix="hist-"), live.latest_point_per_key)
+    history = VersionedTable(tempfile.mkdtemp(prefix="hist-"), live.POINT_KEY, live.latest_point_per_key)
     history.merge(points)
     once = history.read(spark).toPandas()
     history.merge(points.sample(fraction=0.5, seed=7))
@@ -116,6 +116,20 @@ def test_versioned_merge_is_idempotent(spark, sf001):
     assert len(once) == keyed.select("ride_id", "point_idx").distinct().count()
 
 
+def test_merge_rewrites_only_the_parts_it_touches(spark, sf001):
+    points = spark.read.parquet(f"{sf001}/ride_points.parquet")
+    history = VersionedTable(tempfile.mkdtemp(prefix="hist-"), live.POINT_KEY, live.latest_point_per_key, parts=16)
+    history.merge(points.where("false"))
+    assert history.read(spark) is None
+    history.merge(points)
+    before = set(history.read(spark).inputFiles())
+    row = points.where("ride_id IS NOT NULL AND point_idx IS NOT NULL").limit(1)
+    history.merge(row.withColumn("arrival_ts", F.timestamp_seconds(F.lit(4_000_000_000))))
+    after = set(history.read(spark).inputFiles())
+    assert len(before - after) == len(after - before) == 1 and len(before) == 16
+    assert history.read(spark).where("arrival_ts > '2090-01-01'").count() == 1
+
+
 def test_current_session_view_stream_equals_batch(spark, sf001):
     got = live.current_session_view(spark, sf001).toPandas()
     expected = batch.current_session_view(spark, sf001).toPandas()
