@@ -28,8 +28,8 @@ from ridewire.schemas import MESSAGE, LANDED_SESSION_UPDATE, RIDE_POINT
 from ridewire.session import apply_job_conf, ensure_folder, new_run_dir
 from ridewire.sources.sinks import BatchLedger, JsonLinesSink, TopicPublisher, latest_per_key
 from ridewire.sources.tables import read_table, table_path
-from ridewire.sources.topic import RIDE_TOPIC, topic_stream
-from ridewire.streaming import feeds, ride_sessions
+from ridewire.sources.topic import RIDE_TOPIC, topic_stream, write_triggers
+from ridewire.streaming import event_sessions, feeds, ride_sessions
 from ridewire.streaming.landing import LandingTable, VersionedTable
 
 DRAIN = {"availableNow": True}
@@ -237,6 +237,30 @@ def ride_session_feed(spark: SparkSession, base: str) -> DataFrame:
     return _ledger_view(spark, ledger, rows, ["sessionId"]).select(*rows.columns)
 
 
+# Ride sessions by event time ---------------------------------------------------------
+
+def start_event_time_session_feed(
+    spark: SparkSession, source: TopicInput, run_dir: str, timeout: str = "45 seconds", watermark: str = "30 seconds",
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
+    """Per-ride sessions that expire by event time; changed, expired and withdrawn ones in update mode."""
+    rides = ingest.permissive_ride_records(source.stream(spark), topic=None)
+    rows = event_sessions.event_time_session_updates(rides, timeout, watermark)
+    ledger = BatchLedger(f"{run_dir}/checkpoint/snapshots")
+    query = feeds.start_feed(rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, []), "update", trigger)
+    return query, ledger, rows
+
+
+def event_time_session_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions after a replay of the recorded triggers, one micro-batch for each."""
+    run_dir = new_run_dir(spark, "event_time_session_feed")
+    write_triggers(ingest.of_topic(read_table(spark, base, "topic_batches")), f"{run_dir}/triggers")
+    source = TopicInput(files=f"{run_dir}/triggers", max_per_trigger=1)
+    query, ledger, rows = start_event_time_session_feed(spark, source, run_dir)
+    query.awaitTermination()
+    return event_sessions.current_sessions(_ledger_view(spark, ledger, rows, None))
+
+
 # Fan-out: one read and one validation, three outputs ------------------------------
 
 def start_telemetry_fanout(

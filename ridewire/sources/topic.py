@@ -69,6 +69,17 @@ def message_files_stream(
     return reader.parquet(path)
 
 
+def write_triggers(messages: DataFrame, folder: str) -> None:
+    """Store messages as one file for each ``batch_id``, written in that order.
+
+    A stream over ``folder`` that takes one file per trigger then reads what
+    the recorded job read in each of its triggers.
+    """
+    for (trigger,) in sorted(messages.select("batch_id").distinct().collect()):
+        of_trigger = messages.where(F.col("batch_id") == trigger).select(*MESSAGE.names)
+        of_trigger.coalesce(1).write.mode("append").parquet(folder)
+
+
 def topic_stream(
     spark: SparkSession,
     topic: str = RIDE_TOPIC,
