@@ -58,12 +58,13 @@ def main(argv: list[str] | None = None) -> None:
     trigger = live.DRAIN if args.drain else {"processingTime": args.trigger}
     durations = {k: v for k, v in (("window", args.window), ("watermark", args.watermark)) if v}
     started = None
+    also = feeds.print_rows if args.console else None
     if args.job == "heatmap":
         extra = {"out_topic": args.out_topic} if args.out_topic else {}
         if args.window:
             extra["window"] = args.window
         started = live.start_cell_heatmap_feed(
-            spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra
+            spark, source, args.run_dir, trigger=trigger, clock=args.clock, also=also, **extra
         )
         queries = [started[0]]
     elif args.job == "rolling-revenue":
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.slide:
             extra["slide"] = args.slide
         started = live.start_rolling_revenue_feed(
-            spark, source, args.run_dir, trigger=trigger, clock=args.clock, **extra
+            spark, source, args.run_dir, trigger=trigger, clock=args.clock, also=also, **extra
         )
         queries = [started[0]]
     elif args.job == "record-dump":
@@ -106,7 +107,7 @@ def main(argv: list[str] | None = None) -> None:
         queries = [live.start_land_raw_messages(spark, source, args.run_dir, trigger)[0]]
     else:
         queries = [live.start_land_typed_points(spark, source, args.run_dir, trigger)[0]]
-    if args.console and started is not None:
+    if args.console and started is not None and args.job not in ("heatmap", "rolling-revenue"):
         mode = "append" if args.job == "record-dump" else "update"
         queries.append(feeds.start_console(started[2], f"{args.run_dir}/checkpoint-console", mode, trigger))
     for query in queries:

@@ -4,7 +4,9 @@ Each ``start_*`` function wires a job for production: it reads the ride
 topic from a broker (``bootstrap_servers``) or from captured message files,
 keeps its position and state in a checkpoint under ``run_dir``, writes
 every micro-batch to its sinks, and returns the running query.  Restarted
-with the same ``run_dir`` it resumes where it stopped.
+with the same ``run_dir`` it resumes where it stopped.  Sinks that are keyed by
+micro-batch lie inside the checkpoint folder: a new checkpoint counts its
+batches from 0 again, so it starts with empty sinks too.
 
 The functions named after a job take ``(spark, tables_folder)``: they
 replay the stored ``topic_messages`` table through the same streaming job
@@ -15,6 +17,7 @@ holds, reduced to its current view where the sink is an update changelog.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,14 +91,16 @@ def _ledger_view(spark: SparkSession, ledger: BatchLedger, rows: DataFrame, keys
 def start_cell_heatmap_feed(
     spark: SparkSession, source: TopicInput, run_dir: str, out_topic: str = "taxi-data",
     window: str = "1 second", trigger: dict | None = None, clock: str = "message",
+    also: Callable[[DataFrame, int], None] | None = None,
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
-    """Valid points per 0.005-degree cell per arrival second, published as JSON."""
+    """Valid points per 0.005-degree cell per arrival second, published as JSON (and given to ``also``)."""
     valid = feeds.strict_rides_with_arrival(source.stream(spark), clock)
     rows = feeds.cell_heatmap_stream(valid, window)
     checkpoint = f"{run_dir}/checkpoint"
     ledger = BatchLedger(f"{checkpoint}/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")
-    totals = feeds.heatmap_totals(f"{checkpoint}/totals", feeds.FeedOutput(ledger, [publisher.publish]), window)
+    output = feeds.FeedOutput(ledger, [publisher.publish, *([also] if also else [])])
+    totals = feeds.heatmap_totals(f"{checkpoint}/totals", output, window)
     query = feeds.start_feed(valid, None, checkpoint, totals, "append", trigger)
     return query, ledger, rows
 
@@ -113,14 +118,16 @@ def cell_heatmap_feed(spark: SparkSession, base: str) -> DataFrame:
 def start_rolling_revenue_feed(
     spark: SparkSession, source: TopicInput, run_dir: str, out_topic: str = "taxi-dollar",
     length: str = "60 seconds", slide: str = "3 seconds", trigger: dict | None = None, clock: str = "message",
+    also: Callable[[DataFrame, int], None] | None = None,
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
-    """Metered dollars over the last 60 s of arrivals, every 3 s, published as JSON."""
+    """Metered dollars over the last 60 s of arrivals, every 3 s, published as JSON (and given to ``also``)."""
     valid = feeds.strict_rides_with_arrival(source.stream(spark), clock)
     rows = feeds.rolling_revenue_stream(valid, length, slide)
     checkpoint = f"{run_dir}/checkpoint"
     ledger = BatchLedger(f"{checkpoint}/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")
-    totals = feeds.revenue_totals(f"{checkpoint}/totals", feeds.FeedOutput(ledger, [publisher.publish]), length, slide)
+    output = feeds.FeedOutput(ledger, [publisher.publish, *([also] if also else [])])
+    totals = feeds.revenue_totals(f"{checkpoint}/totals", output, length, slide)
     query = feeds.start_feed(valid, None, checkpoint, totals, "append", trigger)
     return query, ledger, rows
 
@@ -140,8 +147,8 @@ def start_valid_record_dump(
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Every strictly valid message, re-read permissively, as a JSON line."""
     rows = feeds.record_dump_stream(source.stream(spark))
-    ledger = BatchLedger(f"{run_dir}/records_table")
-    lines = JsonLinesSink(f"{run_dir}/records")
+    ledger = BatchLedger(f"{run_dir}/checkpoint/records_table")
+    lines = JsonLinesSink(f"{run_dir}/checkpoint/records")
     query = feeds.start_feed(
         rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, [lines.write]), "append", trigger
     )
@@ -164,7 +171,7 @@ def start_event_time_cell_counts_feed(
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Points per cell per event-time second with 60 s lateness; changed counts published."""
     rows = feeds.event_time_cell_counts_stream(source.stream(spark), window, watermark)
-    ledger = BatchLedger(f"{run_dir}/changelog")
+    ledger = BatchLedger(f"{run_dir}/checkpoint/changelog")
     publisher = TopicPublisher(out_topic, source.bootstrap_servers, f"{run_dir}/topics")
     query = feeds.start_feed(
         rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, [publisher.publish]), "update", trigger
@@ -188,7 +195,7 @@ def start_revenue_update_changelog(
 ) -> tuple[StreamingQuery, BatchLedger, DataFrame]:
     """Event-time revenue windows, emitting per trigger only the windows that changed."""
     rows = feeds.revenue_changelog_stream(source.stream(spark), length, slide, watermark)
-    ledger = BatchLedger(f"{run_dir}/changelog")
+    ledger = BatchLedger(f"{run_dir}/checkpoint/changelog")
     query = feeds.start_feed(rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, []), "update", trigger)
     return query, ledger, rows
 
@@ -211,7 +218,7 @@ def start_ride_session_feed(
     """Per-ride session state with a processing-time timeout; snapshots in update mode."""
     rides = ingest.permissive_ride_records(source.stream(spark), topic=None)
     rows = ride_sessions.ride_session_updates(rides, timeout)
-    ledger = BatchLedger(f"{run_dir}/snapshots")
+    ledger = BatchLedger(f"{run_dir}/checkpoint/snapshots")
     output = feeds.FeedOutput(ledger, [])
     if (trigger or DRAIN) != DRAIN:
         query = feeds.start_feed(rows, None, f"{run_dir}/checkpoint", output, "update", trigger)
@@ -273,7 +280,7 @@ def start_telemetry_fanout(
     With the default drain trigger the stages run one after another; with
     a live trigger all four run at once.
     """
-    validated_dir = f"{run_dir}/validated"
+    validated_dir = f"{run_dir}/checkpoint/validated"
     checked = ingest.with_validation(source.stream(spark)).where(F.col("reason").isNull())
     validated = checked.select(
         F.col("value_text"),
@@ -294,7 +301,7 @@ def start_telemetry_fanout(
     outputs: dict[str, tuple[StreamingQuery, BatchLedger, DataFrame]] = {"validate": (validate, None, validated)}
 
     heat_rows = feeds.cell_heatmap_stream(shared)
-    heat_ledger = BatchLedger(f"{run_dir}/heatmap")
+    heat_ledger = BatchLedger(f"{run_dir}/checkpoint/heatmap/changelog")
     heat_pub = TopicPublisher("taxi-data", source.bootstrap_servers, f"{run_dir}/topics")
     outputs["taxi-data"] = (
         feeds.start_feed(shared, None, f"{run_dir}/checkpoint/heatmap",
@@ -303,7 +310,7 @@ def start_telemetry_fanout(
         heat_ledger, heat_rows,
     )
     rev_rows = feeds.rolling_revenue_stream(shared)
-    rev_ledger = BatchLedger(f"{run_dir}/revenue")
+    rev_ledger = BatchLedger(f"{run_dir}/checkpoint/revenue/changelog")
     rev_pub = TopicPublisher("taxi-dollar", source.bootstrap_servers, f"{run_dir}/topics")
     outputs["taxi-dollar"] = (
         feeds.start_feed(shared, None, f"{run_dir}/checkpoint/revenue",
@@ -312,8 +319,8 @@ def start_telemetry_fanout(
         rev_ledger, rev_rows,
     )
     rec_rows = ingest.record_lines(shared)
-    rec_ledger = BatchLedger(f"{run_dir}/records_table")
-    rec_lines = JsonLinesSink(f"{run_dir}/records")
+    rec_ledger = BatchLedger(f"{run_dir}/checkpoint/records/table")
+    rec_lines = JsonLinesSink(f"{run_dir}/checkpoint/records/lines")
     outputs["records"] = (
         feeds.start_feed(rec_rows, None, f"{run_dir}/checkpoint/records",
                          feeds.FeedOutput(rec_ledger, [rec_lines.write]), "append", trigger),
@@ -347,7 +354,7 @@ def start_payload_quarantine(
     The file sink commits each micro-batch once through its own log, so a
     restarted query neither loses nor repeats rejects.
     """
-    table = f"{run_dir}/quarantine"
+    table = f"{run_dir}/checkpoint/quarantine"
     rejects = ingest.payload_rejects(source.stream(spark), topic=None)
     query = (
         rejects.writeStream.format("parquet")

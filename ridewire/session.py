@@ -98,6 +98,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` (any Hadoop file system) if it does not exist yet."""
     jvm = spark.sparkContext._jvm

@@ -12,6 +12,7 @@ state, so old windows are dropped instead of accumulating forever.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Callable
 
@@ -23,6 +24,7 @@ from ridewire.functions.timefn import seconds
 from ridewire.functions import grid, payload
 from ridewire.operators import ingest
 from ridewire.schemas import PERMISSIVE_RIDE
+from ridewire.session import folder_exists
 from ridewire.sources.sinks import BatchLedger
 
 
@@ -142,29 +144,37 @@ class ArrivalTotals:
     slide: int = 0
 
     def _windows(self, panes: DataFrame) -> DataFrame:
+        """The windows that hold each pane whole; panes are as long as the common divisor allows."""
         if not self.slide:
             return panes
-        first = F.col("window_start") - F.make_dt_interval(secs=F.lit(self.length - self.slide))
-        starts = F.sequence(first, F.col("window_start"), F.make_dt_interval(secs=F.lit(self.slide)))
-        spread = panes.withColumn("window_start", F.explode(starts))
+        start = F.unix_seconds("window_start")
+        earliest = start + math.gcd(self.length, self.slide) - self.length
+        starts = F.sequence(earliest + F.pmod(-earliest, F.lit(self.slide)), start - F.pmod(start, F.lit(self.slide)), F.lit(self.slide))
+        spread = panes.withColumn("window_start", F.explode(F.transform(starts, F.timestamp_seconds)))
         return spread.withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(self.length)))
 
+    def _stored(self, like: DataFrame, hours: set[int]) -> DataFrame:
+        """Partials of all micro-batches in some hours; no other hour's folder is opened."""
+        spark = like.sparkSession
+        folders = [f"{self.root}/hour={h}" for h in sorted(hours)]
+        folders = [folder for folder in folders if folder_exists(spark, folder)]
+        return spark.read.schema(like.schema).option("basePath", self.root).parquet(*folders) if folders else like
+
     def __call__(self, valid: DataFrame, batch_id: int) -> None:
-        spark = valid.sparkSession
         hour = F.call_function("div", F.unix_seconds("window_start"), F.lit(3600))
-        own = self.partial(valid).withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id))
-        (own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch_id").parquet(self.root))
-        stored = spark.read.schema(own.schema).parquet(self.root)
-        own = stored.where(F.col("batch_id") == batch_id)
-        # windows reach as many hours from their panes as they are long
-        reach = -(-self.length // 3600) if self.slide else 0
-        hours = {h + d for (h,) in own.select("hour").distinct().collect() for d in range(-reach, reach + 1)}
-        keys = [c for c in own.columns if c not in (self.total, "hour", "batch_id")]
-        near = stored.where(F.col("hour").isin(sorted(hours))) if hours else own
-        touched = self._windows(own).select(*keys).distinct()
-        totals = self._windows(near).groupBy(*keys).agg(F.sum(self.total).alias(self.total))
-        self.output(self.finish(totals.join(touched, keys, "left_semi")), batch_id)
+        own = self.partial(valid).withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            (own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour", "batch_id").parquet(self.root))
+            # windows reach as many hours from their panes as they are long
+            reach = -(-self.length // 3600) if self.slide else 0
+            hours = {h + d for (h,) in own.select("hour").distinct().collect() for d in range(-reach, reach + 1)}
+            keys = [c for c in own.columns if c not in (self.total, "hour", "batch_id")]
+            touched = self._windows(own).select(*keys).distinct()
+            totals = self._windows(self._stored(own, hours)).groupBy(*keys).agg(F.sum(self.total).alias(self.total))
+            self.output(self.finish(totals.join(touched, keys, "left_semi")), batch_id)
+        finally:
+            own.unpersist()
 
 
 def heatmap_totals(root: str, output: Callable, window: str = "1 second") -> ArrivalTotals:
@@ -176,9 +186,11 @@ def heatmap_totals(root: str, output: Callable, window: str = "1 second") -> Arr
 
 def revenue_totals(root: str, output: Callable, length: str = "60 seconds", slide: str = "3 seconds") -> ArrivalTotals:
     """Metered dollars per sliding arrival window, from per-batch sums of panes."""
+    length_s, slide_s = int(seconds(length)), int(seconds(slide))
+    pane = f"{math.gcd(length_s, slide_s)} seconds"
     return ArrivalTotals(
-        root, "dollar_per_minute", lambda valid: rolling_revenue_stream(valid, slide, slide).drop("value"),
-        lambda rows: rows.withColumn("value", _revenue_message()), output, int(seconds(length)), int(seconds(slide)))
+        root, "dollar_per_minute", lambda valid: rolling_revenue_stream(valid, pane, pane).drop("value"),
+        lambda rows: rows.withColumn("value", _revenue_message()), output, length_s, slide_s)
 
 
 @dataclass
@@ -198,6 +210,12 @@ class FeedOutput:
             batch.unpersist()
 
 
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print a micro-batch's first rows on the driver's console, as the feed publishes them."""
+    print(f"Batch: {batch_id}")
+    batch.show(truncate=False)
+
+
 def start_console(rows: DataFrame, checkpoint: str, output_mode: str = "update",
                   trigger: dict | None = None) -> StreamingQuery:
     """Print each trigger's rows on the driver's console, for watching a feed."""

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from functools import partial
 
 import pandas as pd
 
@@ -320,16 +321,74 @@ def test_arrival_feeds_count_partitions_that_lag_behind(spark, sf001):
         assert_same_rows(got.round(6), static.drop("value").toPandas().round(6))
 
 
-def test_landing_again_with_a_new_checkpoint_keeps_every_row(spark, sf001):
+def _restart(start, folders: list[str], **options):
+    """Run a job over the first folder, then over both in the same run folder with a new checkpoint."""
     run = tempfile.mkdtemp(prefix="run-")
-    whole = _topic_by_partition(spark, sf001, 1)
-    query, table = live.start_land_raw_messages(spark, live.TopicInput(files=whole), run)
+    for files in (folders[0], os.path.dirname(folders[0]) + "/*"):
+        started = start(live.TopicInput(files=files), run, **options)
+        for query in [q for q, _, _ in started.values()] if isinstance(started, dict) else [started[0]]:
+            query.awaitTermination()
+        if files == folders[0]:
+            os.rename(f"{run}/checkpoint", f"{run}/old-checkpoint")
+    return started
+
+
+def test_landing_part_of_a_topic_again_keeps_every_row(spark, sf001):
+    whole, run = _topic_by_partition(spark, sf001, 1), tempfile.mkdtemp(prefix="run-")
+    part = _split_topic(spark, sf001, 3)[1]
+    for files in (whole, part):
+        query, table = live.start_land_raw_messages(spark, live.TopicInput(files=files), run)
+        query.awaitTermination()
+        if files == whole:
+            before = table.read(spark).count()
+            os.rename(f"{run}/checkpoint", f"{run}/old-checkpoint")
+    assert table.read(spark).count() == before
+
+
+def test_a_new_checkpoint_starts_with_empty_sinks(spark, sf001):
+    folders = _split_topic(spark, sf001, 2)
+
+    def rows(ledger: BatchLedger, keys: list[str] | None = None) -> int:
+        found = ledger.read(spark)
+        return (latest_per_key(found, keys) if keys else found).count()
+
+    _, dump, _ = _restart(partial(live.start_valid_record_dump, spark), folders)
+    assert rows(dump) == live.valid_record_dump(spark, sf001).count()
+    for start, job, keys in (
+        (live.start_event_time_cell_counts_feed, live.event_time_cell_counts_feed, ["window_start", "key"]),
+        (live.start_revenue_update_changelog, live.revenue_update_changelog, None),
+        (live.start_ride_session_feed, live.ride_session_feed, ["sessionId"]),
+    ):
+        _, ledger, columns = _restart(partial(start, spark), folders)
+        got = latest_per_key(ledger.read(spark), keys) if keys else ledger.read(spark)
+        assert_same_rows(got.select(*columns.columns).toPandas(), job(spark, sf001).select(*columns.columns).toPandas())
+    outputs = _restart(partial(live.start_telemetry_fanout, spark), folders)
+    counts = {sink: rows(outputs[sink][1], keys) for sink, keys in (
+        ("records", None), ("taxi-data", ["window_start", "key"]), ("taxi-dollar", ["window_start"]))}
+    app = live.telemetry_fanout_app(spark, sf001).groupBy("sink").count().collect()
+    assert counts == {r.sink: r["count"] for r in app}
+
+
+def test_windows_whose_slide_does_not_divide_them(spark, sf001):
+    source = live.TopicInput(files=_topic_by_partition(spark, sf001), max_per_trigger=1)
+    query, ledger, rows = live.start_rolling_revenue_feed(
+        spark, source, tempfile.mkdtemp(prefix="run-"), length="10 seconds", slide="3 seconds", trigger=live.DRAIN)
     query.awaitTermination()
-    before = table.read(spark).count()
-    os.rename(f"{run}/checkpoint", f"{run}/old-checkpoint")
-    query, table = live.start_land_raw_messages(spark, live.TopicInput(files=whole), run)
+    valid = feeds.strict_rides_with_arrival(ingest.of_topic(_messages(spark, sf001)))
+    expected = feeds.rolling_revenue_stream(valid, "10 seconds", "3 seconds").drop("value").toPandas()
+    got = latest_per_key(ledger.read(spark), ["window_start"]).select(*rows.columns).drop("value").toPandas()
+    assert_same_rows(got.round(6), expected.round(6))
+
+
+def test_console_shows_what_the_feed_publishes(spark, sf001, capsys):
+    shown = []
+    query, ledger, _ = live.start_cell_heatmap_feed(
+        spark, live.TopicInput(files=_topic_by_partition(spark, sf001, 1)), tempfile.mkdtemp(prefix="run-"), trigger=live.DRAIN,
+        also=lambda batch, batch_id: shown.append((batch_id, batch.count())))
     query.awaitTermination()
-    assert table.read(spark).count() == before
+    assert shown == [(0, ledger.read(spark).count())]
+    feeds.print_rows(ledger.read(spark).limit(2), 7)
+    assert "Batch: 7" in capsys.readouterr().out
 
 
 def test_jobs_over_an_empty_topic_give_no_rows(spark, sf001):
