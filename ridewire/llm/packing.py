@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridewire.llm.common import python_ready, stored
 
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 
 TOKENS_SCHEMA = "doc_id long, task long, offset_in_task long, doc_tokens long, ids binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -58,6 +58,7 @@ class WordEncoder(dict):
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0x80, 0x250)) if c.isalpha()}
         self.stems: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.plain = True
         self.plain = [self[w] for w in self.TRIED] == [self._whole(w) for w in self.TRIED]
         self.clear()
@@ -67,6 +68,9 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         """Encode a new word; closing marks are tokens apart from the stem."""
+        if word in self.older:
+            ids = self[word] = self.older[word]
+            return ids
         lower = word.lower()
         stem = lower.rstrip(self.MARKS)
         ids = self.stems.get(stem)
@@ -95,10 +99,12 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def trim(self) -> None:
-        """Forget all words once there are too many to keep."""
-        for known in (self, self.stems):
-            if len(known) > CACHED_WORDS:
-                known.clear()
+        """Once there are too many words, forget those not met since the last time."""
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        if len(self.stems) > CACHED_WORDS:
+            self.stems.clear()
 
 
 def _encoder(definition: str) -> WordEncoder:
