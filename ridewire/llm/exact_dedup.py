@@ -87,24 +87,46 @@ class RadixTrie:
                 yield prefix, value
             stack.extend((prefix, child) for child in children.values())
 
+    def items(self) -> Iterator[tuple[bytes, object]]:
+        """Every key with its merged value, without spilled subtrees."""
+        return self._walk(self.root)
+
     def values(self) -> Iterator:
         """The merged value of every key, spilled subtrees included."""
         yield from (value for _, value in self._walk(self.root))
         self.root = None
-        for file in self.files.values():
-            file.seek(0)
+        waiting = list(self.files.values())
+        while waiting:
             part = RadixTrie(self.merge, self.budget)
-            while True:
-                try:
-                    part.insert(*pickle.load(file))
-                except EOFError:
-                    break
-            file.close()
-            yield from part.values()
+            with waiting.pop() as file:
+                # what all keys begin with is left out, so that they part at their first byte
+                shared = _shared_length(key for key, _ in _pickled(file))
+                for key, value in _pickled(file):
+                    part.insert(key[shared:], value)
+            yield from (value for _, value in part.items())
+            waiting.extend(part.files.values())
+
+
+def _pickled(file) -> Iterator:
+    file.seek(0)
+    while True:
+        try:
+            yield pickle.load(file)
+        except EOFError:
+            return
+
+
+def _shared_length(keys: Iterator[bytes]) -> int:
+    """How many bytes all keys begin with."""
+    shared = next(keys, b"")
+    for key in keys:
+        if not key.startswith(shared):
+            shared = commonprefix([shared, key])
+    return len(shared)
 
 
 def _merge_rows(old, new):
-    """Rows of one text within a scan task: [winning row, all rows, text row]."""
+    """Rows of one text within a scan task: [winning id and row, all rows]."""
     old[1].extend(new[1])
     old[0] = max(old[0], new[0])
     return old
@@ -117,47 +139,37 @@ def _group_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     schema = pa.schema([("doc_id", pa.int64()), ("text_sha256", pa.string()), ("local_group", pa.int64()),
                         ("leads", pa.bool_()), ("copies", pa.int64()), ("text", pa.binary())])
 
-    def flush(trie: RadixTrie, ids: list, texts: list) -> Iterator[pa.RecordBatch]:
+    def flush(trie: RadixTrie, ids: list) -> Iterator[pa.RecordBatch]:
         nonlocal group
         rows: list[tuple] = []
         held = 0
-        for (_, lead), members in trie.values():
-            text = texts[lead] or b""
+        for text, ((_, minus_lead), members) in trie.items():
             digest = hashlib.sha256(text).hexdigest()
             for i in members:
-                leads = i == lead
+                leads = i == -minus_lead
                 rows.append((ids[i], digest, group, leads, len(members) if leads else None, text if leads else None))
+                if len(rows) > 20_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                    rows, held = [], 0
             group += 1
             held += len(text)
-            if held > 8 << 20 or len(rows) > 20_000:
+            if held > 8 << 20 and rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                 rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    trie, ids, texts = RadixTrie(_merge_rows, spill=False), [], []
+    trie, ids = RadixTrie(_merge_rows, spill=False), []
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for doc_id, text in zip(*(column.to_pylist() for column in batch.columns[:2])):
             row = len(ids)
             ids.append(doc_id)
-            texts.append(text)
             # -row: of rows with one id, the first leads
             trie.insert(text or b"", [(NO_ID if doc_id is None else doc_id, -row), array("q", [row])])
             if trie.size > TRIE_BYTES // 2 or len(ids) >= 1_000_000:
-                yield from flush(_lead_rows(trie), ids, texts)
-                trie, ids, texts = RadixTrie(_merge_rows, spill=False), [], []
-    yield from flush(_lead_rows(trie), ids, texts)
-
-
-class _lead_rows:
-    """Values of a scan-side trie with the winning row as a plain index."""
-
-    def __init__(self, trie: RadixTrie):
-        self.trie = trie
-
-    def values(self) -> Iterator:
-        for (doc_id, row), members in self.trie.values():
-            yield (doc_id, -row), members
+                yield from flush(trie, ids)
+                trie, ids = RadixTrie(_merge_rows, spill=False), []
+    yield from flush(trie, ids)
 
 
 def _merge_groups(old, new):
