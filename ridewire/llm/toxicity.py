@@ -23,6 +23,7 @@ from ridewire.llm.common import fold, python_ready
 
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|-_/\\"
 STEMS = (4, 5)
+PRIOR_FEATURES = 10  # most telling words, from which a missing class prior is estimated
 SCORES_SCHEMA = "doc_id long, score double"
 
 
@@ -121,40 +122,49 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, unlabelled_sample: int = 9000,
-                 max_features: int = 2000) -> ToxicityModel:
+                 max_features: int = 2000, prior: float | None = None) -> ToxicityModel:
     """Learn to tell toxic text from ``docs`` and their ``labels``.
 
     ``labels`` (``doc_id``, ``toxic``) may be used in full: leave out what is
-    held out.  Rows with ``toxic`` 1 are the confirmed examples; the share of
-    them among labelled rows is the class prior; documents of the same table
-    without regard to their label are the unlabelled text.  The fit uses at
-    most ``sample`` and ``unlabelled_sample`` documents, chosen by hash.
-    Null text counts as empty and null labels as unlabelled.  Without any
+    held out.  Rows with ``toxic`` 1 are the confirmed examples.  Labelled rows,
+    whatever their label, are the unlabelled text; where only toxic ones are
+    labelled, any documents are.  ``prior`` is the share of toxic text among
+    those.  If not given, it is that of labelled rows or, where these are all
+    toxic, what explains how often the most telling words occur in unlabelled
+    text.  The fit uses at most ``sample`` and ``unlabelled_sample`` documents,
+    chosen by hash.  Null text counts as empty and null labels as unlabelled.  Without any
     confirmed example every score is 0.
     """
     spark = python_ready(docs).sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").where("doc_id is not null")
-    known, share = marks.where("toxic is not null").agg(F.count("*"), F.avg("toxic")).first()
+    share = marks.agg(F.avg("toxic")).first()[0]
     if not share:
         return ToxicityModel(None, np.zeros(0), 0.0)
-    prior = min(max(float(share), 1e-4), 0.9)
+    if prior is None and share < 1:
+        prior = float(share)
 
     def chosen(rows: DataFrame, most: int, toxic: int) -> DataFrame:
         return rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("is_toxic", F.lit(toxic))
 
     # at most sample + unlabelled_sample ids, so they are sent to every task
-    ids = chosen(marks.where("toxic = 1"), sample, 1).unionByName(chosen(marks, unlabelled_sample, 0))
+    unlabelled = marks if share < 1 else texts.where("doc_id is not null")
+    ids = chosen(marks.where("toxic = 1"), sample, 1).unionByName(chosen(unlabelled, unlabelled_sample, 0))
     ids = spark.createDataFrame(ids.collect(), ids.schema)
     examples = texts.join(F.broadcast(ids), "doc_id").select("text", "is_toxic")
     counts = examples.mapInArrow(_count_features, "feature string, toxic long, unlabelled long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     # features far more common in toxic text than in unlabelled text, which holds toxic text too
-    rate_toxic = F.col("toxic") / F.lit(max(1, ids.where("is_toxic = 1").count()))
-    rate_any = F.col("unlabelled") / F.lit(max(1, ids.where("is_toxic = 0").count()))
+    n_toxic, n_any = (max(1, ids.where(F.col("is_toxic") == toxic).count()) for toxic in (1, 0))
+    rate_toxic, rate_any = F.col("toxic") / F.lit(n_toxic), F.col("unlabelled") / F.lit(n_any)
     strength = (rate_toxic - rate_any) / F.sqrt(rate_toxic + rate_any + 1e-3)
     best = counts.where((F.col("toxic") >= 3) & (rate_toxic > 2 * rate_any)).orderBy(strength.desc(), "feature")
-    features = {row.feature: i for i, row in enumerate(best.limit(max_features).collect())}
+    telling = best.limit(max_features).collect()
+    features = {row.feature: i for i, row in enumerate(telling)}
+    if prior is None:
+        first = telling[:PRIOR_FEATURES]
+        prior = sum(r.unlabelled for r in first) / n_any / max(1e-9, sum(r.toxic for r in first) / n_toxic)
+    prior = min(max(prior, 1e-4), 0.9)
     index = spark.sparkContext.broadcast(features)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
