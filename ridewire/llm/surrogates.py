@@ -24,6 +24,8 @@ GIVEN_NAMES = {
     ("female", "cyrillic"): ["Анна", "Белла", "Вера", "Галина", "Дарья", "Ева", "Зоя", "Инна", "Кира", "Лидия", "Мария", "Ольга"],
 }
 
+FORM_DRAWS = 12  # draws in an entity's own form before its stand-in gets longer
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
@@ -38,7 +40,7 @@ PHONE = "|".join([
 CARD = r"(?<![\w.-])[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
-SECRET = r"""(?<=(?i:password|passwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']{0,1})[\w+/.-]{8,}"""
+SECRET = r"""(?<=(?i:password|passwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']{0,1})(?=[_+/.-]*[A-Za-z0-9])[\w+/.-]{8,}"""
 NAME = rf"(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 # an entity has a digit or @, or stands behind one of these
 CUES = [*MALE_TITLES.split("|"), *FEMALE_TITLES.split("|"), "AKIA"]
@@ -117,10 +119,13 @@ def _stand_in(key: str) -> Column:
     country = F.regexp_extract(value, r"\A(\+\d{1,3}(?=[ .(-]))?", 0)
     phone = F.concat(country, _respell(F.substring(value, F.length(country) + 1, F.length(value)), own))
     access = F.concat(F.lit("AKIA"), _respell(F.substring(value, 5, 16), own))
-    return (F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address)
-            .when(F.col("kind") == "phone", phone).when(F.col("kind") == "card", _other_card(value, own))
-            .when(F.col("kind") == "name", _other_name(value, own, digest(F.substring_index(value, " ", -1))))
-            .when(F.col("kind") == "access key", access).otherwise(_respell(value, own)))
+    drawn = (F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address)
+             .when(F.col("kind") == "phone", phone).when(F.col("kind") == "card", _other_card(value, own))
+             .when(F.col("kind") == "name", _other_name(value, own, digest(F.substring_index(value, " ", -1))))
+             .when(F.col("kind") == "access key", access).otherwise(_respell(value, own)))
+    # forms with few members may run out; from then on the stand-in grows
+    longer = F.greatest(F.col("attempt") - FORM_DRAWS, F.lit(0))
+    return F.concat(drawn, F.substring(own, F.lit(1), longer))
 
 
 def stand_ins(entities: DataFrame, key: str) -> DataFrame:
