@@ -114,7 +114,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: flo
     Takes ``vec_id`` and ``embedding``; other columns are ignored.  Components
     count as ``floor(scale * x)``.  Rows for which ``is_query`` holds are the
     queries; all other rows are candidates of each, itself excepted.  Equal
-    scores go to the smaller vec_id.  Vectors with a null id, and those null or
+    scores go to the smaller vec_id.  Vectors with a null id, and those null, empty or
     holding null, NaN or infinite components, take no part; vectors of another
     length than the query's are not comparable to it.  Repeated rows are found
     as often as they occur.
@@ -122,7 +122,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: flo
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = python_ready(vectors).where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(usable)
+    whole = python_ready(vectors).where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).where(usable)
     whole = whole.select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"),
                          F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
     shards = stored(whole.select("vec_id", "vector").mapInArrow(_pack, PACKED), "vector-shards")
