@@ -2,10 +2,12 @@
 
 E-mail and network addresses, phone, card and social security numbers, names
 behind a title, and credentials are found by pattern.  Each distinct entity
-gets a stand-in derived from a secret key: of the same kind, format, script
-and (for given names) gender, and the same wherever the entity occurs.  All
-stand-ins are checked against each other and against the entities found, so
-two people never merge and nobody is renamed to someone in the corpus.
+gets a stand-in derived from a secret key: of the same kind, script and (for
+given names) gender.  A number in two spellings or a person under two titles
+is one entity, and its stand-in is written in the form found.  Given and
+family names have stand-ins of their own, so relatives keep a common name.
+All stand-ins are checked against each other and against the entities found,
+so two people never merge and nobody is renamed to someone in the corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ GIVEN_NAMES = {
     ("female", "cyrillic"): ["Анна", "Белла", "Вера", "Галина", "Дарья", "Ева", "Зоя", "Инна", "Кира", "Лидия", "Мария", "Ольга"],
 }
 
+LISTED_DRAWS = 3  # draws from the given names above before one is made up
 FORM_DRAWS = 12  # draws in an entity's own form before its stand-in gets longer
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -37,6 +40,7 @@ PHONE = "|".join([
     # with a leading zero: 030 1234567, 020 7946 0958, 01 23 45 67 89
     r"(?<![\w+]|[\w][.,:/-])0\d{1,4}(?:[ /-]\d{5,8}|(?:[ -]\d{3,4}){2}|(?<=\b0\d)(?:[ .-]\d{2}){4})(?!\w|[.,:/-]\d)",
 ])
+COUNTRY = r"\A\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"  # calling codes
 CARD = r"(?<![\w.-])[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
@@ -74,84 +78,130 @@ def _respell(value: Column, digest: Column) -> Column:
     return F.concat_ws("", F.transform(F.split(value, ""), other))
 
 
-def _other_card(value: Column, digest: Column) -> Column:
-    """A card number of the same issuer digit and grouping with a right check digit."""
-    body = F.transform(F.sequence(F.lit(0), F.lit(14)), lambda i: F.when(i == 0, F.substring(value, 1, 1).cast("int")).otherwise(_draw(digest, i, 10)))
+def _other_card(number: Column, digest: Column) -> Column:
+    """A card number of the same issuer digit with a right check digit."""
+    body = F.transform(F.sequence(F.lit(0), F.lit(14)), lambda i: F.when(i == 0, F.substring(number, 1, 1).cast("int")).otherwise(_draw(digest, i, 10)))
     doubled = F.transform(body, lambda d, i: F.when(i % 2 == 0, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d))
     total = F.aggregate(doubled, F.lit(0), lambda a, b: a + b)
-    digits = F.concat(F.concat_ws("", F.transform(body, lambda d: d.cast("string"))), ((10 - total % 10) % 10).cast("string"))
-    gap = F.regexp_extract(value, r"\A\d{4}([ -]?)", 1)
-    parts = [F.substring(digits, i, 4) for i in (1, 5, 9, 13)]
-    return F.concat(parts[0], *(x for part in parts[1:] for x in (gap, part)))
+    return F.concat(F.concat_ws("", F.transform(body, lambda d: d.cast("string"))), ((10 - total % 10) % 10).cast("string"))
 
 
-def _other_name(value: Column, digest: Column, family: Column) -> Column:
-    """Title, a given name of the same gender and script if there was one, and a family name."""
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
-    male = value.rlike(rf"\A(?:{MALE_TITLES})\b")
+def _made_up_name(name: Column, digest: Column, syllables: int) -> Column:
+    """A name of open syllables in the script of ``name``."""
+    def spelled(consonants: str, vowels: str) -> Column:
+        return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(syllables - 1)), lambda i: F.concat(
+            F.substring(F.lit(consonants), _draw(digest, i * 2, len(consonants)) + 1, F.lit(1)),
+            F.substring(F.lit(vowels), _draw(digest, i * 2 + 1, len(vowels)) + 1, F.lit(1)))))
 
-    def syllables(consonants: str, vowels: str) -> Column:
-        return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.concat(
-            F.substring(F.lit(consonants), _draw(family, i * 2, len(consonants)) + 1, F.lit(1)),
-            F.substring(F.lit(vowels), _draw(family, i * 2 + 1, len(vowels)) + 1, F.lit(1)))))
+    return F.initcap(F.when(name.rlike(r"\p{IsCyrillic}"), spelled("бвгдклмнрст", "аеиоу")).otherwise(spelled("bdfgklmnrstv", "aeiou")))
 
-    surname = F.initcap(F.when(cyrillic, syllables("бвгдклмнрст", "аеиоу")).otherwise(syllables("bdfgklmnrstv", "aeiou")))
-    given = F.lit("")
+
+def _other_given_name(name: Column, digest: Column, male: Column, attempt: Column) -> Column:
+    """A given name of the same gender and script: a listed one at first, then one with a fitting ending."""
+    cyrillic = name.rlike(r"\p{IsCyrillic}")
+    ending = F.when(cyrillic, F.when(male, "н").otherwise("на")).otherwise(F.when(male, "n").otherwise("na"))
+    given = F.concat(_made_up_name(name, digest, 3), ending)
     for (gender, script), names in GIVEN_NAMES.items():
-        fits = (male == F.lit(gender == "male")) & (cyrillic == F.lit(script == "cyrillic"))
+        fits = (male == F.lit(gender == "male")) & (cyrillic == F.lit(script == "cyrillic")) & (attempt < LISTED_DRAWS)
         given = F.when(fits, F.element_at(F.array(*map(F.lit, names)), _draw(digest, F.lit(9), len(names)) + 1)).otherwise(given)
-    words = F.split(value, " ")
-    return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), surname)
+    return given
 
 
-def _stand_in(key: str) -> Column:
-    """The stand-in of ``value``, of kind ``kind``, at its ``attempt``."""
-    value, attempt = F.col("value"), F.col("attempt").cast("string")
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D", "")
+
+
+def _phone_number(value: Column) -> Column:
+    """Calling code, if known, and digits of a phone number; North American numbers always have theirs."""
+    country = F.regexp_extract(value, COUNTRY, 0)
+    national = _digits(F.regexp_replace(value, rf"{COUNTRY}|\(0\)", ""))
+    american = (country == "") & national.rlike(r"\A1?[2-9]\d{9}\z")
+    return F.when(american, F.concat(F.lit("+1"), F.substring(national, -10, 10))).otherwise(F.concat(country, national))
 
-    def digest(part: Column) -> Column:
-        return F.sha2(F.concat_ws("|", F.lit(key), F.col("kind"), part, attempt), 512)
 
-    own = digest(value)
-    host = F.substring_index(value, "@", -1)
-    email = F.concat(_respell(F.substring_index(value, "@", 1), own), F.lit("@"),
+def _mentions(values: DataFrame) -> DataFrame:
+    """Each ``value`` with the ``entity`` it stands for; names also with ``given`` and its kind, if they have one."""
+    value, kind, words = F.col("value"), F.col("kind"), F.split("value", " ")
+    entity = (F.when(kind == "name", F.element_at(words, -1)).when(kind == "phone", _phone_number(value))
+              .when(kind == "card", _digits(value)).when(kind == "email", F.lower(value)).otherwise(value))
+    gender = F.when(value.rlike(rf"\A(?:{MALE_TITLES})\b"), "given, male").otherwise("given, female")
+    return values.select("value", _kind(value).alias("kind")).select(
+        "value", "kind", entity.alias("entity"), F.when((kind == "name") & (F.size(words) > 2), words[1]).alias("given"), gender.alias("given_kind"))
+
+
+def _stand_in(key: str) -> Column:
+    """The stand-in of ``entity``, of kind ``kind``, at its ``attempt``."""
+    entity, kind, attempt = F.col("entity"), F.col("kind"), F.col("attempt")
+    own = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, attempt.cast("string")), 512)
+    host = F.substring_index(entity, "@", -1)
+    email = F.concat(_respell(F.substring_index(entity, "@", 1), own), F.lit("@"),
                      _respell(F.substring_index(host, ".", 1), F.sha2(F.concat(F.lit(key), host), 512)), F.lit(".example.com"))
     address = F.concat_ws(".", *((_draw(own, F.lit(i), 254) + 1).cast("string") for i in range(4)))
-    country = F.regexp_extract(value, r"\A(\+\d{1,3}(?=[ .(-]))?", 0)
-    phone = F.concat(country, _respell(F.substring(value, F.length(country) + 1, F.length(value)), own))
-    access = F.concat(F.lit("AKIA"), _respell(F.substring(value, 5, 16), own))
-    drawn = (F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address)
-             .when(F.col("kind") == "phone", phone).when(F.col("kind") == "card", _other_card(value, own))
-             .when(F.col("kind") == "name", _other_name(value, own, digest(F.substring_index(value, " ", -1))))
-             .when(F.col("kind") == "access key", access).otherwise(_respell(value, own)))
+    country = F.regexp_extract(entity, COUNTRY, 0)
+    national = F.substring(entity, F.length(country) + 1, F.length(entity))
+    first = F.when(national.startswith("0"), "0").otherwise((_draw(own, F.lit(40), 8) + 2).cast("string"))
+    phone = F.concat(country, first, _respell(F.substring(national, F.lit(2), F.length(national)), own))
+    access = F.concat(F.lit("AKIA"), _respell(F.substring(entity, 5, 16), own))
+    drawn = (F.when(kind == "email", email).when(kind == "address", address).when(kind == "phone", phone)
+             .when(kind == "card", _other_card(entity, own)).when(kind == "name", _made_up_name(entity, own, 4))
+             .when(kind.startswith("given"), _other_given_name(entity, own, kind == "given, male", attempt))
+             .when(kind == "access key", access).otherwise(_respell(entity, own)))
     # forms with few members may run out; from then on the stand-in grows
-    longer = F.greatest(F.col("attempt") - FORM_DRAWS, F.lit(0))
+    longer = F.greatest(attempt - FORM_DRAWS, F.lit(0))
     return F.concat(drawn, F.substring(own, F.lit(1), longer))
 
 
 def stand_ins(entities: DataFrame, key: str) -> DataFrame:
-    """A stand-in for each distinct ``value`` of ``entities``, none of them shared or itself an entity.
+    """A stand-in for each distinct ``kind`` and ``entity``, none of them shared or itself an entity.
 
     A stand-in that clashes is drawn again; of several entities with one
-    stand-in, the first in order keeps it.
+    stand-in, the first in order keeps it.  Only given names may become names
+    that others have, as their family names differ.
 
-    Returns ``value``, ``kind`` and ``stand_in``.
+    Returns ``kind``, ``entity`` and ``stand_in``.
     """
-    drawn = entities.select("value").distinct().select("value", _kind(F.col("value")).alias("kind"), F.lit(0).alias("attempt"))
+    drawn = entities.select("kind", "entity").distinct().withColumn("attempt", F.lit(0))
     drawn = stored(drawn.withColumn("stand_in", _stand_in(key)), "stand-ins")
-    taken = drawn.select(F.col("value").alias("stand_in"), F.lit(True).alias("real"))
+    taken = drawn.where(~F.col("kind").startswith("given")).select(F.col("entity").alias("stand_in"), F.lit(True).alias("real")).distinct()
     while True:
-        owners = drawn.groupBy("stand_in").agg(F.min("value").alias("owner"))
+        owners = drawn.groupBy("stand_in").agg(F.min("entity").alias("owner"))
         checked = drawn.join(owners, "stand_in").join(taken, "stand_in", "left")
-        clash = (F.col("owner") != F.col("value")) | F.col("real").isNotNull()
-        checked = stored(checked.select("value", "kind", "attempt", "stand_in", clash.alias("clash")), "stand-ins")
+        real = F.col("real").isNotNull() & ~F.col("kind").startswith("given")
+        clash = (F.col("owner") != F.col("entity")) | (F.col("stand_in") == F.col("entity")) | real
+        checked = stored(checked.select("kind", "entity", "attempt", "stand_in", clash.alias("clash")), "stand-ins")
         if checked.where("clash").isEmpty():
-            return checked.select("value", "kind", "stand_in")
+            return checked.select("kind", "entity", "stand_in")
         again = F.when(F.col("clash"), F.col("attempt") + 1).otherwise(F.col("attempt"))
         redrawn = checked.withColumn("attempt", again).withColumn(
             "stand_in", F.when(F.col("clash"), _stand_in(key)).otherwise(F.col("stand_in")))
         drawn = stored(redrawn.drop("clash"), "stand-ins")
 
 
+def _written(value: Column, entity: Column, stand_in: Column, given: Column) -> Column:
+    """A stand-in in the form of ``value``: its title, spacing of digits, or capitals."""
+    start = F.length(F.regexp_extract(entity, COUNTRY, 0))
+    digits = F.substring(stand_in, start + 1, F.length(entity) - start)
+
+    def other(c: Column, i: Column) -> Column:
+        place = F.length(digits) - F.length(_digits(F.substring(value, i + 2, F.length(value))))
+        return F.when(c.rlike("[0-9]") & (place > 0), F.substring(digits, place, F.lit(1))).otherwise(c)
+
+    number = F.concat(F.concat_ws("", F.transform(F.split(value, ""), other)), F.substring(stand_in, F.length(entity) + 1, F.length(stand_in)))
+    return (F.when(F.col("kind") == "name", F.concat_ws(" ", F.substring_index(value, " ", 1), given, stand_in))
+            .when(F.col("kind").isin("phone", "card"), number)
+            .when((F.col("kind") == "email") & (value == F.upper(value)), F.upper(stand_in)).otherwise(stand_in))
+
+
+def replacements(values: DataFrame, key: str) -> DataFrame:
+    """``value`` and its ``replacement`` for each distinct value found in the texts."""
+    mentions = stored(_mentions(values.select("value").distinct()), "mentions")
+    given = mentions.where("given IS NOT NULL").select(F.col("given_kind").alias("kind"), F.col("given").alias("entity"))
+    found = stand_ins(mentions.select("kind", "entity").unionByName(given), key)
+    names = found.select(F.col("kind").alias("given_kind"), F.col("entity").alias("given"), F.col("stand_in").alias("other_given"))
+    both = mentions.join(found, ["kind", "entity"]).join(names, ["given_kind", "given"], "left")
+    return both.select("value", _written(F.col("value"), F.col("entity"), F.col("stand_in"), F.col("other_given")).alias("replacement"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every document with its personal data replaced.
 
@@ -171,8 +221,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # equal texts share one look-up table, so a text copied often is looked up once
     inside = texts.select("content", F.explode(F.when(likely, found)).alias("value")).distinct()
     inside = stored(inside, "entities")
-    tables = inside.join(stand_ins(inside, key), "value").groupBy("content").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("table"))
+    tables = inside.join(replacements(inside, key), "value").groupBy("content").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "replacement"))).alias("table"))
     pieces = F.zip_with(F.split("text", ENTITY, -1), found, lambda part, value: F.concat(
         part, F.coalesce(F.try_element_at(F.col("table"), value), F.lit(""))))
     # the same plan at any size: the tables grow with the corpus

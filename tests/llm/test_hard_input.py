@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,35 @@ def test_values_without_letters_and_forms_that_run_out(spark):
     assert len({rows[i] for i in range(1, 27)}) == 26 and not {rows[i] for i in range(1, 27)} & set(texts)
 
 
+def test_one_entity_in_several_forms_has_one_stand_in(spark):
+    # invented people and numbers
+    people = ["Mrs. Ida Bell", "Ms. Ida Bell", "Miss Ida Bell", "Mrs. Bell", "Mr. Carl Bell", "Miss Ida Ford"]
+    phones = ["212-555-0100", "(212) 555-0100", "+1 212 555 0100", "1.212.555.0100"]
+    others = ["+49 (0)30 1234567", "+49 30 1234567", "+49301234567"]
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111"]
+    texts = people + phones + others + cards + ["ida@bell.example.org", "IDA@BELL.EXAMPLE.ORG"]
+    docs = spark.createDataFrame([(i, f"Note {text}, then.") for i, text in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r.text[5:-7] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    got = [rows[i] for i in range(len(texts))]
+    names = [name.split() for name in got[:6]]
+    assert [n[0] for n in names] == ["Mrs.", "Ms.", "Miss", "Mrs.", "Mr.", "Miss"]
+    assert names[0][1:] == names[1][1:] == names[2][1:] and names[5][1] == names[0][1] not in ("Ida", names[4][1])
+    assert {n[-1] for n in names[:5]} == {names[0][2]} and names[5][2] not in ("Bell", "Ford", names[0][2])
+    digits = ["".join(c for c in text if c.isdigit()) for text in got]
+    assert len({d[-10:] for d in digits[6:10]}) == 1 and digits[6] != "2125550100"
+    assert [re.sub(r"\d", "0", text) for text in got[6:15]] == [re.sub(r"\d", "0", text) for text in texts[6:15]]
+    assert len({d[-9:] for d in digits[10:13]}) == 1 and all(d.startswith("49") for d in digits[10:13])
+    assert digits[13] == digits[14] != "4111111111111111"
+    assert got[15] == got[16].lower() != texts[15]
+
+
+def test_many_given_names_stay_apart(spark):
+    names = [a + b for a in ("An", "Be", "Co", "Du") for b in ("na", "lo", "ri", "tu", "me", "so", "ka", "vi")]  # made up for the test
+    docs = spark.createDataFrame([(i, f"Mr. {name} Bell") for i, name in enumerate(names)], "doc_id long, text string")
+    rows = [r.text for r in surrogates.replace_personal_data(docs, "key").collect()]
+    assert len(set(rows)) == len(names) and len({r.split()[2] for r in rows}) == 1
+
+
 def test_toxicity_from_confirmed_examples_only(spark):
     rng = random.Random(1)
     plain, rude = [f"word{i}" for i in range(300)], [f"slur{i}" for i in range(12)]
