@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewire.operators import cells, devices, ingest, losses, offsets, revenue, sessions, snapshots, traffic
+from ridewire.operators import cells, devices, drift, ingest, losses, offsets, revenue, sessions, snapshots, traffic
 from ridewire.session import apply_job_conf, new_run_dir
 from ridewire.sources.tables import read_table, spread_for_cpu
 
@@ -257,6 +257,10 @@ def reject_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
     return ingest.reject_rate_per_minute(_payloads(spark, base))
 
 
+def payload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    return drift.payload_schema_drift(_payloads(spark, base))
+
+
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return ingest.duplicate_deliveries(_messages(spark, base))
 
