@@ -45,9 +45,18 @@ def is_blank(text: Column | str) -> Column:
     return F.regexp_like(_c(text), F.lit(r"^[ \t\n\r]*$"))
 
 
+# a number or literal at the start of a text, whatever follows it
+BARE_VALUE = r"\A[ \t\n\r]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)"
+
+
 def parse_variant(text: Column | str) -> Column:
-    """The payload's first JSON value as a variant; null when not well-formed."""
-    return F.try_parse_json(_c(text))
+    """The payload's first JSON value as a variant; null when not well-formed.
+
+    The parser wants white space behind a bare number or literal, so such a
+    value is cut out first.
+    """
+    bare = F.regexp_like(_c(text), F.lit(r"\A[ \t\n\r]*[-0-9tfn]"))
+    return F.try_parse_json(F.when(bare, F.regexp_extract(_c(text), BARE_VALUE, 1)).otherwise(_c(text)))
 
 
 def is_wellformed(text: Column | str) -> Column:

@@ -359,3 +359,14 @@ def test_permissive_reading_matches_python_over_the_topic(spark, sf01, folder):
             if not _same_value(got[name], value):
                 bad.append((name, bytes(row.value or b"")[:100], got[name], value))
     assert not bad, bad[:5]
+
+
+def test_whatever_follows_a_bare_value_is_ignored(spark):
+    # made up for the test
+    texts = {"12abc": "12", " -0.5e1x": "-5", "truest": "true", "null,": "null", "012": "0", "1.": "1", "7 8": "7", "-": None, "nul": None, "+1": None, "": None}
+    rows = [(t.encode(), "test", 0, i) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    kept = {r.value_text for r in ingest.filter_wellformed_json(messages).collect()}
+    assert kept == {t for t, value in texts.items() if value}
+    found = {r.offset: float(r.json_text) for r in ingest.reserialize_json(messages).collect() if r.json_text[0] in "-0123456789"}
+    assert found == {i: float(v) for i, (t, v) in enumerate(texts.items()) if v and v[0] in "-0123456789"}
