@@ -1,8 +1,9 @@
 """Near-duplicate classes by consistent weighted sampling.
 
 Texts are compared by the weighted Jaccard similarity of their five-word
-shingles, weighted by TF-IDF, so boilerplate shared by many documents hardly
-counts.  Improved consistent weighted sampling (Ioffe, 2010) gives every text
+shingles.  The weights are damped TF-IDF: the rarest shingle counts a tenth
+more than one found everywhere, so texts that share four fifths of their
+wording are near-duplicates even if many others share it too.  Improved consistent weighted sampling (Ioffe, 2010) gives every text
 samples that two texts share with a probability equal to their similarity.
 Texts that agree in a whole band of samples are compared in full.
 
