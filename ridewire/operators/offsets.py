@@ -2,20 +2,20 @@
 
 Commit logs are small next to the topic, but the jobs still aggregate them
 with map-side-combinable ``max`` over ordered structs rather than ranking
-rows.  The per-partition tables (one row per topic partition, or per group
-and partition) are broadcast into joins with the message table once their
-row count is checked (``sizing.broadcast_if_small``), so the message table
-is not shuffled for those joins.
+rows.  Backlogs are counted on bitmaps of the offsets present, so neither the
+messages nor their offsets are shuffled or joined with the groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewire.functions import timefn
 from ridewire.operators.sizing import broadcast_if_small
 
 RIDE_TOPIC = "test"
+BLOCK_OFFSETS = 32_768  # bits in a bitmap of Spark's bitmap functions
 
 
 def consumer_resume_positions(commits: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _resume_table(
     committed = consumer_resume_positions(commits.where(F.col("topic") == F.lit(topic))).select(
         "group_id", "partition", F.col("offset").alias("committed")
     )
-    pairs = broadcast_if_small(groups).crossJoin(broadcast_if_small(bounds))
+    pairs = broadcast_if_small(groups).crossJoin(bounds)
     return pairs.join(committed, ["group_id", "partition"], "left").select(
         "group_id",
         F.lit(topic).alias("topic"),
@@ -68,32 +68,50 @@ def _resume_table(
     )
 
 
+def _offset_blocks(messages: DataFrame) -> DataFrame:
+    """The distinct offsets of each partition, as one bitmap per block of ``BLOCK_OFFSETS``."""
+    place = F.col("offset") + 1  # the bitmap functions number places from 1
+    return messages.groupBy("partition", (F.bitmap_bucket_number(place) - 1).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("present")
+    )
+
+
+def _present_from(present: Column, place: Column) -> Column:
+    """Offsets in a block's bitmap at or above ``place``."""
+    byte = F.call_function("div", place, F.lit(8)).cast("int")
+    own = F.conv(F.hex(F.substring(present, byte + 1, F.lit(1))), 16, 10).cast("int")
+    rest = F.bitmap_count(F.substring(present, byte + 2, F.lit(BLOCK_OFFSETS // 8)))
+    return rest + F.bit_count(F.call_function("shiftright", own, F.pmod(place, F.lit(8)).cast("int")))
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame, topic: str = RIDE_TOPIC) -> DataFrame:
     """Per group and partition: resume offset, end offset, lag and unread messages.
 
     ``unread_messages`` counts distinct offsets at or above the resume
-    position.  Positions are deduplicated once, then each is matched to the
-    (broadcast) resume positions of its partition and counted with a
-    map-side partial aggregate.
+    position.  Each scan task turns its offsets into bitmaps, so the shuffle
+    carries 4 KB per block of offsets.  Resume positions then take their place
+    among a partition's blocks, and one pass from the end adds up what follows.
     """
-    bounds = partition_bounds(messages, topic)
+    of_topic = messages.where(F.col("topic") == F.lit(topic))
     groups = commits.select("group_id").distinct()
-    resume = broadcast_if_small(_resume_table(commits, bounds, groups, topic))
-    positions = messages.where(F.col("topic") == F.lit(topic)).select("partition", "offset").distinct()
-    unread = (
-        positions.join(resume.select("group_id", "partition", "resume_offset"), "partition")
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .groupBy("group_id", "partition")
-        .agg(F.count(F.lit(1)).alias("unread_messages"))
-    )
-    return resume.join(unread, ["group_id", "partition"], "left").select(
+    resume = _resume_table(commits, partition_bounds(messages, topic), groups, topic)
+    # a position before offset 0 leaves everything unread
+    start = F.greatest(F.col("resume_offset"), F.lit(0))
+    marks = resume.withColumn("block", timefn.floor_div(start, BLOCK_OFFSETS))
+    rows = marks.unionByName(_offset_blocks(of_topic), allowMissingColumns=True)
+    from_end = Window.partitionBy("partition").orderBy(F.desc("block"))
+    later = F.sum(F.bitmap_count("present")).over(from_end.rangeBetween(Window.unboundedPreceding, -1))
+    own = F.max("present").over(Window.partitionBy("partition", "block"))
+    counted = rows.withColumn("later", later).withColumn("own", own).where(F.col("topic").isNotNull())
+    within = _present_from(F.col("own"), F.pmod(start, F.lit(BLOCK_OFFSETS)))
+    return counted.select(
         "group_id",
         "topic",
         "partition",
         "resume_offset",
         "end_offset",
         (F.col("end_offset") - F.col("resume_offset")).alias("lag"),
-        F.coalesce(F.col("unread_messages"), F.lit(0)).cast("bigint").alias("unread_messages"),
+        (F.coalesce("later", F.lit(0)) + F.coalesce(within, F.lit(0))).cast("bigint").alias("unread_messages"),
     )
 
 

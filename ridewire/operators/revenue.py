@@ -9,9 +9,6 @@ pane.  That replaces copying every input row into every window.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,26 +110,21 @@ def late_revenue_correction(
         "live_revenue", "live_points", "revenue", "points")
 
 
-def _arrival_blocks(rows: DataFrame, arrival_us: str, rows_per_block: int) -> tuple[DataFrame, int]:
-    """Tag rows with contiguous arrival-time blocks of roughly equal size;
-    return the tagged rows and the number of blocks.
+def _latest_before(rows: DataFrame, block_us: int) -> DataFrame:
+    """Per arrival time ``arr_us``: the latest event time of all strictly earlier arrivals.
 
-    Block bounds are approximate arrival quantiles (a bounded list on the
-    driver), so a burst of arrivals splits across blocks instead of
-    landing in one task.  Equal arrival times always share a block.
+    Arrival times are reduced to one row each first, however many points share
+    one.  The running maximum is taken within short blocks of arrival time, and
+    one row per block carries it from block to block.
     """
-    total = rows.count()
-    n_blocks = max(1, math.ceil(total / max(1, rows_per_block)))
-    bounds = []
-    if n_blocks > 1:
-        probs = [i / n_blocks for i in range(1, n_blocks)]
-        bounds = sorted(set(rows.approxQuantile(arrival_us + "_d", probs, 1.0 / (4 * n_blocks))))
-    if not bounds:
-        return rows.withColumn("block", F.lit(0)).drop(arrival_us + "_d"), 1
-    splits = [-math.inf] + bounds + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=arrival_us + "_d", outputCol="block_d")
-    tagged = bucketizer.transform(rows).withColumn("block", F.col("block_d").cast("int"))
-    return tagged.drop("block_d", arrival_us + "_d"), len(splits) - 1
+    arrivals = rows.groupBy("arr_us").agg(F.max("ts_us").alias("latest"))
+    arrivals = arrivals.withColumn("block", timefn.bucket(F.col("arr_us"), block_us))
+    before = Window.partitionBy("block").orderBy("arr_us").rowsBetween(Window.unboundedPreceding, -1)
+    within = arrivals.withColumn("within", F.max("latest").over(before))
+    blocks = rows.groupBy(timefn.bucket(F.col("arr_us"), block_us).alias("block")).agg(F.max("ts_us").alias("latest"))
+    carried = F.max("latest").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    carry = blocks.select("block", carried.alias("carry"))
+    return within.join(carry, "block").select("arr_us", F.greatest("within", "carry").alias("latest"))
 
 
 def late_points_report(
@@ -140,7 +132,7 @@ def late_points_report(
     watermark_us: int = WATERMARK_60S_US,
     length_us: int = WINDOW_60S_US,
     slide_us: int = SLIDE_10S_US,
-    rows_per_block: int = 4_000_000,
+    block_us: int = SLIDE_10S_US,
 ) -> DataFrame:
     """Points that reach the stream too late for some of their revenue windows.
 
@@ -148,11 +140,8 @@ def late_points_report(
     largest event time among rows that arrived strictly earlier, minus the
     delay.  A window is closed to the row when it ends at or before that
     watermark; a row with all of its windows closed is lost entirely.
-
-    The running maximum is computed without a global ordering: arrival
-    blocks of bounded size each compute their own running maximum, and a
-    carry-in from all earlier blocks (one row per block, broadcast) makes
-    it global.
+    ``block_us`` is the arrival time that one step of the running maximum
+    covers; it does not change the result.
     """
     n_windows = timefn.panes_per_window(length_us, slide_us)
     rows = points.where(F.col("timestamp").isNotNull()).select(
@@ -162,35 +151,15 @@ def late_points_report(
         "arrival_ts",
         timefn.micros("timestamp").alias("ts_us"),
         timefn.micros("arrival_ts").alias("arr_us"),
-        timefn.micros("arrival_ts").cast("double").alias("arr_us_d"),
     )
-    blocked, n_blocks = _arrival_blocks(rows, "arr_us", rows_per_block)
-    earlier = Window.partitionBy("block").orderBy("arr_us").rangeBetween(Window.unboundedPreceding, -1)
-    with_wm = blocked.withColumn("within", F.max("ts_us").over(earlier))
-    if n_blocks > 1:
-        carry = (
-            blocked.groupBy("block")
-            .agg(F.max("ts_us").alias("block_max"))
-            .withColumn(
-                "carry",
-                F.max("block_max").over(
-                    Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-            )
-            .select("block", "carry")
-        )
-        with_wm = with_wm.join(F.broadcast(carry), "block")
-    else:
-        with_wm = with_wm.withColumn("carry", F.lit(None).cast("bigint"))
-    wm_us = F.greatest(F.col("within"), F.col("carry")) - F.lit(watermark_us)
+    met = rows.join(_latest_before(rows, block_us), "arr_us").withColumn("wm_us", F.col("latest") - F.lit(watermark_us))
     pane = timefn.bucket(F.col("ts_us"), slide_us)
     last_closed_start = timefn.bucket(F.col("wm_us") - F.lit(length_us), slide_us)
     closed = F.least(
         F.greatest(last_closed_start - pane + F.lit(n_windows), F.lit(0)), F.lit(n_windows)
     )
     return (
-        with_wm.withColumn("wm_us", wm_us)
-        .where(F.col("wm_us").isNotNull())
+        met.where(F.col("wm_us").isNotNull())
         .withColumn("closed_windows", closed.cast("int"))
         .where(F.col("closed_windows") > 0)
         .select(
