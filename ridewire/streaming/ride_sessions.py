@@ -25,12 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ridewire.functions import timefn
 from ridewire.functions.ordering import PICKUP
@@ -58,14 +57,8 @@ PARTIAL = T.StructType(
     ]
 )
 
-STATE = T.StructType(
-    [
-        T.StructField("latitude", T.FloatType()),
-        T.StructField("longitude", T.FloatType()),
-        T.StructField("start_ms", T.LongType()),
-        T.StructField("end_ms", T.LongType()),
-    ]
-)
+# start, end and deadline in milliseconds, and the key of the point the session is placed at
+STATE = "start_ms long, end_ms long, deadline_ms long, k long, lat_v double, lon_cls int, lon_v double"
 
 
 def _class(c: str) -> F.Column:
@@ -94,13 +87,6 @@ def _coordinate(cls: int, value: float):
     return None if cls == 2 else (float("nan") if cls == 1 else float(value))
 
 
-def _location(row: pd.Series, prefix: str) -> tuple:
-    """(latitude, longitude) of a candidate point, read back from its key."""
-    lat = _coordinate(int(row[f"{prefix}k"]) & 3, row[f"{prefix}lat_v"])
-    lon = _coordinate(int(row[f"{prefix}lon_cls"]), row[f"{prefix}lon_v"])
-    return lat, lon
-
-
 def _firsts(rows: pd.DataFrame, prefix: str) -> pd.DataFrame:
     """First row per session by the point order, with its key columns."""
     cols = [f"{prefix}{k}" for k in KEY_FIELDS]
@@ -141,77 +127,58 @@ def fold_rides(inputs: DataFrame) -> DataFrame:
     return inputs.mapInPandas(fold_partitions, PARTIAL)
 
 
-def _first_index(parts: pd.DataFrame, prefix: str) -> int:
-    """Row position of the smallest point key among ``parts`` (lexicographic)."""
-    keys = [parts[f"{prefix}{k}"].to_numpy() for k in reversed(KEY_FIELDS)]
-    return int(np.lexsort(keys)[0])
+def _first_place(parts: list[Row], prefix: str) -> tuple | None:
+    """Key of the first point among partial rows, None when none has one."""
+    keys = [tuple(p[f"{prefix}{f}"] for f in KEY_FIELDS) for p in parts if p[f"{prefix}ts"] is not None]
+    return min(keys, default=None)
 
 
-def _fold_one(parts: pd.DataFrame) -> dict:
-    """Merge one session's partial rows into a single summary."""
-    out = {"min_us": parts["min_us"].min(), "max_us": parts["max_us"].max()}
-    out["first"] = _location(parts.iloc[_first_index(parts, "f_")], "f_")
-    picks = parts[parts["p_ts"].notna()]
-    out["pickup"] = _location(picks.iloc[_first_index(picks, "p_")], "p_") if len(picks) else None
-    return out
-
+class RideSession(StatefulProcessor):
+    """The open session of each ride.
 
-def _coordinates(*values) -> pd.arrays.FloatingArray:
-    """A float column that keeps NaN apart from null (a plain float column
-    would turn NaN into null on its way to Spark)."""
-    data = np.array([np.nan if v is None else v for v in values], dtype="float32")
-    return pd.arrays.FloatingArray(data, np.array([v is None for v in values]))
+    A ride has one timer at a time.  Input only moves the session's deadline; a
+    timer that fires before the deadline is set anew for it.
+    """
 
+    def __init__(self, timeout_ms: int):
+        self.timeout_ms = timeout_ms
 
-def _snapshot(session_id: str, lat, lon, start_ms: int, end_ms: int, expired: bool) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "sessionId": [session_id],
-            "latitude": _coordinates(lat),
-            "longitude": _coordinates(lon),
-            "startTimestamp": [int(start_ms)],
-            "durationMs": [int(end_ms) - int(start_ms)],
-            "expired": [expired],
-        }
-    )
-
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.session = handle.getValueState("session", STATE)
 
-def _value(v):
-    """A coordinate as a float (NaN kept), or None when it is null."""
-    return None if v is None or v is pd.NA else float(v)
+    def _snapshot(self, ride: str, session: tuple, expired: bool = False) -> Row:
+        start_ms, end_ms, _, k, lat, lon_class, lon = session
+        return Row(sessionId=ride, latitude=_coordinate(k & 3, lat), longitude=_coordinate(lon_class, lon),
+                   startTimestamp=start_ms, durationMs=end_ms - start_ms, expired=expired)
 
-
-def make_session_step(timeout_ms: int):
-    """The state function for ``applyInPandasWithState`` with a ``timeout_ms``
-    processing-time timeout."""
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        session_id = key[0]
-        if state.hasTimedOut:
-            lat, lon, start_ms, end_ms = state.get
-            state.remove()
-            yield _snapshot(session_id, lat, lon, start_ms, end_ms, True)
-            return
-        parts = [c for c in chunks if len(c)]
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        parts = list(rows)
         if not parts:
             return
-        batch = _fold_one(parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True))
-        batch_start = int(batch["min_us"]) // 1000
-        batch_end = int(batch["max_us"]) // 1000
-        if state.exists:
-            lat, lon, start_ms, end_ms = state.get
-            if batch["pickup"] is not None:
-                lat, lon = (_value(v) for v in batch["pickup"])
-            end_ms = max(int(end_ms), batch_end)
+        deadline = timerValues.getCurrentProcessingTimeInMs() + self.timeout_ms
+        start_ms, end_ms = min(p.min_us for p in parts) // 1000, max(p.max_us for p in parts) // 1000
+        pickup = _first_place(parts, "p_")
+        known = self.session.get()
+        if known is None:
+            place = (pickup or _first_place(parts, "f_"))[1:]
+            self.handle.registerTimer(deadline)
         else:
-            chosen = batch["pickup"] if batch["pickup"] is not None else batch["first"]
-            lat, lon = (_value(v) for v in chosen)
-            start_ms, end_ms = batch_start, batch_end
-        state.update((lat, lon, int(start_ms), int(end_ms)))
-        state.setTimeoutDuration(timeout_ms)
-        yield _snapshot(session_id, lat, lon, start_ms, end_ms, False)
-
-    return step
+            start_ms, end_ms = known[0], max(known[1], end_ms)
+            place = pickup[1:] if pickup else tuple(known)[3:]
+        session = (start_ms, end_ms, deadline, *place)
+        self.session.update(session)
+        yield self._snapshot(key[0], session)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        session = self.session.get()
+        if session is None:
+            return
+        if session[2] > timerValues.getCurrentProcessingTimeInMs():
+            self.handle.registerTimer(session[2])
+            return
+        self.session.clear()
+        yield self._snapshot(key[0], tuple(session), expired=True)
 
 
 def ride_session_updates(rides: DataFrame, timeout: str = "45 seconds") -> DataFrame:
@@ -219,10 +186,4 @@ def ride_session_updates(rides: DataFrame, timeout: str = "45 seconds") -> DataF
     timeout_ms = timefn.duration_micros(timeout) // 1000
     ship_package(rides.sparkSession)
     partials = fold_rides(session_inputs(rides))
-    return partials.groupBy("sessionId").applyInPandasWithState(
-        make_session_step(timeout_ms),
-        outputStructType=SESSION_UPDATE,
-        stateStructType=STATE,
-        outputMode="update",
-        timeoutConf="ProcessingTimeTimeout",
-    )
+    return partials.groupBy("sessionId").transformWithState(RideSession(timeout_ms), SESSION_UPDATE, "Update", "ProcessingTime")
