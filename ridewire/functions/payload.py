@@ -154,6 +154,13 @@ def _reads_as_text(text: Column | str, field: str, start: str) -> Column:
     return F.regexp_like(_c(text), F.lit(rf"""(?s){key}["']{start}(?!.*{key})"""))
 
 
+def _as_written(text: Column | str, field: str, value: Column) -> Column:
+    """``value`` read from a number, spelled as in the payload: the reader turns 1.50 into 1.5."""
+    literal = F.regexp_extract(_c(text), rf"""(?s).*["']{field}["']\s*:\s*(-?[0-9][0-9.eE+-]*)""", 1)
+    same = literal.try_cast("double") == F.btrim(value, F.lit('"')).try_cast("double")
+    return F.when(F.regexp_like(value, F.lit(r"""\A(?:-?[0-9][0-9.E+-]*|"-?Infinity")\z""")) & same, literal).otherwise(value)
+
+
 def permissive_fields(text: Column | str, schema: T.StructType = PERMISSIVE_RIDE) -> list[Column]:
     """Columns of the permissive reading, from one generator so that filters do not repeat the parse.
 
@@ -169,6 +176,8 @@ def permissive_fields(text: Column | str, schema: T.StructType = PERMISSIVE_RIDE
             elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
                 special = F.isnan(value) | (F.abs(value) == float("inf"))
                 value = F.when(~special | ~_reads_as_text(text, f.name, r"[+-]?(?:NaN|Inf|INF)"), value)
+            elif isinstance(f.dataType, T.StringType):
+                value = _as_written(text, f.name, value)
             found.append(value.alias(f.name))
         return F.struct(*found)
 

@@ -3,9 +3,8 @@
 Each function takes a session and the folder holding the tables
 (``<base>/<table>.parquet``), reads what it needs and returns the job's
 result as a DataFrame.  Most return it unexecuted; a few run small jobs
-first: ``late_points_report`` sizes its arrival blocks, the consumer
-reports store and count their small side tables before broadcasting them,
-and ``rows_to_json_lines`` writes its text folder.  Reads are plain
+first: the consumer reports store and count their small side tables before
+broadcasting them, and ``rows_to_json_lines`` writes its text folder.  Reads are plain
 Parquet scans, so filters and column choices reach the scan.
 """
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridewire.operators import cells, devices, drift, ingest, losses, offsets, revenue, sessions, snapshots, traffic
 from ridewire.session import apply_job_conf, new_run_dir
-from ridewire.sources.tables import read_table, spread_for_cpu
+from ridewire.sources.tables import read_table
 
 
 def _points(spark: SparkSession, base: str) -> DataFrame:
@@ -27,11 +26,6 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "topic_messages")
 
 
-def _payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Topic messages for jobs that parse every payload (CPU-bound)."""
-    return spread_for_cpu(_messages(spark, base), "partition", "offset")
-
-
 def _updates(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "session_updates")
 
@@ -210,7 +204,7 @@ def unread_messages(spark: SparkSession, base: str, group: str = "session-app")
 # Topic payloads -------------------------------------------------------------
 
 def decode_payload(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.decode_payload(_payloads(spark, base))
+    return ingest.decode_payload(_messages(spark, base))
 
 
 def drop_null_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -218,27 +212,27 @@ def drop_null_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_wellformed_json(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.filter_wellformed_json(_payloads(spark, base))
+    return ingest.filter_wellformed_json(_messages(spark, base))
 
 
 def parse_json_dynamic(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.parse_json_dynamic(_payloads(spark, base))
+    return ingest.parse_json_dynamic(_messages(spark, base))
 
 
 def reserialize_json(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.reserialize_json(_payloads(spark, base))
+    return ingest.reserialize_json(_messages(spark, base))
 
 
 def strict_ride_records(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.strict_ride_records(_payloads(spark, base))
+    return ingest.strict_ride_records(_messages(spark, base))
 
 
 def payload_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.payload_rejects(_payloads(spark, base))
+    return ingest.payload_rejects(_messages(spark, base))
 
 
 def permissive_ride_records(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.permissive_ride_records(_payloads(spark, base))
+    return ingest.permissive_ride_records(_messages(spark, base))
 
 
 def keyed_rides(spark: SparkSession, base: str) -> DataFrame:
@@ -250,15 +244,15 @@ def session_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_record_dump(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.valid_record_dump(_payloads(spark, base))
+    return ingest.valid_record_dump(_messages(spark, base))
 
 
 def reject_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.reject_rate_per_minute(_payloads(spark, base))
+    return ingest.reject_rate_per_minute(_messages(spark, base))
 
 
 def payload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
-    return drift.payload_schema_drift(_payloads(spark, base))
+    return drift.payload_schema_drift(_messages(spark, base))
 
 
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -266,4 +260,4 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typed_points(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.typed_points(_payloads(spark, base))
+    return ingest.typed_points(_messages(spark, base))

@@ -29,8 +29,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     p.add_argument("--bootstrap-servers")
     p.add_argument("--files", help="captured message files, when no broker is given")
-    p.add_argument("--spread", action="store_true",
-                   help="spread each batch of captured files over the cores (few large files)")
     p.add_argument("--topic", default="test")
     p.add_argument("--out-topic")
     p.add_argument("--run-dir", required=True, help="shared folder for checkpoint and sinks")
@@ -53,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"ridewire-{args.job}")
     source = live.TopicInput(
-        args.topic, args.bootstrap_servers, args.files, args.spread, args.max_per_trigger,
+        args.topic, args.bootstrap_servers, args.files, args.max_per_trigger,
         args.group_id, args.starting_offsets)
     trigger = live.DRAIN if args.drain else {"processingTime": args.trigger}
     durations = {k: v for k, v in (("window", args.window), ("watermark", args.watermark)) if v}

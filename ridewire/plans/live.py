@@ -46,7 +46,6 @@ class TopicInput:
     topic: str = RIDE_TOPIC
     bootstrap_servers: str | None = None
     files: str | None = None
-    spread: bool = False
     max_per_trigger: int | None = None
     group_id: str | None = None
     starting_offsets: str = "earliest"
@@ -55,13 +54,13 @@ class TopicInput:
         apply_job_conf(spark)
         return topic_stream(
             spark, self.topic, self.bootstrap_servers, self.files, self.starting_offsets, self.group_id,
-            max_per_trigger=self.max_per_trigger, spread=self.spread,
+            max_per_trigger=self.max_per_trigger,
         )
 
 
 def _stored_topic(base: str) -> TopicInput:
-    """The stored topic table as a replay; it is one file, so batches are spread."""
-    return TopicInput(files=table_path(base, "topic_messages"), spread=True)
+    """The stored topic table as a replay."""
+    return TopicInput(files=table_path(base, "topic_messages"))
 
 
 def _read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:

@@ -27,18 +27,3 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType = WIRE_RI
     """
     lines = spark.read.text(path)
     return lines.select(F.col("value").alias("line"), *permissive_fields("value", schema))
-
-
-def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
-    """At least one partition per core for CPU-heavy per-row work (JSON).
-
-    A large input already scans into many more splits than cores and is
-    left alone; only an input coarser than the cluster (a few big files
-    with few row groups) is hash-spread on ``keys`` before the heavy work.
-    Hashing on a key, unlike round-robin, sends each row to the same task
-    when a lost task is recomputed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)

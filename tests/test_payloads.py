@@ -346,6 +346,17 @@ def test_permissive_reading_takes_no_bare_times_or_quoted_numbers(spark):
     ]
 
 
+def test_permissive_reading_keeps_numbers_as_written(spark):
+    # made up for the test
+    cases = {
+        '{"ride_id": 1.50}': "1.50", '{"ride_id": 7}': "7", '{"ride_id": -2.0e3, "point_idx": 1}': "-2.0e3",
+        '{"ride_id": "1.5"}': "1.5", '{"ride_id": 1.50, "ride_id": 2.00}': "2.00", '{"ride_id": 2.50, "ride_id": "x"}': "x",
+        '{"ride_id": 12345678901234567890.10}': "12345678901234567890.10", '{"ride_id": true}': "true", '{"ride_id": 1e400}': "1e400",
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r.text: r.ride_id for r in df.select("text", *payload.permissive_fields("text")).collect()} == cases
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_permissive_reading_matches_python_over_the_topic(spark, sf01, folder):
     base = os.path.join(os.path.dirname(sf01), folder)

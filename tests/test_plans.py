@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import pytest
 
-from ridewire.operators import revenue
 from ridewire.plans import batch
 
 
@@ -65,21 +64,16 @@ def _single_partition_inputs_are_aggregated(plan: str) -> None:
             assert "Aggregate" in child or "TakeOrdered" in child, (line, child)
 
 
-@pytest.mark.parametrize("name", [n for n in POINT_JOBS if n != "late_points_report"] + ["top_pickup_cells"])
+@pytest.mark.parametrize("name", POINT_JOBS + ["top_pickup_cells", "consumer_lag"])
 def test_no_task_receives_all_rows(spark, sf001, name):
     _single_partition_inputs_are_aggregated(_plan(getattr(batch, name)(spark, sf001)))
 
 
-def test_watermark_report_windows_per_arrival_block(spark, sf001):
-    points = spark.read.parquet(f"{sf001}/ride_points.parquet")
-    plan = _plan(revenue.late_points_report(points, rows_per_block=200))
-    _single_partition_inputs_are_aggregated(plan)
-    assert "hashpartitioning(block" in plan
-
-
 @pytest.mark.parametrize(
     "name", ["strict_ride_records", "payload_rejects", "parse_json_dynamic", "reserialize_json", "reject_rate_per_minute"],
 )
 def test_payload_jobs_parse_each_message_once(spark, sf001, name):
     plan = _plan(getattr(batch, name)(spark, sf001))
     assert plan.count("parseJson") == 1, plan
+    below = plan[plan.index("parseJson"):]
+    assert "Exchange" not in below, below

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewire.functions import grid
-from ridewire.operators import cells, devices, revenue, sessions
+from ridewire.operators import cells, devices, offsets, revenue, sessions
 from ridewire.schemas import RIDE_POINT
 from ridewire.streaming import ride_sessions
 
@@ -136,66 +136,64 @@ def test_session_replay_by_arrival_trace(spark):
     ]
 
 
-class FakeState:
-    """Stands in for Spark's GroupState in unit tests of the state function."""
+class FakeHandle:
+    """Stands in for Spark's state and timers in unit tests; it is its own clock."""
 
     def __init__(self):
-        self.value = None
-        self.timed_out = False
-        self.timeout = None
-
-    @property
-    def hasTimedOut(self):
-        return self.timed_out
+        self.value, self.timers, self.now = None, [], 1_000
 
-    @property
-    def exists(self):
-        return self.value is not None
+    def getValueState(self, name, schema):
+        return self
 
-    @property
     def get(self):
         return self.value
 
-    def update(self, v):
-        self.value = v
+    def update(self, value):
+        self.value = value
 
-    def remove(self):
+    def clear(self):
         self.value = None
 
-    def setTimeoutDuration(self, ms):
-        self.timeout = ms
+    def registerTimer(self, ms):
+        self.timers.append(ms)
+
+    def getCurrentProcessingTimeInMs(self):
+        return self.now
 
 
 def _inputs(spark, events):
     df = points_df(spark, [("r1", i, c, c, t, 0.0, s, t) for i, (t, s, c) in enumerate(events)])
     rides = df.select("ride_id", "point_idx", "latitude", "longitude", "meter_increment", "timestamp", "ride_status")
-    return ride_sessions.session_inputs(rides).toPandas()
+    return ride_sessions.session_inputs(rides)
 
 
 def test_session_state_machine_trace(spark):
-    step = ride_sessions.make_session_step(45_000)
-    state = FakeState()
+    handle = FakeHandle()
+    keeper = ride_sessions.RideSession(45_000)
+    keeper.init(handle)
     t0 = int(T0.timestamp() * 1000)
-    batches = [
-        [(5, "enroute", 1.0), (10, "enroute", 2.0)],
-        [(0, "pickup", 3.0)],
-        [(40, "dropoff", 4.0)],
-        [(41, "pickup", 5.0), (42, "pickup", 6.0)],
-    ]
     seen = []
-    for events in batches:
-        raw = _inputs(spark, events)
-        partial = next(ride_sessions.fold_partitions(iter([raw])))
-        (snap,) = list(step(("r1",), iter([partial]), state))
-        seen.append((float(snap.latitude[0]), int(snap.startTimestamp[0]) - t0, int(snap.durationMs[0]), bool(snap.expired[0])))
-    state.timed_out = True
-    (snap,) = list(step(("r1",), iter([]), state))
-    seen.append((float(snap.latitude[0]), int(snap.startTimestamp[0]) - t0, int(snap.durationMs[0]), bool(snap.expired[0])))
-    assert not state.exists
-    state.timed_out = False
-    raw = _inputs(spark, [(20, "enroute", 7.0)])
-    (snap,) = list(step(("r1",), iter([next(ride_sessions.fold_partitions(iter([raw])))]), state))
-    seen.append((float(snap.latitude[0]), int(snap.startTimestamp[0]) - t0, int(snap.durationMs[0]), bool(snap.expired[0])))
+
+    def note(snapshots):
+        seen.extend((s.latitude, s.startTimestamp - t0, s.durationMs, s.expired) for s in snapshots)
+
+    def send(events):
+        rows = ride_sessions.fold_rides(_inputs(spark, events)).collect()
+        note(keeper.handleInputRows(("r1",), iter(rows), handle))
+
+    send([(5, "enroute", 1.0), (10, "enroute", 2.0)])
+    send([(0, "pickup", 3.0)])
+    send([(40, "dropoff", 4.0)])
+    handle.now += 30_000
+    send([(41, "pickup", 5.0), (42, "pickup", 6.0)])
+    assert handle.timers == [46_000]
+    handle.now = 46_000  # the timer fires, but the last input came 15 s ago
+    note(keeper.handleExpiredTimer(("r1",), handle, None))
+    assert handle.timers == [46_000, 76_000] and handle.value
+    handle.now = 76_000
+    note(keeper.handleExpiredTimer(("r1",), handle, None))
+    assert handle.value is None
+    send([(20, "enroute", 7.0)])
     assert seen == [
         (1.0, 5000, 5000, False),
         (3.0, 5000, 5000, False),
@@ -204,19 +202,41 @@ def test_session_state_machine_trace(spark):
         (5.0, 5000, 37000, True),
         (7.0, 20000, 0, False),
     ]
-    assert state.timeout == 45_000
 
 
 def test_late_points_report_is_block_independent(spark, sf01):
     points = spark.read.parquet(f"{sf01}/ride_points.parquet")
     one = revenue.late_points_report(points).toPandas()
-    many = revenue.late_points_report(points, rows_per_block=400).toPandas()
+    many = revenue.late_points_report(points, block_us=700_000).toPandas()
     key = ["ride_id", "point_idx", "timestamp", "arrival_ts", "watermark", "closed_windows"]
     pd.testing.assert_frame_equal(
         one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
     )
 
 
+def test_late_points_with_one_arrival_time_meet_earlier_arrivals_only(spark):
+    # (event second, arrival second): the points of second 200 do not see each other
+    times = [(100, 100), (500, 200), (0, 200), (300, 200), (400, 201), (None, 202)]
+    points = points_df(spark, [("r", i, 40.7, -73.9, t, 0.1, "enroute", a) for i, (t, a) in enumerate(times)])
+    found = {(r.point_idx, r.closed_windows) for r in revenue.late_points_report(points).collect()}
+    # T0 is a whole minute: watermark 40 s for the points of second 200, then 440 s
+    assert found == {(2, 4), (4, 4)}
+
+
+def test_lag_counts_offsets_across_blocks_and_gaps(spark):
+    offsets_present = [0, 1, 7, 8, 9, 32_767, 32_768, 32_769, 98_304, 98_310, 98_310]
+    messages = spark.createDataFrame([("test", p, o) for p in (0, 3) for o in offsets_present] + [("other", 0, 5)], "topic string, partition int, offset long")
+    resume = [0, 1, 8, 9, 10, 32_767, 32_768, 40_000, 98_305, 98_311, 500_000, -4]
+    commits = spark.createDataFrame(
+        [(f"g{r}", "test", 0, r, dt.datetime(2024, 5, 1)) for r in resume], "group_id string, topic string, partition int, offset long, committed_at timestamp")
+    rows = offsets.consumer_lag(commits, messages).collect()
+    assert len(rows) == 2 * len(resume)
+    for row in rows:
+        start = int(row.group_id[1:]) if row.partition == 0 else 0
+        assert (row.resume_offset, row.end_offset, row.lag) == (start, 98_311, 98_311 - start)
+        assert row.unread_messages == len({o for o in offsets_present if o >= start}), row
+
+
 def test_stuck_devices_flags_only_the_idle_ride(spark):
     stuck = [("stuck", i, 40.7061, -73.9971, i * 10, 0.0, "enroute", i * 10) for i in range(120)]
     moving = [("moving", i, 40.70 + i * 0.003, -73.99, i * 10, 0.2, "enroute", i * 10) for i in range(120)]
