@@ -3,8 +3,10 @@
 A word's probability is that of its class given the words before it, times
 that of its place in the class.  Classes come from word endings; a class has a
 place for each of its commonest words and one for all the rest, within which
-corpus counts decide.  Features are the previous word, the hashed pair of
-previous words and the word before last.
+corpus counts decide.  Features are the previous word, the pair of previous
+words and the word before last, each hashed as it is spelled into one table
+that grows with the corpus, and the previous word's class and place, which
+also tell something about words not seen before.
 
 The corpus is encoded once, in chunks with a dictionary each.  Counts are
 joined to the dictionaries, not to the running text, so a common word costs
@@ -18,6 +20,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewire.llm.common import fold, python_ready, stored
+from ridewire.llm.shingles import mix
 
 END = b""  # the token after a text's last word; no word is empty
 CHUNK_BYTES = 12 << 20
 CLASSES = PLACES = 32
-PAIRS = 4096
+HASHED = 128  # rows of the hashed table, times the cube root of the training tokens: 0.5 GB for 25 trillion
 SMOOTH = 0.1
 TRAIN_TOKENS = 4_000_000  # per task and round, about
 BATCH = 16_384
@@ -89,33 +93,45 @@ def word_class(word: bytes) -> int:
 class Weights:
     """Tables of the model: class scores per context, place scores per context and class."""
 
-    SHAPES = [(CLASSES * PLACES, CLASSES), (PAIRS, CLASSES), (CLASSES * PLACES, CLASSES), (CLASSES * PLACES * CLASSES, PLACES)]
+    KNOWN, PLACED = CLASSES * PLACES, CLASSES * PLACES * CLASSES
 
     def __init__(self, flat: np.ndarray, class_bias: np.ndarray, place_bias: np.ndarray):
         self.flat, self.class_bias, self.place_bias = flat, class_bias, place_bias
-        ends = np.cumsum([a * b for a, b in self.SHAPES])[:-1]
-        self.tables = [t.reshape(s) for t, s in zip(np.split(flat, ends), self.SHAPES)]
+        self.tables = self.split(flat)
 
     @classmethod
-    def size(cls) -> int:
-        return sum(a * b for a, b in cls.SHAPES)
-
-    def contexts(self, symbols: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """Rows of the four tables for every token; a text starts as if after an end."""
-        before = np.empty_like(symbols)
-        before[1:], before[0] = symbols[:-1], symbols[ends[0]]
-        earlier = np.empty_like(symbols)
-        earlier[1:], earlier[0] = before[:-1], before[0]
+    def empty(cls, tokens: int) -> np.ndarray:
+        """Weights for a corpus of that many training tokens."""
+        rows = 1 << max(12, math.ceil(math.log2(HASHED * max(1, tokens) ** (1 / 3))))
+        return np.zeros((cls.KNOWN + rows) * CLASSES + cls.PLACED * PLACES, np.float32)
+
+    @classmethod
+    def split(cls, flat: np.ndarray) -> list[np.ndarray]:
+        """The table of each feature; three of them share the hashed one."""
+        known, hashed, placed = np.split(flat, [cls.KNOWN * CLASSES, len(flat) - cls.PLACED * PLACES])
+        hashed = hashed.reshape(-1, CLASSES)
+        return [known.reshape(-1, CLASSES), hashed, hashed, hashed, placed.reshape(-1, PLACES)]
+
+    def contexts(self, symbols: np.ndarray, hashes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """Rows of the tables for every token; a text starts as if after an end."""
         starts = np.concatenate([[0], ends[:-1] + 1])
-        earlier[starts] = before[0]
-        pair = (before * 1031 + earlier * 7919) & (PAIRS - 1)
-        return [before, pair, earlier, before * CLASSES + symbols // PLACES]
+
+        def shifted(values: np.ndarray) -> np.ndarray:
+            out = np.roll(values, 1)
+            out[starts] = values[ends[0]]
+            return out
+
+        before, word = shifted(symbols), shifted(hashes)
+        earlier = shifted(word)
+        rows = len(self.tables[1]) - 1
+        hashed = [(mix(h) & np.uint64(rows)).astype(np.int64) for h in (word, word * np.uint64(3) + (earlier << np.uint64(32)), ~earlier)]
+        return [before, *hashed, before * CLASSES + symbols // PLACES]
 
     def probabilities(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Distributions over classes, and over the places of each token's own class."""
-        by_class, by_place = (t.take(c, axis=0) for t, c in ((self.tables[0], contexts[0]), (self.tables[3], contexts[3])))
-        by_class += self.tables[1].take(contexts[1], axis=0)
-        by_class += self.tables[2].take(contexts[2], axis=0)
+        by_class, *hashed, by_place = (t.take(c, axis=0) for t, c in zip(self.tables, contexts))
+        for scores in hashed:
+            by_class += scores
         by_class += self.class_bias
         by_place += self.place_bias.take(symbols // PLACES, axis=0)
         for scores in (by_class, by_place):
@@ -129,8 +145,8 @@ class Weights:
         rows = np.arange(len(symbols))
         by_class[rows, symbols // PLACES] -= 1
         by_place[rows, symbols % PLACES] -= 1
-        for table, square, context, slopes in zip(self.tables, squares, contexts, (by_class, by_class, by_class, by_place)):
-            order = np.argsort(context.astype(np.uint16), kind="stable")
+        for table, square, context, slopes in zip(self.tables, squares, contexts, [by_class] * 4 + [by_place]):
+            order = np.argsort(context.astype(np.uint32))
             context = context[order]
             first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
             sums, seen = np.add.reduceat(slopes.take(order, axis=0), first, axis=0), context[first]
@@ -144,20 +160,25 @@ def _symbols(words: list[str], classes: bytes, places: dict[str, int]) -> np.nda
     return np.where(placed > 0, placed, np.frombuffer(classes, np.uint8).astype(np.int64) * PLACES)
 
 
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((crc32(w.encode()) for w in words), np.uint64, len(words))
+
+
 def _train(start, places):
     """Update a copy of the weights on every chunk of a task; give back the change, times tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = Weights(start.value[0].copy(), *start.value[1:])
-        squares = [np.ones_like(t) for t in weights.tables]
+        squares = Weights.split(np.ones_like(weights.flat))
         total = 0
         for batch in batches:
             for words, classes, held, sizes, codes in zip(*(c.to_pylist() for c in batch.columns)):
                 use = np.repeat(~np.array(held, bool), sizes)
                 if not use.any():
                     continue
-                symbols = _symbols(words, classes, places.value)[np.frombuffer(codes, np.int32)[use]]
+                used = np.frombuffer(codes, np.int32)[use]
+                symbols = _symbols(words, classes, places.value)[used]
                 ends = np.cumsum(np.array(sizes)[~np.array(held, bool)]) - 1
-                contexts = weights.contexts(symbols, ends)
+                contexts = weights.contexts(symbols, _hashes(words)[used], ends)
                 for at in range(0, len(symbols), BATCH):
                     weights.learn(symbols[at:at + BATCH], [c[at:at + BATCH] for c in contexts], squares)
                 total += len(symbols)
@@ -171,15 +192,16 @@ def _train(start, places):
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of each weight over the tasks that changed it, so rare contexts count in full."""
     sums: dict[int, list] = {}
     for batch in batches:
         for block, tokens, change in zip(*(c.to_pylist() for c in batch.columns)):
-            own = sums.setdefault(block, [0, 0.0])
-            own[0] += tokens
-            own[1] = own[1] + tokens * np.frombuffer(change, np.float16).astype(np.float64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()), pa.array([n for n, _ in sums.values()], pa.int64()),
-         pa.array([(x / n).astype(np.float32).tobytes() for n, x in sums.values()], pa.binary())], names=["block", "tokens", "change"])
+            change = np.frombuffer(change, np.float16).astype(np.float64)
+            own = sums.setdefault(block, [0.0, 0.0])
+            own[0] = own[0] + tokens * (change != 0)
+            own[1] = own[1] + tokens * change
+    means = [(x / np.maximum(n, 1)).astype(np.float32).tobytes() for n, x in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], names=["block", "change"])
 
 
 def _class_totals(places):
@@ -215,7 +237,7 @@ def _score(weights, places, totals: np.ndarray, train_tokens: int, distinct: int
         model = Weights(*weights.value)
         ends = np.cumsum(sizes) - 1
         symbols = symbol[codes]
-        contexts = model.contexts(symbols, ends)
+        contexts = model.contexts(symbols, _hashes(words)[codes], ends)
         score = inner[codes]
         for at in range(0, len(codes), BATCH):
             part = symbols[at:at + BATCH]
@@ -280,13 +302,13 @@ def language_scores(docs: DataFrame, folds: int = 10, held: int = 0, rounds: int
 
     class_bias = np.log(place_counts.sum(axis=1) / place_counts.sum()).astype(np.float32)
     place_bias = np.log(place_counts / place_counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    flat = np.zeros(Weights.size(), np.float32)
+    flat = Weights.empty(train_tokens)
     tasks = max(1, math.ceil(train_tokens / rounds / TRAIN_TOKENS))
     for turn in range(rounds):
         start = spark.sparkContext.broadcast((flat, class_bias, place_bias))
         own = chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(rounds)) == turn).select("words", "classes", "held", "sizes", "codes")
         changes = own.coalesce(tasks).mapInArrow(_train(start, known), "block int, tokens long, change binary")
-        blocks = changes.repartition("block").mapInArrow(_average, "block int, tokens long, change binary").collect()
+        blocks = changes.repartition("block").mapInArrow(_average, "block int, change binary").collect()
         if blocks:
             flat = flat + np.concatenate([np.frombuffer(b.change, np.float32) for b in sorted(blocks, key=lambda b: b.block)])
 
