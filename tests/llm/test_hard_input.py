@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ridewire.llm import exact_dedup, surrogates, toxicity, vector_search
+from ridewire.llm import exact_dedup, maxent_lm, surrogates, toxicity, vector_search
 
 
 def test_trie_with_long_shared_beginnings():
@@ -82,3 +82,19 @@ def test_empty_vectors_take_no_part(spark):
     vectors = spark.createDataFrame([(0, []), (1, [1.0, 0.0]), (2, [0.5, 0.5]), (50, [])], "vec_id long, embedding array<float>")
     rows = vector_search.nearest_vectors(vectors, F.lit(True)).collect()
     assert {(r.query_id, r.vec_id) for r in rows} == {(1, 2), (2, 1)}
+
+
+def test_chunks_of_a_large_partition_are_read_one_by_one(spark, monkeypatch):
+    tables = {}
+
+    def stored(df, name, **options):
+        tables[name] = keep(df, name, **options)
+        return tables[name]
+
+    keep = maxent_lm.stored
+    monkeypatch.setattr(maxent_lm, "stored", stored)
+    long_word = F.repeat(F.lit("x"), 2000)
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.repeat(F.concat(long_word, F.lit(" ")), 6500).alias("text")).coalesce(1)
+    assert [r.n_tokens for r in maxent_lm.language_scores(docs).collect()] == [6501] * 3
+    chunks = tables["encoded-text"]
+    assert chunks.count() == len(chunks.inputFiles()) == 3
