@@ -253,7 +253,16 @@ def start_event_time_session_feed(
     rides = ingest.permissive_ride_records(source.stream(spark), topic=None)
     rows = event_sessions.event_time_session_updates(rides, timeout, watermark)
     ledger = BatchLedger(f"{run_dir}/checkpoint/snapshots")
-    query = feeds.start_feed(rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, []), "update", trigger)
+    # Every trigger opens and commits the state of all partitions, however few
+    # rows it brings, so there are no more of them than cores (the setting is
+    # fixed at start, and a checkpoint keeps the number it began with).
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        query = feeds.start_feed(rows, None, f"{run_dir}/checkpoint", feeds.FeedOutput(ledger, []), "update", trigger)
+    finally:
+        spark.conf.set(key, before)
     return query, ledger, rows
 
 

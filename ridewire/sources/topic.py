@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.schemas import MESSAGE
+from ridewire.session import new_run_dir
 
 RIDE_TOPIC = "test"
+ROW_GROUP_BYTES = 2 << 20
 
 
 def kafka_options(
@@ -73,11 +75,18 @@ def write_triggers(messages: DataFrame, folder: str) -> None:
     """Store messages as one file for each ``batch_id``, written in that order.
 
     A stream over ``folder`` that takes one file per trigger then reads what
-    the recorded job read in each of its triggers.
+    the recorded job read in each of its triggers.  The messages are parted by
+    trigger in one pass, and the files have row groups small enough that
+    several tasks share the reading of a trigger.
     """
-    for (trigger,) in sorted(messages.select("batch_id").distinct().collect()):
-        of_trigger = messages.where(F.col("batch_id") == trigger).select(*MESSAGE.names)
-        of_trigger.coalesce(1).write.mode("append").parquet(folder)
+    spark = messages.sparkSession
+    parted = messages.select("batch_id", *MESSAGE.names)
+    path = f"{new_run_dir(spark, 'parted-triggers')}/table"
+    parted.write.partitionBy("batch_id").parquet(path)
+    parted = spark.read.schema(parted.schema).parquet(path)
+    for (trigger,) in sorted(parted.select("batch_id").distinct().collect()):
+        of_trigger = parted.where(F.col("batch_id") == trigger).select(*MESSAGE.names)
+        of_trigger.coalesce(1).write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
 
 
 def topic_stream(

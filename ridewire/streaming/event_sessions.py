@@ -68,13 +68,14 @@ class SessionKeeper(StatefulProcessor):
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
         # points in one gap-wide bucket always belong together, so a ride's points are never held
         spans: dict[int, tuple] = {}
-        for row in rows:
-            if watermark_us > 0 and row.ts <= watermark_us:
+        for _, *point, is_pickup in rows:  # by position: names are slow to look up, and one ride can have most points
+            ts = point[0]
+            if watermark_us > 0 and ts <= watermark_us:
                 continue
-            place = (0 if row.is_pickup else 1, *(row[f] for f in KEY_FIELDS))
-            known = spans.get(row.ts // self.gap_us)
-            spans[row.ts // self.gap_us] = (row.ts, row.ts, *place) if known is None else (
-                min(known[0], row.ts), max(known[1], row.ts), *min(known[2:], place))
+            place = (0 if is_pickup else 1, *point)
+            known = spans.get(ts // self.gap_us)
+            spans[ts // self.gap_us] = (ts, ts, *place) if known is None else (
+                min(known[0], ts), max(known[1], ts), *min(known[2:], place))
         if not spans:
             return
         before = [tuple(s) for s in self.sessions.get()]
@@ -109,7 +110,8 @@ def event_time_session_updates(rides: DataFrame, timeout: str = "45 seconds", wa
     marked = rides.withWatermark("timestamp", watermark)
     # points without a ride move the watermark too: a condition on the id alone would drop them before it
     timed = marked.withColumn("ride_id", F.when(F.col("timestamp").isNotNull(), F.col("ride_id")))
-    return session_inputs(timed).groupBy("sessionId").transformWithState(
+    points = session_inputs(timed).select("sessionId", *KEY_FIELDS, "is_pickup")
+    return points.groupBy("sessionId").transformWithState(
         SessionKeeper(timefn.duration_micros(timeout)), UPDATE, "Update", "EventTime")
 
 

@@ -75,3 +75,18 @@ def test_spans_join_in_any_order():
     spans = [(0, 5, 1), (50, 50, 0), (96, 99, 1), (30, 31, 2)]
     for order in itertools.permutations(spans):
         assert event_sessions.join_sessions(list(order), 45) == [(0, 50, 0), (96, 99, 1)]
+
+
+def test_several_tasks_read_a_large_trigger(spark):
+    # made-up payloads that hardly compress
+    payload = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(10)))
+    messages = spark.range(40_000).select(
+        (F.col("id") % 10 == 0).cast("int").alias("batch_id"), F.lit(None).cast("binary").alias("key"), payload.cast("binary").alias("value"),
+        F.lit("test").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(1).alias("timestampType"))
+    folder = f"{tempfile.mkdtemp(prefix='triggers-')}/triggers"
+    write_triggers(messages, folder)
+    read = spark.read.parquet(folder).select(F.input_file_name().alias("file"), F.spark_partition_id().alias("task"))
+    stored = read.groupBy("file").agg(F.count("*").alias("n"), F.countDistinct("task").alias("tasks"))
+    small, large = stored.orderBy("n").collect()
+    assert (small.n, large.n) == (4_000, 36_000) and large.tasks > 1
